@@ -32,20 +32,35 @@ class Lexicon:
 
     @classmethod
     def from_rows(cls, rows) -> Lexicon:
-        """Build from ``(word_list, priority, category, keyword)`` rows."""
-        stop: set[str] = set()
-        lists: dict[str, dict[tuple[int, str], set[str]]] = {"title_category": {}, "url_category": {}}
-        for word_list, priority, category, keyword in rows:
-            if word_list == "stopword":
-                stop.add(keyword)
-            elif word_list in lists and category is not None:
-                lists[word_list].setdefault((priority if priority is not None else 1 << 30,
-                                             category), set()).add(keyword)
-
-        def ordered(groups):
-            return tuple((cat, tuple(sorted(words))) for (_, cat), words in sorted(groups.items()))
-
-        return cls(tuple(sorted(stop)), ordered(lists["title_category"]), ordered(lists["url_category"]))
+        """Build from ``(word_list, priority, category, keyword)`` rows.
+
+        A priority is the rank of a category within its list, so a row missing one of
+        the two is repaired from the other rows of the list: a missing priority is the
+        category's rank, a missing category is the category holding that rank. A row
+        that cannot be repaired ranks last (no priority) or is ignored (no category).
+        """
+        rows = [tuple(r) for r in rows]
+        stop = {kw for wl, _, _, kw in rows if wl == "stopword"}
+        lists: dict[str, tuple] = {}
+        for name in ("title_category", "url_category"):
+            own = [r for r in rows if r[0] == name]
+            rank_of: dict[str, int] = {}
+            category_of: dict[int, set[str]] = {}
+            for _, priority, category, _ in own:
+                if priority is not None and category is not None:
+                    rank_of[category] = min(priority, rank_of.get(category, priority))
+                    category_of.setdefault(priority, set()).add(category)
+            groups: dict[tuple[int, str], set[str]] = {}
+            for _, priority, category, keyword in own:
+                if category is None and priority is not None and len(category_of.get(priority, ())) == 1:
+                    category = next(iter(category_of[priority]))
+                if category is None:
+                    continue
+                if priority is None:
+                    priority = rank_of.get(category, 1 << 30)
+                groups.setdefault((priority, category), set()).add(keyword)
+            lists[name] = tuple((cat, tuple(sorted(words))) for (_, cat), words in sorted(groups.items()))
+        return cls(tuple(sorted(stop)), lists["title_category"], lists["url_category"])
 
     @classmethod
     def from_dataframe(cls, df: DataFrame) -> Lexicon:
