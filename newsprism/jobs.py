@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.operators import articles, cards, dedup, quality, shares, volume, words
 from newsprism.session import prepare
-from newsprism.sources import tables
+from newsprism.sources import api, feeds, tables, topics
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,3 +214,45 @@ def feed_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 def recent_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cards of the 20 most recently fetched rows."""
     return cards.recent_feed(_events(spark, base_dir))
+
+
+# Raw inputs: API responses, RSS documents, topic records ---------------------------------
+
+def api_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted article of the landed news-API responses."""
+    return api.api_articles(tables.api_responses(prepare(spark), base_dir))
+
+
+def api_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected news-API responses and articles with the reason."""
+    return api.api_rejects(tables.api_responses(prepare(spark), base_dir))
+
+
+def rss_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item of the well-formed landed RSS documents."""
+    return feeds.rss_items(tables.feed_documents(prepare(spark), base_dir))
+
+
+def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable RSS documents and items without a link."""
+    return feeds.feed_rejects(tables.feed_documents(prepare(spark), base_dir))
+
+
+def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest-topic records decoded into event rows."""
+    return topics.topic_decode(tables.topic_records(prepare(spark), base_dir))
+
+
+def topic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest-topic records whose value cannot be decoded."""
+    return topics.topic_rejects(tables.topic_records(prepare(spark), base_dir))
+
+
+def topic_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed events encoded back into keyed topic records."""
+    return topics.topic_encode(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def topic_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records whose key disagrees with their event."""
+    return topics.topic_key_audit(tables.topic_records(prepare(spark), base_dir), _lexicon(spark, base_dir))
