@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.operators import articles, cards, dedup, quality, shares, volume, words
-from newsprism.session import prepare
-from newsprism.sources import api, feeds, tables, topics
+from newsprism.plans import ingest, report, storage
+from newsprism.session import prepare, work_dir
+from newsprism.sources import api, feeds, snapshots, tables, topics
+from newsprism.streaming import aggregates, landing, runner
+from newsprism.streaming import dedup as streaming_dedup
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,3 +259,146 @@ def topic_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records whose key disagrees with their event."""
     return topics.topic_key_audit(tables.topic_records(prepare(spark), base_dir), _lexicon(spark, base_dir))
+
+
+# Ingest runs and their yield ------------------------------------------------------------
+
+def api_poll_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ingest run over all landed API responses: the articles sent to news-api."""
+    out = work_dir(prepare(spark), "api_poll_ingest")
+    return ingest.run_api_ingest(spark, tables.api_responses(spark, base_dir),
+                                 _lexicon(spark, base_dir), out, run_id="1")
+
+
+def rss_poll_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ingest run over all landed RSS documents: the items sent to news-rss."""
+    out = work_dir(prepare(spark), "rss_poll_ingest")
+    return ingest.run_rss_ingest(spark, tables.feed_documents(spark, base_dir), out, run_id="1")
+
+
+def api_poll_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per provider and day: polls, usable polls, articles, rejects and new articles."""
+    return ingest.api_poll_yield(tables.api_responses(prepare(spark), base_dir), _lexicon(spark, base_dir))
+
+
+def feed_poll_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: documents, usable documents, items, link-less items and new items."""
+    return ingest.feed_poll_yield(tables.feed_documents(prepare(spark), base_dir))
+
+
+# Streams --------------------------------------------------------------------------------
+
+def stream_api_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the API response stream through durable URL dedup (90-day horizon)."""
+    work = work_dir(prepare(spark), "stream_api_dedup")
+    stream = streaming_dedup.dedup_api_stream(runner.table_stream(spark, base_dir, "api_responses"), "90 days")
+    return streaming_dedup.run_dedup(spark, stream, work)
+
+
+def stream_rss_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the feed document stream through durable link dedup (90-day horizon)."""
+    work = work_dir(prepare(spark), "stream_rss_dedup")
+    stream = streaming_dedup.dedup_rss_stream(runner.table_stream(spark, base_dir, "feed_documents"), "90 days")
+    return streaming_dedup.run_dedup(spark, stream, work)
+
+
+def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream through live word counts."""
+    work = work_dir(prepare(spark), "stream_word_counts")
+    return aggregates.stream_word_counts(spark, runner.table_stream(spark, base_dir, "landed_events"),
+                                         _lexicon(spark, base_dir), work)
+
+
+def stream_source_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream through live source shares."""
+    work = work_dir(prepare(spark), "stream_source_share")
+    return aggregates.stream_source_share(spark, runner.table_stream(spark, base_dir, "landed_events"), work)
+
+
+def stream_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream through live hourly volume."""
+    work = work_dir(prepare(spark), "stream_hourly_volume")
+    return aggregates.stream_hourly_volume(spark, runner.table_stream(spark, base_dir, "landed_events"), work)
+
+
+def stream_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream through live five-minute throughput."""
+    work = work_dir(prepare(spark), "stream_throughput")
+    return aggregates.stream_throughput(spark, runner.table_stream(spark, base_dir, "landed_events"), work)
+
+
+def topic_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the topic stream into the landing area; return the landed rows."""
+    work = work_dir(prepare(spark), "topic_to_landing")
+    landing.topic_to_landing(spark, runner.table_stream(spark, base_dir, "topic_records"),
+                             f"{work}/landing", f"{work}/rejects", f"{work}/checkpoints")
+    return landing.read_landing_rows(spark, f"{work}/landing")
+
+
+def live_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream into per-channel snapshots of the 50 newest events."""
+    work = work_dir(prepare(spark), "live_snapshot_refresh")
+    landing.live_snapshot(spark, runner.table_stream(spark, base_dir, "landed_events"), work)
+    return landing.latest_snapshot_rows(spark, work)
+
+
+# Reports and storage --------------------------------------------------------------------
+
+def trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the trend report, save it as latest and history, and return it."""
+    work = work_dir(prepare(spark), "trend_report")
+    result = report.run_trend_report(_events(spark, base_dir), _lexicon(spark, base_dir),
+                                     f"{work}/latest", f"{work}/history")
+    if result is None:
+        return spark.createDataFrame([], read_report_schema())
+    return snapshots.read_report(spark, f"{work}/latest")
+
+
+def read_report_schema():
+    return snapshots.REPORT
+
+
+def dashboard_payload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save a report and live snapshots from the landed events, then assemble the payload."""
+    work = work_dir(prepare(spark), "dashboard_payload")
+    events, lexicon = _events(spark, base_dir), _lexicon(spark, base_dir)
+    report.run_trend_report(events, lexicon, f"{work}/report/latest", f"{work}/report/history")
+    landing.write_snapshot(cards.latest_per_channel(events), f"{work}/snapshots")
+    return report.dashboard_payload(spark, f"{work}/report/latest", f"{work}/snapshots")
+
+
+def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the landed rows as Parquet partitioned by channel and fetch date."""
+    work = work_dir(prepare(spark), "landing_compaction")
+    storage.compact_landing(_events(spark, base_dir), f"{work}/table")
+    return storage.read_compacted(spark, f"{work}/table")
+
+
+def curated_articles_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the daily increments into the curated URL table, newest week first and with
+    one week merged twice, to exercise order independence and idempotence."""
+    work = work_dir(prepare(spark), "curated_articles_merge")
+    increments = storage.daily_increments(_events(spark, base_dir)).persist()
+    days = [r[0] for r in increments.select("day").distinct().orderBy("day").collect()]
+    weeks = [days[i:i + 7] for i in range(0, len(days), 7)]
+    batches = list(reversed(weeks)) + weeks[:1]
+    result = storage.run_curated_merges(spark, increments, f"{work}/curated", batches)
+    increments.unpersist()
+    return result
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine rows consumed more than an hour after their fetch."""
+    work = work_dir(prepare(spark), "late_arrivals")
+    return storage.write_quarantine(quality.late_arrivals(_events(spark, base_dir)), f"{work}/quarantine")
+
+
+def dataset_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the events as JSON lines, save a report and snapshots, then count files and
+    bytes per folder."""
+    work = work_dir(prepare(spark), "dataset_inventory")
+    events, lexicon = _events(spark, base_dir), _lexicon(spark, base_dir)
+    events.write.mode("overwrite").partitionBy("channel").json(f"{work}/landing")
+    report.run_trend_report(events, lexicon, f"{work}/report", f"{work}/report_history")
+    landing.write_snapshot(cards.latest_per_channel(events), f"{work}/snapshots")
+    return storage.dataset_inventory(spark, work)

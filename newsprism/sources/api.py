@@ -57,7 +57,8 @@ def article_elements(responses: DataFrame) -> DataFrame:
                      .alias("pos", "art"))
 
 
-def _article_checks(elements: DataFrame) -> DataFrame:
+def article_checks(elements: DataFrame) -> DataFrame:
+    """Article elements with ``reason``: ``bad_article``, ``bad_source`` or null (accepted)."""
     source_v = _get(F.col("art"), "$.source")
     return elements.withColumn("_object", _is_object(F.col("art"))).withColumn(
         "reason",
@@ -68,7 +69,7 @@ def _article_checks(elements: DataFrame) -> DataFrame:
 
 def normalise_articles(elements: DataFrame) -> DataFrame:
     """Accepted article elements as normalised rows (see ``ARTICLE_COLUMNS``)."""
-    checked = _article_checks(elements).filter(F.col("reason").isNull())
+    checked = article_checks(elements).filter(F.col("reason").isNull())
     empty = F.lit("")
     source_v = _get(F.col("art"), "$.source")
     name_v = _get(F.col("art"), "$.source.name")
@@ -108,7 +109,7 @@ def api_rejects(responses: DataFrame) -> DataFrame:
     bad_body = parsed.filter(F.col("provider").isin(*KNOWN_PROVIDERS) & (F.col("http_status") == 200)
                              & ~_is_object(F.col("body_v"))).select(
         "response_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason"))
-    bad_articles = (_article_checks(article_elements(responses)).filter(F.col("reason").isNotNull())
+    bad_articles = (article_checks(article_elements(responses)).filter(F.col("reason").isNotNull())
                     .select("response_id", F.col("pos").cast("int").alias("pos"), "reason"))
     return unknown.unionByName(bad_body).unionByName(bad_articles)
 
