@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsprism.operators import articles, cards, dedup, quality, shares, volume, words
+from newsprism.operators import (approx, articles, cards, dedup, headline_topics, quality, shares,
+                                 stories, volume, words)
 from newsprism.plans import ingest, report, storage
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, snapshots, tables, topics
@@ -402,3 +403,30 @@ def dataset_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     report.run_trend_report(events, lexicon, f"{work}/report", f"{work}/report_history")
     landing.write_snapshot(cards.latest_per_channel(events), f"{work}/snapshots")
     return storage.dataset_inventory(spark, work)
+
+
+# Approximate answers, stories and topics ------------------------------------------------
+
+def approx_distinct_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct URLs per channel and fetch day."""
+    return approx.approx_distinct_urls(_events(spark, base_dir))
+
+
+def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 20 words from bounded-memory summaries."""
+    return approx.approx_top_words(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile delay per channel."""
+    return approx.approx_latency_quantiles(_events(spark, base_dir))
+
+
+def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """URLs grouped into stories through identical normalised headlines."""
+    return stories.story_clusters(_events(spark, base_dir))
+
+
+def title_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latent headline topics ranked by the articles assigned to them."""
+    return headline_topics.headline_topics(_events(spark, base_dir), _lexicon(spark, base_dir))
