@@ -9,6 +9,7 @@ version, so it never sees a partial one.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,18 @@ from newsprism.schemas import TABLES
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of table ``name`` in ``base_dir``.
+    """A file stream over table ``name`` in ``base_dir``.
 
-    New files that match ``{name}.parquet`` or land inside a ``{name}.parquet`` folder are
-    picked up by later micro-batches.
+    A table stored as a folder ``{name}.parquet/`` is streamed file by file: part files
+    landing in it later are picked up by later micro-batches. A table stored as a single
+    file is read from its parent folder with a name filter.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if "://" in path and not path.startswith("file:") or os.path.isdir(path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
