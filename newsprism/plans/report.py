@@ -18,7 +18,7 @@ from newsprism.functions.times import parse_instant
 from newsprism.operators.shares import source_share
 from newsprism.operators.volume import hourly_volume
 from newsprism.operators.words import top_words
-from newsprism.sources.snapshots import read_report, read_snapshots
+from newsprism.sources.snapshots import REPORT, read_report, read_snapshots
 
 REPORT_TITLE = "Analisis Tren Berita"
 TRENDING_WORDS = 15
@@ -92,11 +92,12 @@ def recent_news(snapshot_rows: DataFrame, n: int = RECENT_NEWS) -> Column:
     keyed = snapshot_rows.select(
         fetched.isNull().alias("no_time"), (-F.unix_micros(fetched)).alias("newest"),
         F.when(F.col("channel") == "api", 0).otherwise(1).alias("channel_order"),
+        parse_instant("consumer_timestamp").isNull().alias("no_arrival"),
         parse_instant("consumer_timestamp").alias("arrived"), F.col("pos"),
         "channel", "title", "summary", "description", "url", "source", "published_at", "timestamp")
-    top = keyed.orderBy("no_time", "newest", "channel_order", F.col("arrived").asc_nulls_last(),
-                        "pos").limit(n)
-    return _array_of(top, ["no_time", "newest", "channel_order", "arrived", "pos"],
+    order = ["no_time", "newest", "channel_order", "no_arrival", "arrived", "pos"]
+    top = keyed.orderBy(*order).limit(n)
+    return _array_of(top, order,
                      ["channel", "title", "summary", "description", "url", "source", "published_at",
                       "timestamp"])
 
@@ -107,21 +108,27 @@ def dashboard_payload(spark: SparkSession, report_dir: str, snapshot_dir: str) -
     A missing or corrupt report or snapshot reads as empty: the word, share and hour
     lists are then empty and ``spark_analysis_time`` is ``N/A``.
     """
-    report = read_report(spark, report_dir).limit(1)
+    report = read_report(spark, report_dir).orderBy(F.col("report_time").desc()).limit(1)
     snapshots = read_snapshots(spark, snapshot_dir)
     have_report = not report.isEmpty()
-    empty = F.array()
 
-    def part(name: str) -> Column:
-        return F.coalesce(report.select(name).scalar(), empty) if have_report else empty
-
-    trending = (F.slice(report.select("top_words").scalar(), 1, TRENDING_WORDS)
-                if have_report else empty)
+    def part(name: str, size: int | None = None) -> Column:
+        kind = REPORT[name].dataType.simpleString()
+        empty = F.array().cast(kind)
+        if not have_report:
+            return empty
+        value = report.select(name).scalar()
+        if size is not None:
+            value = F.slice(value, 1, size)
+        return F.coalesce(value, empty)
+
+    news_kind = ("array<struct<channel:string,title:string,summary:string,description:string,"
+                 "url:string,source:string,published_at:string,timestamp:string>>")
     return spark.range(1).select(
         F.lit(True).alias("success"),
         F.lit(_now_iso()).alias("payload_time"),
         (report.select("report_time").scalar() if have_report else F.lit("N/A")).alias("spark_analysis_time"),
-        F.coalesce(trending, empty).alias("trending_words"),
+        part("top_words", TRENDING_WORDS).alias("trending_words"),
         part("source_distribution").alias("source_distribution"),
         part("volume_by_hour").alias("volume_by_hour"),
-        F.coalesce(recent_news(snapshots), empty).alias("recent_news"))
+        F.coalesce(recent_news(snapshots), F.array().cast(news_kind)).alias("recent_news"))
