@@ -8,9 +8,10 @@ partial row per task instead of one sorted partition holding all its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.functions.aggregates import earliest_payload
 from newsprism.functions.text import url_hash_key
 from newsprism.functions.times import parse_instant
 
@@ -28,12 +29,6 @@ def dedup_key(events: DataFrame) -> DataFrame:
     return keyed.filter((F.col("channel") != "rss") | (F.col("url") != ""))
 
 
-def _first_by(order: Column, *payload: str) -> Column:
-    """Payload of the row with the smallest ``order``; rows without ``order`` come last."""
-    return F.min(F.struct(order.isNull().alias("_missing"), order.alias("_order"),
-                          *[F.col(c) for c in payload]))
-
-
 def dedup_first_seen(events: DataFrame) -> DataFrame:
     """The first arrival (by consume time) of every URL per channel.
 
@@ -43,7 +38,7 @@ def dedup_first_seen(events: DataFrame) -> DataFrame:
     first = (keyed.groupBy("channel", "url")
              .agg(F.min("ingested_at").alias("first_ingested_at"),
                   F.count(F.lit(1)).alias("times_seen"),
-                  _first_by(F.col("ingested_at"), "title", "source").alias("f")))
+                  earliest_payload(F.col("ingested_at"), "title", "source").alias("f")))
     return first.select("channel", "url", "first_ingested_at", "times_seen", "f.title", "f.source")
 
 

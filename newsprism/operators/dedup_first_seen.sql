@@ -5,6 +5,7 @@ WITH k AS (
   FROM landed_events),
 g AS (
   SELECT channel, url, min(i_at) AS first_ingested_at, count(*) AS times_seen,
-         arg_min({'title': title, 'source': source}, coalesce(i_at, TIMESTAMP '9999-12-31 00:00:00')) AS f
+         arg_min({'title': title, 'source': source},
+                 {'missing': i_at IS NULL, 'at': i_at, 'tn': title IS NULL, 't': title, 'sn': source IS NULL, 's': source}) AS f
   FROM k WHERE channel <> 'rss' OR url <> '' GROUP BY channel, url)
 SELECT channel, url, first_ingested_at, times_seen, f.title AS title, f.source AS source FROM g

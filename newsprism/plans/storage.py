@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.functions.aggregates import first_per_key
+from newsprism.functions.aggregates import earliest_payload
 from newsprism.functions.times import parse_instant
 from newsprism.operators.articles import ARTICLE_COLUMNS
 from newsprism.operators.dedup import dedup_key
@@ -69,7 +69,7 @@ def _summarise(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy("channel", "url").agg(
         F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
         F.count(F.lit(1)).alias("times_seen"),
-        F.min(F.struct("fetched_at", "title", "source")).alias("e"))
+        earliest_payload(F.col("fetched_at"), "title", "source").alias("e"))
     return agg.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen",
                       F.col("e.title").alias("title"), F.col("e.source").alias("source"))
 
@@ -83,7 +83,7 @@ def merge_curated(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     agg = both.groupBy("channel", "url").agg(
         F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"),
         F.sum("times_seen").alias("times_seen"),
-        F.min(F.struct("first_fetched_at", "title", "source")).alias("e"))
+        earliest_payload(F.col("first_fetched_at"), "title", "source").alias("e"))
     return agg.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen",
                       F.col("e.title").alias("title"), F.col("e.source").alias("source"))
 

@@ -9,8 +9,8 @@ from newsprism import jobs
 from newsprism.reference_sql import reference_sql
 from tests.compare import assert_same
 
-#: Columns whose value the job leaves open among tied rows; compared by key only.
-OPEN_COLUMNS = {"dedup_first_seen": ["channel", "url", "first_ingested_at", "times_seen"]}
+#: Columns left out of the comparison for a job (none: tie rules are explicit).
+OPEN_COLUMNS: dict[str, list[str]] = {}
 
 STATEMENTS = reference_sql()
 
