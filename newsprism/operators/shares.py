@@ -2,8 +2,8 @@
 
 Shares divide a group's count by its parent total. The counts are a hash aggregate with
 partial aggregation (a dominant outlet is combined map-side); the totals are computed
-over the aggregated rows only - one row per group - either as a scalar subquery or as a
-window partitioned by the parent key, never over the raw rows.
+over the aggregated rows only - one row per group - as a window partitioned by the parent
+key (or over all aggregated rows for a grand total), never over the raw rows.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ def source_share(events: DataFrame) -> DataFrame:
     """
     sourced = events.filter(F.col("source").isNotNull())
     counts = sourced.groupBy("source").agg(F.count(F.lit(1)).alias("jumlah_artikel"))
-    total = counts.select(F.sum("jumlah_artikel")).scalar()
-    return counts.withColumn("persentase", percent("jumlah_artikel", total))
+    # The total is a window over the aggregated rows (one per source), so the table is
+    # scanned once; only those few rows meet in one partition.
+    return share_within(counts, "jumlah_artikel", [], "persentase")
 
 
 def source_share_by_channel(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from newsprism import jobs
@@ -51,12 +52,16 @@ def _nearest_rank(values, q):
     return values[max(1, math.ceil(q * len(values))) - 1]
 
 
-def test_exact_percentiles_match_nearest_rank(spark):
+@pytest.mark.parametrize("max_rank_rows", [2_000_000, 50])
+def test_exact_percentiles_match_nearest_rank(spark, max_rank_rows):
+    """Also with brackets forced to narrow in several rounds (50 rows at most)."""
     rng = random.Random(3)
     rows = [("hot", rng.expovariate(1.0)) for _ in range(5000)]
+    rows += [("hot", 0.5)] * 300  # a run of equal values
     rows += [("cold", float(rng.randint(0, 9))) for _ in range(37)] + [("one", 4.0)]
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
-    got = {(r["g"], r["quantile"]): r["value"] for r in exact_percentiles(df, ["g"], "v", (0.5, 0.9, 0.99)).collect()}
+    result = exact_percentiles(df, ["g"], "v", (0.5, 0.9, 0.99), accuracy=100, max_rank_rows=max_rank_rows)
+    got = {(r["g"], r["quantile"]): r["value"] for r in result.collect()}
     for g in ("hot", "cold", "one"):
         vals = [v for k, v in rows if k == g]
         for q in (0.5, 0.9, 0.99):
