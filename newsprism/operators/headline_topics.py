@@ -25,12 +25,22 @@ TERMS_PER_TOPIC = 8
 
 def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed: int = 42,
                         max_iter: int = 20):
-    """Fit the vocabulary and the topic model; returns ``(vectorizer, lda, documents)``."""
+    """Fit the vocabulary and the topic model; returns ``(vectorizer, lda, documents)``.
+
+    The returned documents are cached; release them with ``unpersist`` when done.
+    """
     words = F.coalesce(title_words("title", lexicon.stopwords), F.array().cast("array<string>"))
     docs = events.select(words.alias("words"), "channel", "url").filter(F.size("words") > 0)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY,
                                  minDF=2.0).fit(docs)
     vectors = vectorizer.transform(docs)
+    # Every optimizer iteration samples the documents again; keep the sparse vectors
+    # (small next to the text) instead of re-reading and re-tokenising the input, spread
+    # over the cluster's cores since fitting and scoring are CPU-bound.
+    parallelism = events.sparkSession.sparkContext.defaultParallelism
+    if vectors.rdd.getNumPartitions() < parallelism:
+        vectors = vectors.repartition(parallelism)
+    vectors = vectors.persist()
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features").fit(vectors)
     return vectorizer, lda, vectors
@@ -49,6 +59,13 @@ def assign_topics(vectors: DataFrame, lda) -> DataFrame:
 def headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed: int = 42) -> DataFrame:
     """Topics ranked by assigned articles: ``rank, topic, articles, share, top_terms``."""
     vectorizer, lda, vectors = fit_headline_topics(events, lexicon, k, seed)
+    try:
+        return _rank_topics(vectorizer, lda, vectors).checkpoint(eager=True)
+    finally:
+        vectors.unpersist()
+
+
+def _rank_topics(vectorizer, lda, vectors: DataFrame) -> DataFrame:
     vocab = vectorizer.vocabulary
     terms = lda.describeTopics(TERMS_PER_TOPIC).select(
         "topic", F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1))
