@@ -253,8 +253,11 @@ def topic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed events encoded back into keyed topic records."""
-    return topics.topic_encode(_events(spark, base_dir), _lexicon(spark, base_dir))
+    """Landed events encoded back into keyed topic records and written per topic."""
+    work = work_dir(prepare(spark), "topic_encode")
+    topics.write_topic_files(topics.topic_encode(_events(spark, base_dir), _lexicon(spark, base_dir)),
+                             f"{work}/topics")
+    return topics.read_topic_files(spark, f"{work}/topics")
 
 
 def topic_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:

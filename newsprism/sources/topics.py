@@ -104,6 +104,19 @@ def topic_key_audit(records: DataFrame, lexicon: Lexicon) -> DataFrame:
             .select("topic", "partition", "offset", "key_text", "expected_key"))
 
 
+def write_topic_files(records: DataFrame, folder: str) -> None:
+    """Append ``topic, key, value`` rows as JSON lines under ``{folder}/topic=<name>``.
+
+    A file form of the topic sink, for replays into a landing area and for runs without
+    a broker.
+    """
+    records.write.mode("append").partitionBy("topic").json(folder)
+
+
+def read_topic_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("key STRING, value STRING, topic STRING").json(folder).select("topic", "key", "value")
+
+
 def write_to_kafka(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
     """Send ``topic, key, value`` rows to Kafka with acknowledgement from all replicas.
 
