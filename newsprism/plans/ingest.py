@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.times import iso_text
-from newsprism.sources.api import (KNOWN_PROVIDERS, api_articles, api_poll_articles, api_rejects,
-                                  article_checks, article_elements, parsed_responses)
-from newsprism.sources.feeds import (classified_documents, feed_rejects, item_link, rss_items,
-                                    rss_poll_items)
+from newsprism.sources.api import (KNOWN_PROVIDERS, api_poll_articles, api_rejects, article_checks,
+                                  parsed_responses)
+from newsprism.sources.feeds import classified_documents, feed_rejects, item_link, rss_poll_items
 from newsprism.sources.topics import API_TOPIC, RSS_TOPIC, write_to_kafka
 
 API_EVENT_COLUMNS = ("title", "description", "url", "image", "source", "published_at")
@@ -100,40 +99,57 @@ def run_rss_ingest(spark: SparkSession, documents: DataFrame, out: str, run_id:
 
 def api_poll_yield(responses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per provider and UTC fetch day: responses, usable responses, articles, rejected
-    articles and articles new to the whole history of both providers."""
+    articles and articles new to the whole history of both providers.
+
+    Bodies are parsed once for the per-response and per-article counts: an outer explode
+    keeps one row per response without articles, so a single aggregate counts both.
+    Only the "new" count needs its own pass, a dedup over both providers.
+    """
     known = responses.filter(F.col("provider").isin(*KNOWN_PROVIDERS))
-    day = F.to_date("fetched_at")
-    has_articles = F.coalesce(
-        F.schema_of_variant(F.try_variant_get("body_v", "$.articles", "variant")).startswith("ARRAY"),
-        F.lit(False))
-    base = (parsed_responses(known).groupBy("provider", day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("responses"),
-                 F.count(F.when((F.col("http_status") == 200) & has_articles
-                                & F.schema_of_variant("body_v").startswith("OBJECT"), 1)).alias("ok_responses")))
-    accepted = (api_articles(known).groupBy("provider", day.alias("day"))
-                .agg(F.count(F.lit(1)).alias("articles")))
-    rejected = (article_checks(article_elements(known)).filter(F.col("reason").isNotNull())
-                .groupBy("provider", day.alias("day")).agg(F.count(F.lit(1)).alias("rejected")))
+    parsed = parsed_responses(known)
+    usable = ((F.col("http_status") == 200)
+              & F.coalesce(F.schema_of_variant("body_v").startswith("OBJECT"), F.lit(False)))
+    articles = F.when(usable, F.try_variant_get("body_v", "$.articles", "array<variant>"))
+    rows = parsed.select("provider", F.to_date("fetched_at").alias("day"),
+                         (usable & articles.isNotNull()).alias("ok"),
+                         F.posexplode_outer(articles).alias("pos", "art"))
+    rows = article_checks(rows.withColumn("art", F.coalesce("art", F.parse_json(F.lit("{}")))))
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    has_article = F.col("pos").isNotNull()
+    base = rows.groupBy("provider", "day").agg(
+        F.count(F.when(first_row, 1)).alias("responses"),
+        F.count(F.when(first_row & F.col("ok"), 1)).alias("ok_responses"),
+        F.count(F.when(has_article & F.col("reason").isNull(), 1)).alias("articles"),
+        F.count(F.when(has_article & F.col("reason").isNotNull(), 1)).alias("rejected"))
     new = (api_poll_articles(known, lexicon).groupBy("provider", F.to_date("fetched_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("new_articles")))
-    out = base
-    for part in (accepted, rejected, new):
-        out = out.join(part, ["provider", "day"], "left")
-    return out.select("provider", "day", "responses", "ok_responses",
-                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("articles", "rejected", "new_articles")])
+    return (base.join(new, ["provider", "day"], "left")
+            .select("provider", "day", "responses", "ok_responses", "articles", "rejected",
+                    F.coalesce("new_articles", F.lit(0)).alias("new_articles")))
 
 
 def feed_poll_yield(documents: DataFrame) -> DataFrame:
     """Per feed: documents, usable documents, items, items without a link and items new
-    to the whole feed set."""
-    docs = (classified_documents(documents).groupBy("feed_name")
-            .agg(F.count(F.lit(1)).alias("documents"),
-                 F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_documents")))
-    items = (rss_items(documents).groupBy("feed_name")
-             .agg(F.count(F.lit(1)).alias("items"),
-                  F.count(F.when(item_link().isNull(), 1)).alias("no_link_items")))
+    to the whole feed set.
+
+    Documents are parsed once for the per-document and per-item counts (an outer
+    explode keeps one row per document without items); the "new" count is a dedup over
+    all feeds.
+    """
+    docs = classified_documents(documents)
+    items = F.when(F.col("reason").isNull(), F.col("doc.channel.item"))
+    rows = docs.select("feed_name", F.col("reason").isNull().alias("valid"),
+                       F.posexplode_outer(items).alias("pos", "item"))
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    has_item = F.col("pos").isNotNull()
+    no_link = item_link(F.col("item.link"), F.col("item.url")).isNull()
+    base = rows.groupBy("feed_name").agg(
+        F.count(F.when(first_row, 1)).alias("documents"),
+        F.count(F.when(first_row & F.col("valid"), 1)).alias("valid_documents"),
+        F.count(F.when(has_item, 1)).alias("items"),
+        F.count(F.when(has_item & no_link, 1)).alias("no_link_items"))
     new = (rss_poll_items(documents).groupBy(F.col("source").alias("feed_name"))
            .agg(F.count(F.lit(1)).alias("new_items")))
-    out = docs.join(items, "feed_name", "left").join(new, "feed_name", "left")
-    return out.select("feed_name", "documents", "valid_documents",
-                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("items", "no_link_items", "new_items")])
+    return (base.join(new, "feed_name", "left")
+            .select("feed_name", "documents", "valid_documents", "items", "no_link_items",
+                    F.coalesce("new_items", F.lit(0)).alias("new_items")))
