@@ -9,7 +9,7 @@ and that nothing follows it. A bad document is rejected on its own; other feeds
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.functions.aggregates import first_per_key
@@ -31,6 +31,24 @@ ITEM_COLUMNS = ("document_id", "pos", "feed_name", "fetched_at", "title", "link"
                 "published_raw", "published_at")
 
 
+def read_feed_files(spark: SparkSession, path: str, feed_name: str | None = None) -> DataFrame:
+    """RSS documents stored one per file, in the shape of the landed-document table.
+
+    ``feed_name`` labels every document; without it the file's parent folder name is the
+    feed name. ``fetched_at`` and ``landed_at`` are the file's modification time.
+    """
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_modification_time").alias("modified")))
+    folder = F.url_decode(F.element_at(F.split("file", "/"), -2))
+    return files.select(
+        F.xxhash64("file").alias("document_id"),
+        (F.lit(feed_name) if feed_name else folder).alias("feed_name"),
+        F.col("file").alias("feed_url"),
+        F.col("modified").alias("fetched_at"), F.col("modified").alias("landed_at"),
+        F.col("value").alias("body"))
+
+
 def classified_documents(documents: DataFrame) -> DataFrame:
     """Documents with ``doc`` (the parsed feed) and ``reason`` (null when usable).
 

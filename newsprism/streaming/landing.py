@@ -84,6 +84,24 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return df.select("channel", *WIRE_FIELDS)
 
 
+def union_events(*frames: DataFrame) -> DataFrame:
+    """Union event frames of either channel by column name.
+
+    The two channels carry different field sets (API events have ``description`` and
+    ``image``, RSS events ``summary``); missing columns become null and the result has
+    the landed-event columns in their usual order.
+    """
+    if not frames:
+        raise ValueError("no event frames to union")
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame, allowMissingColumns=True)
+    for name in ("channel", *WIRE_FIELDS):
+        if name not in merged.columns:
+            merged = merged.withColumn(name, F.lit(None).cast("string"))
+    return merged.select("channel", *WIRE_FIELDS)
+
+
 def snapshot_json(latest: DataFrame) -> DataFrame:
     """One row per channel: its snapshot as a JSON array, newest first (at most 50 rows)."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", *WIRE_FIELDS)))
