@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.operators import (approx, articles, cards, dedup, headline_topics, quality, shares,
-                                 stories, volume, words)
+                                 stories, trends, volume, words)
 from newsprism.plans import ingest, report, storage
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, snapshots, tables, topics
@@ -433,3 +433,20 @@ def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latent headline topics ranked by the articles assigned to them."""
     return headline_topics.headline_topics(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+# Trend signals --------------------------------------------------------------------------
+
+def word_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words whose daily count jumps well above their trailing weekly mean."""
+    return trends.word_burst_alerts(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def source_publish_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, exact percentiles of the delay from publication to fetch."""
+    return trends.source_publish_lag(_events(spark, base_dir))
+
+
+def story_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per story, its size, reach and first and last fetch."""
+    return trends.story_timeline(_events(spark, base_dir))

@@ -149,3 +149,22 @@ def test_title_words_stay_in_generated_code(spark, sf001):
     plan = jobs.word_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<title:string>" in plan
+
+
+def test_story_timeline_matches_clusters(spark, odd):
+    clusters = {r["url"]: r["cluster_url"] for r in jobs.story_clusters(spark, odd).collect()}
+    rows = pq.read_table(os.path.join(odd, "landed_events.parquet"), columns=["url", "channel", "source"]).to_pylist()
+    want = {}
+    for r in rows:
+        if r["url"]:
+            entry = want.setdefault(clusters[r["url"]], {"rows": 0, "channels": set(), "sources": set()})
+            entry["rows"] += 1
+            entry["channels"].add(r["channel"])
+            if r["source"] is not None:
+                entry["sources"].add(r["source"])
+    got = {r["cluster_url"]: r for r in jobs.story_timeline(spark, odd).collect()}
+    assert set(got) == set(want)
+    for key, entry in want.items():
+        row = got[key]
+        assert (row["rows"], set(row["channels"]), row["sources"]) == (
+            entry["rows"], entry["channels"], len(entry["sources"]))
