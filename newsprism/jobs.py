@@ -354,14 +354,10 @@ def trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
     result = report.run_trend_report(_events(spark, base_dir), _lexicon(spark, base_dir),
                                      f"{work}/latest", f"{work}/history")
     if result is None:
-        return spark.createDataFrame([], read_report_schema())
+        return spark.createDataFrame([], snapshots.REPORT)
     return snapshots.read_report(spark, f"{work}/latest")
 
 
-def read_report_schema():
-    return snapshots.REPORT
-
-
 def dashboard_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save a report and live snapshots from the landed events, then assemble the payload."""
     work = work_dir(prepare(spark), "dashboard_payload")

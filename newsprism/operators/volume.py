@@ -22,10 +22,17 @@ def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
-def hourly_volume(events: DataFrame) -> DataFrame:
-    """Rows per UTC hour of the fetch time, pooled over days: ``jam, jumlah_artikel, label``."""
-    hours = (events.select(F.hour(parse_instant("timestamp")).alias("jam"))
-             .filter(F.col("jam").isNotNull()))
+def hourly_volume(events: DataFrame, time_col: str = "timestamp", tz: str | None = None) -> DataFrame:
+    """Rows per hour of day, pooled over days: ``jam, jumlah_artikel, label``.
+
+    By default the hour is the UTC hour of the fetch time (``timestamp``); ``time_col``
+    picks another time field (``published_at``, ``consumer_timestamp``) and ``tz`` a
+    local zone.
+    """
+    instant = parse_instant(time_col)
+    if tz:
+        instant = F.from_utc_timestamp(instant, tz)
+    hours = events.select(F.hour(instant).alias("jam")).filter(F.col("jam").isNotNull())
     return (hours.groupBy("jam").agg(_count("jumlah_artikel"))
             .withColumn("label", hour_label("jam")))
 

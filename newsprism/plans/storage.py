@@ -10,6 +10,8 @@ any order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,7 +130,8 @@ def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length", "modificationTime"))
-    rel = F.regexp_replace("path", r"^.*?" + root.rstrip("/").split("//")[-1] + "/", "")
+    tail = re.escape(root.rstrip("/").split("//")[-1].lstrip("/"))
+    rel = F.regexp_replace("path", r"^.*?" + tail + "/", "")
     named = files.select(F.split(rel, "/").alias("parts"), "length", "modificationTime")
     visible = named.filter(~F.exists("parts", lambda p: p.startswith("_") | p.startswith(".")))
     return (visible.groupBy(F.element_at("parts", 1).alias("dataset"))

@@ -58,3 +58,21 @@ def test_empty_landing_writes_no_report(spark, scratch, sf001):
     empty = landed_events(spark, sf001).limit(0)
     assert report.run_trend_report(empty, lexicon(spark, sf001), f"{scratch}/l", f"{scratch}/h") is None
     assert not os.path.exists(f"{scratch}/l")
+
+
+def test_landing_reader_accepts_a_missing_channel(spark, scratch, sf001):
+    from newsprism.sources.tables import landed_events
+    from newsprism.streaming.landing import read_landing
+    api_only = landed_events(spark, sf001).filter("channel = 'api'")
+    api_only.write.partitionBy("channel").json(f"{scratch}/landing")
+    back = read_landing(spark, f"{scratch}/landing")
+    assert back.count() == api_only.count() and back.columns[0] == "channel"
+    assert read_landing(spark, f"{scratch}/nothing-here").count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
+    from newsprism.__main__ import main
+    assert main(["--list"]) == 0
+    assert "top_words" in capsys.readouterr().out
+    assert main(["top_words", sf001, "--out", f"{scratch}/top", "--format", "json"]) == 0
+    assert spark.read.json(f"{scratch}/top").count() == 20
