@@ -36,6 +36,23 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
+#: State store for seen-key sets and running counts that can reach millions of keys:
+#: RocksDB keeps them off the JVM heap, and changelog checkpointing uploads only changes.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store when the session still has Spark's default provider."""
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
+
+
 def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           sink: str | None = None, path: str | None = None, partition_by: list[str] | None = None,
@@ -45,6 +62,7 @@ def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
     ``once`` drains what is available and stops (``availableNow``); otherwise the query
     runs a micro-batch every ``interval``.
     """
+    use_rocksdb_state(df.sparkSession)
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     if foreach_batch is not None:
