@@ -4,7 +4,9 @@ The nearest-rank q-percentile of n values is the k-th smallest, k = ceil(q * n)
 1). An exact ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, which cannot work when one group holds a third of a very large table. Instead:
 
-1. A ``percentile_approx`` sketch per group gives values ``lo`` and ``hi`` whose ranks
+0. One count per group. When no group holds more than ``max_rank_rows`` rows, each
+   group is ranked whole with a window and the answer read off; nothing else is needed.
+1. Otherwise a ``percentile_approx`` sketch per group gives values ``lo`` and ``hi`` whose ranks
    bracket k (the sketch's rank error is at most n / accuracy).
 2. One pass counts, per group and quantile, the rows below ``lo`` and inside
    ``[lo, hi]``; the counts prove that the k-th value lies inside the bracket. A side
@@ -57,6 +59,14 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                                   quantiles, accuracy, max_rank_rows)
         return whole.drop("_whole")
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        widest = sizes.agg(F.max("n")).first()[0]
+        if widest is None or widest <= max_rank_rows:
+            # Every group is small enough to rank whole; the count proves the bound.
+            return _rank_directly(values, sizes, group_cols, quantiles).checkpoint(eager=True)
+    finally:
+        sizes.unpersist()
     brackets = _initial_brackets(values, group_cols, quantiles, accuracy)
     held = [brackets]
     try:
@@ -87,6 +97,20 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
             table.unpersist()
 
 
+def _rank_directly(values: DataFrame, sizes: DataFrame, group_cols: list[str], quantiles) -> DataFrame:
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    targets = sizes.select(*group_cols, F.explode(qs).alias("quantile"), "n").select(
+        *group_cols, "quantile", F.greatest(F.lit(1), F.ceil(F.col("quantile") * F.col("n"))).cast("bigint").alias("k"))
+    ranked = values.withColumn("r", F.row_number().over(Window.partitionBy(*group_cols).orderBy("v")))
+    return (ranked.join(_bounded_broadcast(targets), group_cols)
+            .filter(F.col("r") == F.col("k"))
+            .select(*group_cols, "quantile", F.col("v").alias("value")))
+
+
+def _bounded_broadcast(small: DataFrame) -> DataFrame:
+    return F.broadcast(small) if small.count() <= MAX_BROADCAST_BRACKETS else small
+
+
 def _initial_brackets(values: DataFrame, group_cols: list[str], quantiles, accuracy: int) -> DataFrame:
     margin = 2.0 / accuracy
     lo_q = [max(0.0, q - margin) for q in quantiles]
@@ -106,10 +130,7 @@ def _initial_brackets(values: DataFrame, group_cols: list[str], quantiles, accur
 
 
 def _join_brackets(values: DataFrame, brackets: DataFrame, group_cols: list[str]) -> DataFrame:
-    side = brackets
-    if brackets.count() <= MAX_BROADCAST_BRACKETS:
-        side = F.broadcast(brackets)
-    return values.join(side, group_cols)
+    return values.join(_bounded_broadcast(brackets), group_cols)
 
 
 def _count(values: DataFrame, brackets: DataFrame, group_cols: list[str]) -> DataFrame:

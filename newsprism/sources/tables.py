@@ -7,6 +7,8 @@ and filter pushdown reach the Parquet scan and nothing is inferred.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsprism import schemas
@@ -43,5 +45,21 @@ def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
-    """The word lists, compiled for use in column expressions."""
-    return Lexicon.from_dataframe(read_table(spark, base_dir, "lexicon"))
+    """The word lists, compiled for use in column expressions.
+
+    A local lexicon file is compiled once per version (path, size, modification time)
+    and reused by later jobs in the same process.
+    """
+    path = table_path(base_dir, "lexicon")
+    try:
+        stat = os.stat(path)
+    except OSError:
+        return Lexicon.from_dataframe(read_table(spark, base_dir, "lexicon"))
+    version = (path, stat.st_size, stat.st_mtime_ns)
+    if version not in _COMPILED:
+        _COMPILED[version] = Lexicon.from_dataframe(read_table(spark, base_dir, "lexicon"))
+    return _COMPILED[version]
+
+
+#: Compiled lexicons by file version.
+_COMPILED: dict[tuple, Lexicon] = {}
