@@ -37,15 +37,17 @@ def compacted_rows(events: DataFrame) -> DataFrame:
 def compact_landing(events: DataFrame, table_dir: str) -> None:
     """Write landed rows as Parquet partitioned by channel and fetch date.
 
-    Rows are clustered by the partition columns first so each task writes few files.
-    Dynamic partition overwrite replaces only the partitions present in this run.
+    Rows are clustered by the partition columns with a ``rebalance`` hint, so each task
+    writes few files, and adaptive execution splits a day holding far more rows than
+    others into several tasks instead of one (and merges small ones). Dynamic partition
+    overwrite replaces only the partitions present in this run.
     """
     spark = events.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         rows = compacted_rows(events)
-        (rows.repartition("channel", "fetch_date").write.mode("overwrite")
+        (rows.hint("rebalance", "channel", "fetch_date").write.mode("overwrite")
          .partitionBy("channel", "fetch_date").parquet(table_dir))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
