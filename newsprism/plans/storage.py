@@ -2,10 +2,10 @@
 
 Compaction rewrites the landed JSON lines as Parquet partitioned by channel and fetch
 date with dynamic partition overwrite, so a rerun replaces exactly the partitions it
-writes. The curated table is an upsert keyed on ``(channel, url)``; merges are
-commutative aggregates (min, max, sum, earliest-row payload), and the table records
-which days it holds, so merging a day twice changes nothing and days may arrive in
-any order.
+writes. The curated table is an upsert keyed on ``(channel, url)``, stored as one summary per fetch
+day: merging a day overwrites that day's partition, and reading combines the days with
+commutative aggregates (min, max, sum, earliest-row payload). Merging a day twice
+changes nothing, days may arrive in any order, and no merge rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -68,54 +68,55 @@ def daily_increments(events: DataFrame) -> DataFrame:
             .select("channel", "url", "fetched_at", "title", "source", "day"))
 
 
-def _summarise(rows: DataFrame) -> DataFrame:
-    """Per ``(channel, url)``: first and last fetch, rows, earliest row's title/source."""
-    agg = rows.groupBy("channel", "url").agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).alias("times_seen"),
-        earliest_payload(F.col("fetched_at"), "title", "source").alias("e"))
-    return agg.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen",
+def _combine(rows: DataFrame, keys: list[str], first: str, last: str, count) -> DataFrame:
+    """First and last fetch, rows and the earliest row's title and source per ``keys``."""
+    agg = rows.groupBy(*keys).agg(
+        F.min(first).alias("first_fetched_at"), F.max(last).alias("last_fetched_at"),
+        count.alias("times_seen"),
+        earliest_payload(F.col(first), "title", "source").alias("e"))
+    return agg.select(*keys, "first_fetched_at", "last_fetched_at", "times_seen",
                       F.col("e.title").alias("title"), F.col("e.source").alias("source"))
 
 
-def merge_curated(current: DataFrame | None, increment: DataFrame) -> DataFrame:
-    """Upsert an increment's summary into the curated table on ``(channel, url)``."""
-    new = _summarise(increment)
-    if current is None:
-        return new
-    both = current.select(*CURATED_COLUMNS).unionByName(new)
-    agg = both.groupBy("channel", "url").agg(
-        F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"),
-        F.sum("times_seen").alias("times_seen"),
-        earliest_payload(F.col("first_fetched_at"), "title", "source").alias("e"))
-    return agg.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen",
-                      F.col("e.title").alias("title"), F.col("e.source").alias("source"))
+def merge_days(increments: DataFrame, table_dir: str, days: list) -> None:
+    """Upsert the increments of ``days`` into the curated table at ``table_dir``.
+
+    The table is stored as one summary per fetch day (``day=<date>`` partitions, one row
+    per channel and URL seen that day). Merging a day writes its partition with dynamic
+    overwrite, so merging it again replaces it with the same rows and days may arrive in
+    any order; no merge rewrites or reshuffles the rest of the table.
+    """
+    if not days:
+        return
+    spark = increments.sparkSession
+    summary = _combine(increments.filter(F.col("day").isin(list(days))), ["channel", "url", "day"],
+                       "fetched_at", "fetched_at", F.count(F.lit(1)))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (summary.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{table_dir}/days"))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def run_curated_merges(spark: SparkSession, increments: DataFrame, table_dir: str,
-                       batches: list[list]) -> DataFrame:
-    """Merge day increments into the curated table, one batch of days per version.
+def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated table: one row per channel and URL over every merged day.
 
-    ``batches`` lists the days of each merge, in any order and possibly repeating days;
-    days already in the table are skipped. Version ``n`` lives at ``{table_dir}/v=<n>``
-    with the days it holds in ``{table_dir}/days/v=<n>``.
+    Day summaries combine with the same commutative aggregates as raw rows (min, max,
+    sum, earliest payload), so the result equals summarising all merged rows at once.
     """
-    current, merged_days, version = None, set(), 0
+    days = spark.read.parquet(f"{table_dir}/days")
+    return _combine(days, ["channel", "url"], "first_fetched_at", "last_fetched_at",
+                    F.sum("times_seen")).select(*CURATED_COLUMNS)
+
+
+def run_curated_merges(spark: SparkSession, increments: DataFrame, table_dir: str,
+                       batches: list[list]) -> DataFrame:
+    """Merge batches of day increments in the order given and return the curated table."""
     for days in batches:
-        todo = sorted(set(days) - merged_days)
-        if not todo:
-            continue
-        increment = increments.filter(F.col("day").isin(todo))
-        table = merge_curated(current, increment)
-        version += 1
-        table.write.mode("overwrite").parquet(f"{table_dir}/v={version:06d}")
-        merged_days |= set(todo)
-        spark.createDataFrame([(d,) for d in sorted(merged_days)], "day DATE").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{table_dir}/days/v={version:06d}")
-        current = spark.read.parquet(f"{table_dir}/v={version:06d}")
-    if current is None:
-        return _summarise(increments.limit(0))
-    return current.select(*CURATED_COLUMNS)
+        merge_days(increments, table_dir, days)
+    return read_curated(spark, table_dir)
 
 
 def write_quarantine(rows: DataFrame, table_dir: str) -> DataFrame:
