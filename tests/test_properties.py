@@ -97,3 +97,32 @@ def test_first_per_key_does_not_depend_on_partitioning(spark, rows, parts):
     for k, t, p in sorted(rows):
         want.setdefault(k, (k, t, p))
     assert sorted(map(tuple, one.collect())) == sorted(want.values())
+
+
+ZONES = ["+0700", "-0500", "+0000", "GMT", "UT", "UTC", "EST", "EDT", "CST", "CDT", "MST", "MDT",
+         "PST", "PDT", "WIB", ""]
+DATES = st.builds(
+    lambda wd, d, mo, y, h, mi, sec, zone: (f"{wd}{d} {mo} {y} {h:02d}:{mi:02d}{sec} {zone}").strip(),
+    st.sampled_from(["", "Mon, ", "Tue, ", "Sun,"]), st.integers(1, 31),
+    st.sampled_from(["Jan", "Feb", "Apr", "jun", "SEP", "Dec", "Foo"]), st.integers(1995, 2030),
+    st.integers(0, 25), st.integers(0, 61), st.sampled_from(["", ":00", ":59", ":61"]), st.sampled_from(ZONES))
+
+
+def python_rfc2822(text):
+    import email.utils
+    try:
+        value = email.utils.parsedate_to_datetime(text)
+    except (TypeError, ValueError, IndexError):
+        return None
+    if value.tzinfo is not None:
+        value = value.astimezone(timezone.utc).replace(tzinfo=None)
+    return value
+
+
+@SETTINGS
+@given(texts=st.lists(DATES, min_size=1, max_size=15))
+def test_rfc2822_matches_python_email_dates(spark, texts):
+    from newsprism.functions.times import parse_rfc2822
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = [r["v"] for r in df.select(parse_rfc2822("t").alias("v")).collect()]
+    assert got == [python_rfc2822(t) for t in texts]
