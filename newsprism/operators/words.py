@@ -105,12 +105,12 @@ def recent_top_words(events: DataFrame, lexicon: Lexicon, k: int = TOP_WORDS,
                      hours: int = 24) -> DataFrame:
     """Top words among rows fetched within ``hours`` of the latest fetch in the data.
 
-    The latest fetch time is a scalar subquery (one aggregate row), not a join.
+    The latest fetch time is a scalar subquery (one aggregate row), not a join. Every
+    fetch is at or before it by definition, so only the lower bound is tested.
     """
     fetched = events.withColumn("fetched_at", parse_instant("timestamp"))
     latest = fetched.select(F.max("fetched_at")).scalar()
-    recent = fetched.filter((F.col("fetched_at") > latest - F.expr(f"INTERVAL {hours} HOURS"))
-                            & (F.col("fetched_at") <= latest))
+    recent = fetched.filter(F.col("fetched_at") > latest - F.expr(f"INTERVAL {hours} HOURS"))
     return top_words(recent, lexicon, k)
 
 
