@@ -47,11 +47,17 @@ def landing_rejects(records: DataFrame) -> DataFrame:
 
 
 def topic_to_landing(spark: SparkSession, records: DataFrame, landing: str, rejects: str,
-                     checkpoints: str, once: bool = True, interval: str = "5 minutes"):
-    """Start (and, when ``once``, drain) the landing and rejects queries."""
+                     checkpoints: str, once: bool = True, interval: str = "5 minutes",
+                     fmt: str = "json", compression: str | None = None):
+    """Start (and, when ``once``, drain) the landing and rejects queries.
+
+    The landing area is JSON lines by default; ``fmt="parquet"`` lands columnar files,
+    and ``compression`` (``gzip``, ``zstd``, ...) compresses either.
+    """
+    options = {"compression": compression} if compression else None
     queries = [
-        start(landing_rows(records), f"{checkpoints}/landing", sink="json", path=landing,
-              partition_by=["channel"], once=once, interval=interval),
+        start(landing_rows(records), f"{checkpoints}/landing", sink=fmt, path=landing,
+              partition_by=["channel"], once=once, interval=interval, options=options),
         start(landing_rejects(records), f"{checkpoints}/rejects", sink="parquet", path=rejects,
               once=once, interval=interval),
     ]
@@ -61,11 +67,11 @@ def topic_to_landing(spark: SparkSession, records: DataFrame, landing: str, reje
     return queries
 
 
-def read_landing_rows(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed JSON lines with their topic coordinates, every field as text."""
+def read_landing_rows(spark: SparkSession, landing: str, fmt: str = "json") -> DataFrame:
+    """Landed rows with their topic coordinates, every field as text."""
     schema = ("topic STRING, partition INT, offset BIGINT, "
               + ", ".join(f"{f} STRING" for f in WIRE_FIELDS))
-    return spark.read.schema(schema + ", channel STRING").json(landing).select(*LANDING_COLUMNS)
+    return spark.read.schema(schema + ", channel STRING").format(fmt).load(landing).select(*LANDING_COLUMNS)
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:

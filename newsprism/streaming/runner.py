@@ -56,7 +56,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           sink: str | None = None, path: str | None = None, partition_by: list[str] | None = None,
-          once: bool = True, interval: str = "5 minutes") -> StreamingQuery:
+          once: bool = True, interval: str = "5 minutes",
+          options: dict[str, str] | None = None) -> StreamingQuery:
     """Start a streaming query with a checkpoint.
 
     ``once`` drains what is available and stops (``availableNow``); otherwise the query
@@ -69,6 +70,8 @@ def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(sink or "parquet")
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
     return writer.start(path) if path else writer.start()

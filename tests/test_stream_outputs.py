@@ -104,3 +104,14 @@ def test_title_topic_model_ranks_topics_by_volume(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert [r["articles"] for r in rows] == sorted((r["articles"] for r in rows), reverse=True)
     assert all(len(r["top_terms"]) > 0 for r in rows)
+
+
+def test_topic_to_landing_as_compressed_parquet(spark, odd, scratch):
+    data = os.path.join(scratch, "data")
+    _split_table(odd, data, "topic_records", 1)
+    landing.topic_to_landing(spark, runner.table_stream(spark, data, "topic_records"),
+                             f"{scratch}/landing", f"{scratch}/rejects", f"{scratch}/ckpt",
+                             fmt="parquet", compression="zstd")
+    files = [f for _, _, fs in os.walk(f"{scratch}/landing") for f in fs if f.endswith(".parquet")]
+    assert files and all(".zstd." in f for f in files)
+    assert landing.read_landing_rows(spark, f"{scratch}/landing", "parquet").count() == jobs.topic_decode(spark, odd).count()
