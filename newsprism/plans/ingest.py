@@ -26,17 +26,30 @@ from newsprism.sources.topics import API_TOPIC, RSS_TOPIC, write_to_kafka
 API_EVENT_COLUMNS = ("title", "description", "url", "image", "source", "published_at")
 
 
+#: Runs with at most this many candidate keys ship them to the state scan instead of
+#: shuffling the state.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def _unsent(spark: SparkSession, kept: DataFrame, state_dir: str, key: str, run_id: str) -> DataFrame:
     """``kept`` minus the keys that earlier runs sent (a rerun of ``run_id`` ignores its
-    own earlier attempt)."""
+    own earlier attempt).
+
+    The sent-key state grows with every run, while one run's candidates are few. When a
+    count proves them few, they are broadcast and the state is only scanned and
+    filtered (no shuffle of the state); otherwise both sides are shuffled on the key.
+    """
     try:
         state = spark.read.parquet(state_dir)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return kept
-    earlier = state.filter(F.col("run") != run_id).select(key).distinct()
-    return kept.join(earlier, key, "left_anti")
+    earlier = state.filter(F.col("run") != run_id).select(key)
+    candidates = kept.select(key)
+    if candidates.count() <= MAX_BROADCAST_KEYS:
+        earlier = earlier.join(F.broadcast(candidates), key, "left_semi")
+    return kept.join(earlier.distinct(), key, "left_anti")
 
 
 def api_topic_records(articles: DataFrame) -> DataFrame:
@@ -72,7 +85,7 @@ def _write_outputs(records: DataFrame, rejects: DataFrame, sent: DataFrame, out:
 def run_api_ingest(spark: SparkSession, responses: DataFrame, lexicon: Lexicon, out: str,
                    run_id: str, kafka_servers: str | None = None) -> DataFrame:
     """One API ingest run; returns the articles it sent (read back from its output)."""
-    kept = api_poll_articles(responses, lexicon)
+    kept = api_poll_articles(responses, lexicon).persist()
     new = _unsent(spark, kept, f"{out}/sent", "dedup_url", run_id).persist()
     try:
         _write_outputs(api_topic_records(new), api_rejects(responses), new.select("dedup_url"),
@@ -80,13 +93,14 @@ def run_api_ingest(spark: SparkSession, responses: DataFrame, lexicon: Lexicon,
         new.write.mode("overwrite").parquet(f"{out}/articles/run={run_id}")
     finally:
         new.unpersist()
+        kept.unpersist()
     return spark.read.parquet(f"{out}/articles/run={run_id}")
 
 
 def run_rss_ingest(spark: SparkSession, documents: DataFrame, out: str, run_id: str,
                    kafka_servers: str | None = None) -> DataFrame:
     """One RSS ingest run; returns the items it sent (read back from its output)."""
-    kept = rss_poll_items(documents)
+    kept = rss_poll_items(documents).persist()
     new = _unsent(spark, kept, f"{out}/sent", "link", run_id).persist()
     try:
         _write_outputs(rss_topic_records(new), feed_rejects(documents), new.select("link"),
@@ -94,6 +108,7 @@ def run_rss_ingest(spark: SparkSession, documents: DataFrame, out: str, run_id:
         new.write.mode("overwrite").parquet(f"{out}/items/run={run_id}")
     finally:
         new.unpersist()
+        kept.unpersist()
     return spark.read.parquet(f"{out}/items/run={run_id}")
 
 
