@@ -183,3 +183,54 @@ def test_rfc2822_dates(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(
         F.date_format(parse_rfc2822("t"), "yyyy-MM-dd HH:mm:ss").alias("v")).first()
     assert row["v"] == expected
+
+
+def test_feed_poll_yield_matches_plain_python(spark, odd):
+    rows = _table(odd, "feed_documents")
+    _, rejects = expected_rss(rows)
+    bad_docs = {d for d, pos, _ in rejects if pos is None}
+    items, _ = expected_rss(rows)
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["fetched_at"], r["document_id"])):
+        for doc, pos, title, link, url, summary, pub in [i for i in items if i[0] == r["document_id"]]:
+            key = link or url
+            if key and key not in first:
+                first[key] = r["feed_name"]
+    want = {}
+    for r in rows:
+        entry = want.setdefault(r["feed_name"], [0, 0, 0, 0, 0])
+        entry[0] += 1
+        entry[1] += r["document_id"] not in bad_docs
+        doc_items = [i for i in items if i[0] == r["document_id"]]
+        entry[2] += len(doc_items)
+        entry[3] += sum(1 for i in doc_items if not (i[3] or i[4]))
+    for feed in first.values():
+        want[feed][4] += 1
+    got = {r["feed_name"]: [r["documents"], r["valid_documents"], r["items"], r["no_link_items"], r["new_items"]]
+           for r in jobs.feed_poll_yield(spark, odd).collect()}
+    assert got == want
+
+
+def test_stream_dedup_jobs_keep_one_row_per_key(spark, odd):
+    api = jobs.stream_api_dedup(spark, odd)
+    assert api.count() == api.select("dedup_url").distinct().count()
+    assert {r[0] for r in api.select("dedup_url").collect()} == {
+        r[0] for r in jobs.api_poll_ingest(spark, odd).select("dedup_url").collect()}
+    rss = jobs.stream_rss_dedup(spark, odd)
+    assert rss.count() == rss.select("link").distinct().count()
+    assert {r[0] for r in rss.select("link").collect()} == {
+        r[0] for r in jobs.rss_poll_ingest(spark, odd).select("link").collect()}
+
+
+def test_dataset_inventory_counts_files_and_bytes(spark, scratch):
+    from newsprism.plans.storage import dataset_inventory
+    root = scratch
+    for name, n in (("alpha", 2), ("beta", 3)):
+        os.makedirs(os.path.join(root, name, "sub"))
+        for i in range(n):
+            with open(os.path.join(root, name, "sub", f"f{i}.json"), "w") as f:
+                f.write("x" * (10 * (i + 1)))
+    with open(os.path.join(root, "alpha", "_SUCCESS"), "w") as f:
+        f.write("")
+    got = {r["dataset"]: (r["files"], r["bytes"]) for r in dataset_inventory(spark, root).collect()}
+    assert got == {"alpha": (2, 30), "beta": (3, 60)}
