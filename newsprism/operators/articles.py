@@ -40,11 +40,6 @@ def landing_scan(events: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def with_fetch_time(events: DataFrame) -> DataFrame:
-    """Landed events plus ``fetched_at``, the parsed fetch time."""
-    return events.withColumn("fetched_at", parse_instant("timestamp"))
-
-
 def title_categories(events: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every distinct headline (null is one value) with its category and landed rows."""
     return (events.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))

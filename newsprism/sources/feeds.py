@@ -27,9 +27,6 @@ _ROOT_PATTERN = r"^\x{FEFF}?\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE
 # Nothing but white space and comments may follow the root's end tag.
 _RSS_END_PATTERN = r"</rss\s*>(?:\s*<!--[\s\S]*?-->)*\s*\z"
 
-ITEM_COLUMNS = ("document_id", "pos", "feed_name", "fetched_at", "title", "link", "url", "summary",
-                "published_raw", "published_at")
-
 
 def read_feed_files(spark: SparkSession, path: str, feed_name: str | None = None) -> DataFrame:
     """RSS documents stored one per file, in the shape of the landed-document table.

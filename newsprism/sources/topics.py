@@ -21,7 +21,6 @@ from newsprism.schemas import API_EVENT_FIELDS, RSS_EVENT_FIELDS, WIRE_FIELDS
 
 API_TOPIC = "news-api"
 RSS_TOPIC = "news-rss"
-CHANNEL_OF_TOPIC = {API_TOPIC: "api", RSS_TOPIC: "rss"}
 
 
 def channel_of(topic: Column | str = "topic") -> Column:

@@ -55,7 +55,11 @@ def rss_ingest_records(documents: DataFrame, horizon: str = DEFAULT_HORIZON) ->
 
 def run_ingest(spark: SparkSession, records: DataFrame, work: str, *, kafka_servers: str | None = None,
                once: bool = True, interval: str = API_INTERVAL):
-    """Send a stream of topic records to Kafka, or to JSON files under ``{work}/topics``."""
+    """Send a stream of topic records to Kafka, or to JSON files under ``{work}/topics``.
+
+    ``interval`` is the trigger when ``once`` is false: ``API_INTERVAL`` for responses,
+    ``RSS_INTERVAL`` for feed documents.
+    """
     checkpoint = f"{work}/checkpoint"
     if kafka_servers:
         writer = (records.select("topic", F.col("key").cast("binary").alias("key"),
