@@ -4,7 +4,8 @@ The URLs and headlines form a bipartite graph (a URL is linked to every normalis
 headline it was landed with). A story is a connected component, found by label
 propagation on DataFrames: every URL starts with itself as label, each round gives every
 headline the smallest label of its URLs and every URL the smallest label of its
-headlines, until no label changes. The component's label is then its smallest URL.
+headlines and then the label of that label (pointer jumping), until no label changes.
+The component's label is then its smallest URL.
 
 Each round is two hash aggregates and two joins over the distinct ``(url, headline)``
 edge list - never the raw rows. Labels are checkpointed to the shared checkpoint folder
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import normalise_headline
 
-#: Safety bound on propagation rounds. A round moves labels one URL-headline-URL step,
-#: so this bounds the longest chain of headlines a story may span.
+#: Safety bound on propagation rounds. With pointer jumping the rounds grow with the
+#: logarithm of a story's longest headline chain, so this is far above any real need.
 MAX_ROUNDS = 200
 
 
@@ -43,9 +44,14 @@ def story_clusters(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
                           .agg(F.min("label").alias("hlabel")))
         proposed = (edges.join(headline_label, "headline").groupBy("url")
                     .agg(F.min("hlabel").alias("new_label")))
-        updated = (labels.join(proposed, "url", "left")
-                   .select("url", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                           (F.coalesce("new_label", "label") < F.col("label")).alias("changed"))
+        stepped = labels.join(proposed, "url", "left").select(
+            "url", "label", F.least("label", F.coalesce("new_label", "label")).alias("next"))
+        # Pointer jumping: a URL also takes its label's label (it is in the same story),
+        # so long headline chains settle in a logarithmic number of rounds.
+        hop = stepped.select(F.col("url").alias("next"), F.col("next").alias("hop"))
+        updated = (stepped.join(hop, "next", "left")
+                   .select("url", F.least("next", F.coalesce("hop", "next")).alias("new"), "label")
+                   .select("url", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
                    .checkpoint())
         labels = updated.select("url", "label")
         if updated.filter("changed").isEmpty():

@@ -168,3 +168,18 @@ def test_story_timeline_matches_clusters(spark, odd):
         row = got[key]
         assert (row["rows"], set(row["channels"]), row["sources"]) == (
             entry["rows"], entry["channels"], len(entry["sources"]))
+
+
+def test_story_clusters_follow_a_long_chain(spark):
+    """A chain of 40 URLs linked pairwise by headlines is one story."""
+    from newsprism.operators.stories import story_clusters
+    # Made-up rows: URL i carries headlines "h i" and "h i+1", chaining all URLs.
+    rows = []
+    for i in range(40):
+        url = f"https://chain.example/{i:02d}"
+        rows += [(url, f"h {i}"), (url, f"h {i + 1}")]
+    rows.append(("https://alone.example/x", None))
+    got = {r["url"]: (r["cluster_url"], r["cluster_size"])
+           for r in story_clusters(spark.createDataFrame(rows, "url STRING, title STRING")).collect()}
+    assert got["https://alone.example/x"] == ("https://alone.example/x", 1)
+    assert {v for k, v in got.items() if "chain" in k} == {("https://chain.example/00", 40)}
