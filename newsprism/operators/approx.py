@@ -35,9 +35,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_urls(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-empty URLs per channel and UTC fetch day."""
-    dated = events.select("channel", F.to_date(parse_instant("timestamp")).alias("day"),
-                          F.when(F.col("url") != "", F.col("url")).alias("url"))
+    """Estimated distinct non-empty URLs per channel and UTC fetch day.
+
+    Rows without a parseable fetch time have no day and are left out.
+    """
+    dated = (events.select("channel", F.to_date(parse_instant("timestamp")).alias("day"),
+                           F.when(F.col("url") != "", F.col("url")).alias("url"))
+             .filter(F.col("day").isNotNull()))
     return (dated.groupBy("channel", "day")
             .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls")))
 

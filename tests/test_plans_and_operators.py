@@ -107,7 +107,10 @@ def test_approx_distinct_urls_within_five_percent(spark, sf001):
     exact = {(r[0], r[1]): r[2] for r in events.select(
         "channel", F.to_date(parse_instant("timestamp")).alias("day"), "url")
         .filter((F.col("url") != "")).groupBy("channel", "day").agg(F.countDistinct("url")).collect()}
-    for r in jobs.approx_distinct_urls(spark, sf001).collect():
+    got = jobs.approx_distinct_urls(spark, sf001).collect()
+    assert {(r["channel"], r["day"]) for r in got} == {
+        (r["channel"], r["day"]) for r in jobs.daily_volume(spark, sf001).collect()}
+    for r in got:
         want = exact.get((r["channel"], r["day"]), 0)
         assert abs(r["approx_urls"] - want) <= 0.05 * max(want, 1)
 
