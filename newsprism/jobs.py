@@ -446,3 +446,13 @@ def source_publish_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def story_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per story, its size, reach and first and last fetch."""
     return trends.story_timeline(_events(spark, base_dir))
+
+
+def source_category_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, articles and share of each news category."""
+    return trends.source_category_profile(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def ingest_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten longest stretches without a fetched article, per channel."""
+    return trends.ingest_gaps(_events(spark, base_dir))

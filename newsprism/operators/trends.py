@@ -1,4 +1,5 @@
-"""Trend signals built on the basic aggregates: word bursts, outlet lag, story timelines.
+"""Trend signals built on the basic aggregates: word bursts, outlet lag, story timelines,
+outlet topic profiles and ingest gaps.
 
 * Word bursts compare each word's daily count with its mean over the previous days,
   as a window over the daily aggregate (one row per word and day), so a word's window
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.times import delay_seconds, parse_instant
+from newsprism.operators.articles import article_category
 from newsprism.operators.quantiles import exact_percentiles
+from newsprism.operators.shares import share_within
 from newsprism.operators.stories import story_clusters
 from newsprism.operators.words import exploded_words
 
@@ -83,3 +86,40 @@ def story_timeline(events: DataFrame) -> DataFrame:
                  F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch"),
                  F.array_sort(F.collect_set("channel")).alias("channels"),
                  F.count_distinct("source").alias("sources")))
+
+
+#: Longest gaps reported per channel.
+TOP_GAPS = 10
+
+
+def source_category_profile(events: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per source (non-null, exact text): articles per category and the category's share
+    of the source's articles, to see which outlets drive which topics."""
+    counts = (events.filter(F.col("source").isNotNull())
+              .select("source", article_category(lexicon).alias("category"))
+              .groupBy("source", "category").agg(F.count(F.lit(1)).alias("articles")))
+    return share_within(counts, "articles", ["source"], "share")
+
+
+def ingest_gaps(events: DataFrame, top: int = TOP_GAPS) -> DataFrame:
+    """The longest stretches without any fetched article, per channel, to the minute.
+
+    Fetch times are first reduced to distinct active minutes per channel (an aggregate
+    with at most one row per minute of history), and only those rows are ordered to
+    find the gap to the previous active minute, so no channel's rows are ever sorted in
+    one task. ``gap_minutes`` counts the whole minutes with no article between two
+    active minutes.
+    """
+    minutes = (events.select("channel", F.date_trunc("minute", parse_instant("timestamp")).alias("minute"))
+               .filter(F.col("minute").isNotNull()).distinct())
+    ordered = Window.partitionBy("channel").orderBy("minute")
+    gaps = (minutes.withColumn("previous", F.lag("minute").over(ordered))
+            .filter(F.col("previous").isNotNull())
+            .select("channel", F.col("previous").alias("last_before"), F.col("minute").alias("first_after"),
+                    ((F.unix_seconds("minute") - F.unix_seconds("previous")) / 60 - 1).cast("bigint")
+                    .alias("gap_minutes"))
+            .filter(F.col("gap_minutes") > 0))
+    ranked = Window.partitionBy("channel").orderBy(F.col("gap_minutes").desc(), F.col("last_before"))
+    return (gaps.withColumn("rank", F.row_number().over(ranked).cast("int"))
+            .filter(F.col("rank") <= top)
+            .select("channel", "rank", "last_before", "first_after", "gap_minutes"))
