@@ -78,17 +78,33 @@ def _combine(rows: DataFrame, keys: list[str], first: str, last: str, count) ->
                       F.col("e.title").alias("title"), F.col("e.source").alias("source"))
 
 
+def _folded(spark: SparkSession, table_dir: str):
+    """The newest fold: ``(summary, days)`` or ``(None, set())`` before the first fold."""
+    try:
+        versions = spark.read.parquet(f"{table_dir}/folded_days").select("v").distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None, set()
+    newest = versions.agg(F.max("v")).first()[0]
+    days = {r[0] for r in spark.read.parquet(f"{table_dir}/folded_days/v={newest}").collect()}
+    return spark.read.parquet(f"{table_dir}/folded/v={newest}"), days
+
+
 def merge_days(increments: DataFrame, table_dir: str, days: list) -> None:
     """Upsert the increments of ``days`` into the curated table at ``table_dir``.
 
     The table is stored as one summary per fetch day (``day=<date>`` partitions, one row
     per channel and URL seen that day). Merging a day writes its partition with dynamic
     overwrite, so merging it again replaces it with the same rows and days may arrive in
-    any order; no merge rewrites or reshuffles the rest of the table.
+    any order; no merge rewrites or reshuffles the rest of the table. Days already
+    folded (see :func:`fold_days`) are part of the fold and are skipped.
     """
+    spark = increments.sparkSession
+    _, folded_days = _folded(spark, table_dir)
+    days = [d for d in days if d not in folded_days]
     if not days:
         return
-    spark = increments.sparkSession
     summary = _combine(increments.filter(F.col("day").isin(list(days))), ["channel", "url", "day"],
                        "fetched_at", "fetched_at", F.count(F.lit(1)))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -100,17 +116,68 @@ def merge_days(increments: DataFrame, table_dir: str, days: list) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _day_summaries(spark: SparkSession, table_dir: str, folded_days: set) -> DataFrame | None:
+    try:
+        days = spark.read.parquet(f"{table_dir}/days")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+    if folded_days:
+        days = days.filter(~F.col("day").isin(sorted(folded_days)))
+    return days.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen", "title", "source")
+
+
 def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
     """The curated table: one row per channel and URL over every merged day.
 
-    Day summaries combine with the same commutative aggregates as raw rows (min, max,
-    sum, earliest payload), so the result equals summarising all merged rows at once.
+    The newest fold and the day summaries not in it combine with the same commutative
+    aggregates as raw rows (min, max, sum, earliest payload), so the result equals
+    summarising all merged rows at once.
     """
-    days = spark.read.parquet(f"{table_dir}/days")
-    return _combine(days, ["channel", "url"], "first_fetched_at", "last_fetched_at",
+    folded, folded_days = _folded(spark, table_dir)
+    parts = [p for p in (folded, _day_summaries(spark, table_dir, folded_days)) if p is not None]
+    if not parts:
+        raise FileNotFoundError(f"no curated table at {table_dir}")
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part.select(*merged.columns))
+    return _combine(merged, ["channel", "url"], "first_fetched_at", "last_fetched_at",
                     F.sum("times_seen")).select(*CURATED_COLUMNS)
 
 
+def fold_days(spark: SparkSession, table_dir: str, through) -> None:
+    """Fold every merged day up to ``through`` into one summary, so reads combine one
+    fold plus recent days instead of the whole history of day summaries.
+
+    Each fold is a new version (``folded/v=<n>`` with its day list beside it); readers
+    take the newest complete one. Day partitions stay where they are and are ignored
+    once folded; merging a folded day again is a no-op.
+    """
+    folded, folded_days = _folded(spark, table_dir)
+    if _day_summaries(spark, table_dir, folded_days) is None:
+        return
+    day_summaries = spark.read.parquet(f"{table_dir}/days")
+    present = day_summaries.filter(F.col("day") <= F.lit(through)).select("day").distinct()
+    new_days = sorted(r[0] for r in present.collect() if r[0] not in folded_days)
+    if not new_days:
+        return
+    incoming = day_summaries.filter(F.col("day").isin(new_days)).select(
+        "channel", "url", "first_fetched_at", "last_fetched_at", "times_seen", "title", "source")
+    combined = incoming if folded is None else folded.unionByName(incoming)
+    summary = _combine(combined, ["channel", "url"], "first_fetched_at", "last_fetched_at", F.sum("times_seen"))
+    version = 1
+    try:
+        version = spark.read.parquet(f"{table_dir}/folded_days").agg(F.max("v")).first()[0] + 1
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    summary.write.mode("overwrite").parquet(f"{table_dir}/folded/v={version}")
+    all_days = sorted(folded_days | set(new_days))
+    (spark.createDataFrame([(d,) for d in all_days], "day DATE").coalesce(1)
+     .write.mode("overwrite").parquet(f"{table_dir}/folded_days/v={version}"))
+
+
 def run_curated_merges(spark: SparkSession, increments: DataFrame, table_dir: str,
                        batches: list[list]) -> DataFrame:
     """Merge batches of day increments in the order given and return the curated table."""

@@ -186,3 +186,18 @@ def test_story_clusters_follow_a_long_chain(spark):
            for r in story_clusters(spark.createDataFrame(rows, "url STRING, title STRING")).collect()}
     assert got["https://alone.example/x"] == ("https://alone.example/x", 1)
     assert {v for k, v in got.items() if "chain" in k} == {("https://chain.example/00", 40)}
+
+
+def test_curated_folds_keep_the_table_and_ignore_refolded_days(spark, odd, scratch):
+    increments = storage.daily_increments(landed_events(spark, odd)).persist()
+    days = sorted(r[0] for r in increments.select("day").distinct().collect())
+    table = os.path.join(scratch, "curated")
+    storage.merge_days(increments, table, days[:20])
+    storage.fold_days(spark, table, days[9])
+    storage.merge_days(increments, table, days[20:])
+    storage.fold_days(spark, table, days[40])
+    storage.merge_days(increments, table, days[:5])  # already folded: no effect
+    got = storage.read_curated(spark, table)
+    whole = storage.run_curated_merges(spark, increments, os.path.join(scratch, "whole"), [days])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+    assert got.agg(F.sum("times_seen")).first()[0] == increments.count()
