@@ -145,13 +145,24 @@ def live_snapshot(spark: SparkSession, events: DataFrame, work: str, n: int = SN
 
 
 def _previous_rows(spark: SparkSession, folder: str, batch_id: int):
+    """Ranked rows of the version before ``batch_id``.
+
+    Micro-batch ids are consecutive, so the previous version is read directly; only when
+    it is missing (a batch that wrote nothing) are the versions listed.
+    """
     if batch_id == 0:
         return None
+    missing = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+    try:
+        return spark.read.parquet(f"{folder}/batch={batch_id - 1:012d}").select("channel", *WIRE_FIELDS)
+    except Exception as err:
+        if not any(m in str(err) for m in missing):
+            raise
     try:
         versions = spark.read.parquet(folder).select("batch").distinct()
         older = versions.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not any(m in str(err) for m in missing):
             raise
         return None
     if older is None:
