@@ -68,3 +68,20 @@ def test_source_share_examples(spark, counts, shares):
     rows = [("a",)] * counts[0] + [("b",)] * counts[1]
     got = {r["source"]: r["persentase"] for r in source_share(spark.createDataFrame(rows, "source STRING")).collect()}
     assert (got["a"], got["b"]) == shares
+
+
+def test_snippet_counts_code_points(spark):
+    """A character outside the basic plane counts once, and is never split."""
+    from newsprism.functions.text import snippet
+    text = "a" * 199 + "\U0001F525" + "tail"
+    got = spark.createDataFrame([(text,)], "s STRING").select(snippet("s")).first()[0]
+    assert got == "a" * 199 + "\U0001F525" + "..."
+
+
+def test_hourly_volume_in_a_local_zone(spark):
+    from newsprism.operators.volume import hourly_volume
+    rows = [("2026-04-27T20:15:00Z",), ("2026-04-27T20:45:00+00:00",), ("2026-04-28T01:00:00+07:00",), ("junk",)]
+    df = spark.createDataFrame(rows, "timestamp STRING")
+    utc = {r["jam"]: r["jumlah_artikel"] for r in hourly_volume(df).collect()}
+    local = {r["jam"]: r["jumlah_artikel"] for r in hourly_volume(df, tz="Asia/Jakarta").collect()}
+    assert utc == {20: 2, 18: 1} and local == {3: 2, 1: 1}
