@@ -61,10 +61,11 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).persist()
     try:
-        widest = sizes.agg(F.max("n")).first()[0]
+        widest, groups = sizes.agg(F.max("n"), F.count(F.lit(1))).first()
         if widest is None or widest <= max_rank_rows:
             # Every group is small enough to rank whole; the count proves the bound.
-            return _rank_directly(values, sizes, group_cols, quantiles).checkpoint(eager=True)
+            small = groups * len(quantiles) <= MAX_BROADCAST_BRACKETS
+            return _rank_directly(values, sizes, group_cols, quantiles, small).checkpoint(eager=True)
     finally:
         sizes.unpersist()
     brackets = _initial_brackets(values, group_cols, quantiles, accuracy)
@@ -97,12 +98,13 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
             table.unpersist()
 
 
-def _rank_directly(values: DataFrame, sizes: DataFrame, group_cols: list[str], quantiles) -> DataFrame:
+def _rank_directly(values: DataFrame, sizes: DataFrame, group_cols: list[str], quantiles,
+                   broadcast_targets: bool) -> DataFrame:
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     targets = sizes.select(*group_cols, F.explode(qs).alias("quantile"), "n").select(
         *group_cols, "quantile", F.greatest(F.lit(1), F.ceil(F.col("quantile") * F.col("n"))).cast("bigint").alias("k"))
     ranked = values.withColumn("r", F.row_number().over(Window.partitionBy(*group_cols).orderBy("v")))
-    return (ranked.join(_bounded_broadcast(targets), group_cols)
+    return (ranked.join(F.broadcast(targets) if broadcast_targets else targets, group_cols)
             .filter(F.col("r") == F.col("k"))
             .select(*group_cols, "quantile", F.col("v").alias("value")))
 
