@@ -456,3 +456,8 @@ def source_category_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten longest stretches without a fetched article, per channel."""
     return trends.ingest_gaps(_events(spark, base_dir))
+
+
+def word_source_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per word and fetch day, its occurrences and the distinct sources using it."""
+    return trends.word_source_spread(_events(spark, base_dir), _lexicon(spark, base_dir))

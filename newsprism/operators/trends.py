@@ -123,3 +123,17 @@ def ingest_gaps(events: DataFrame, top: int = TOP_GAPS) -> DataFrame:
     return (gaps.withColumn("rank", F.row_number().over(ranked).cast("int"))
             .filter(F.col("rank") <= top)
             .select("channel", "rank", "last_before", "first_after", "gap_minutes"))
+
+
+def word_source_spread(events: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per headline word and UTC fetch day: occurrences and the distinct sources using it.
+
+    A word carried by many outlets is a broad story; one repeated by a single outlet is
+    not. The distinct count is exact and runs as a second aggregation level on
+    ``(word, day, source)``, so a word used on every row never gathers its rows.
+    """
+    dated = (events.withColumn("day", F.to_date(parse_instant("timestamp")))
+             .filter(F.col("day").isNotNull()))
+    words = exploded_words(dated, lexicon, "day", "source")
+    return (words.groupBy("word", "day")
+            .agg(F.count(F.lit(1)).alias("count"), F.count_distinct("source").alias("sources")))
