@@ -461,3 +461,8 @@ def ingest_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_source_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per word and fetch day, its occurrences and the distinct sources using it."""
     return trends.word_source_spread(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def feed_item_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed fetch, the items new since the feed's previous fetch."""
+    return ingest.feed_item_churn(tables.feed_documents(prepare(spark), base_dir))

@@ -13,14 +13,15 @@ module is the batch form for backfills and scheduled runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.times import iso_text
 from newsprism.sources.api import (KNOWN_PROVIDERS, api_poll_articles, api_rejects, article_checks,
                                   parsed_responses)
-from newsprism.sources.feeds import classified_documents, feed_rejects, item_link, rss_poll_items
+from newsprism.sources.feeds import (classified_documents, feed_rejects, item_link, rss_items,
+                                    rss_poll_items)
 from newsprism.sources.topics import API_TOPIC, RSS_TOPIC, write_to_kafka
 
 API_EVENT_COLUMNS = ("title", "description", "url", "image", "source", "published_at")
@@ -168,3 +169,32 @@ def feed_poll_yield(documents: DataFrame) -> DataFrame:
     return (base.join(new, "feed_name", "left")
             .select("feed_name", "documents", "valid_documents", "items", "no_link_items",
                     F.coalesce("new_items", F.lit(0)).alias("new_items")))
+
+
+def feed_item_churn(documents: DataFrame) -> DataFrame:
+    """Per usable feed document: items read, items with a link, and linked items absent
+    from the previous usable document of the same feed (by fetch time, then document id).
+
+    The previous document comes from a window over the documents of a feed (one row per
+    fetch, not per item); items meet their predecessors' items in a keyed anti join on
+    ``(previous document, link)``. The first document of a feed has no predecessor and
+    all its linked items count as new.
+    """
+    usable = classified_documents(documents).filter(F.col("reason").isNull())
+    order = Window.partitionBy("feed_name").orderBy("fetched_at", "document_id")
+    docs = usable.select("document_id", "feed_name", "fetched_at",
+                         F.lag("document_id").over(order).alias("previous_document"))
+    items = (rss_items(documents).withColumn("link", item_link())
+             .select("document_id", "link"))
+    linked = items.filter(F.col("link").isNotNull()).distinct()
+    current = linked.join(docs.select("document_id", "previous_document"), "document_id")
+    seen_before = linked.select(F.col("document_id").alias("previous_document"), "link")
+    new = (current.join(seen_before, ["previous_document", "link"], "left_anti")
+           .groupBy("document_id").agg(F.count(F.lit(1)).alias("new_items")))
+    counts = items.groupBy("document_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count("link").alias("linked_items"))
+    return (docs.join(counts, "document_id", "left").join(new, "document_id", "left")
+            .select("feed_name", "document_id", "fetched_at", "previous_document",
+                    F.coalesce("items", F.lit(0)).alias("items"),
+                    F.coalesce("linked_items", F.lit(0)).alias("linked_items"),
+                    F.coalesce("new_items", F.lit(0)).alias("new_items")))

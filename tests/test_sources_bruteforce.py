@@ -234,3 +234,29 @@ def test_dataset_inventory_counts_files_and_bytes(spark, scratch):
         f.write("")
     got = {r["dataset"]: (r["files"], r["bytes"]) for r in dataset_inventory(spark, root).collect()}
     assert got == {"alpha": (2, 30), "beta": (3, 60)}
+
+
+def test_feed_item_churn_matches_plain_python(spark, odd):
+    rows = _table(odd, "feed_documents")
+    items, rejects = expected_rss(rows)
+    bad = {d for d, pos, _ in rejects if pos is None}
+    links = {}
+    counts = {}
+    for doc, pos, title, link, url, summary, pub in items:
+        counts.setdefault(doc, [0, 0])
+        counts[doc][0] += 1
+        key = link or url
+        if key:
+            counts[doc][1] += 1
+            links.setdefault(doc, set()).add(key)
+    want = {}
+    by_feed = {}
+    for r in sorted((r for r in rows if r["document_id"] not in bad), key=lambda r: (r["fetched_at"], r["document_id"])):
+        prev = by_feed.get(r["feed_name"])
+        mine = links.get(r["document_id"], set())
+        new = len(mine - links.get(prev, set())) if prev is not None else len(mine)
+        want[r["document_id"]] = (prev, *counts.get(r["document_id"], [0, 0]), new)
+        by_feed[r["feed_name"]] = r["document_id"]
+    got = {r["document_id"]: (r["previous_document"], r["items"], r["linked_items"], r["new_items"])
+           for r in jobs.feed_item_churn(spark, odd).collect()}
+    assert got == want
