@@ -51,39 +51,47 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 
 def run_live_aggregate(spark: SparkSession, stream: DataFrame, views: dict, work: str,
-                       once: bool = True):
-    """Run a complete-mode aggregate publishing ``views`` after each micro-batch."""
+                       once: bool = True, result: str | None = None, interval: str = "5 minutes"):
+    """Run a complete-mode aggregate publishing ``views`` after each micro-batch.
+
+    With ``once`` the stream is drained and the newest version of view ``result`` is
+    returned; otherwise the running query is returned and readers use
+    :func:`newsprism.streaming.runner.latest_version` on ``{work}/out/<view>``.
+    """
     query = start(stream, f"{work}/checkpoint", output_mode="complete",
-                  foreach_batch=publish_versions(f"{work}/out", views), once=once)
-    if once:
-        drain(query)
-    return query
+                  foreach_batch=publish_versions(f"{work}/out", views), once=once, interval=interval)
+    if not once:
+        return query
+    drain(query)
+    return latest_version(spark, f"{work}/out/{result or next(iter(views))}")
 
 
 def stream_word_counts(spark: SparkSession, events: DataFrame, lexicon: Lexicon, work: str,
-                       once: bool = True) -> DataFrame:
+                       once: bool = True, interval: str = "5 minutes"):
     """Live word counts; also publishes the ranked top 20 after each micro-batch."""
-    run_live_aggregate(spark, word_count_state(events, lexicon), {
+    return run_live_aggregate(spark, word_count_state(events, lexicon), {
         "counts": lambda b: b,
         "top_words": lambda b: ranked_top(b, 20).select("rank", "word", "count"),
-    }, work, once)
-    return latest_version(spark, f"{work}/out/counts")
+    }, work, once, interval=interval)
 
 
-def stream_source_share(spark: SparkSession, events: DataFrame, work: str, once: bool = True) -> DataFrame:
+def stream_source_share(spark: SparkSession, events: DataFrame, work: str, once: bool = True,
+                        interval: str = "5 minutes"):
     """Live article counts and shares per source."""
-    run_live_aggregate(spark, source_count_state(events), {"shares": with_shares}, work, once)
-    return latest_version(spark, f"{work}/out/shares")
+    return run_live_aggregate(spark, source_count_state(events), {"shares": with_shares}, work, once,
+                              interval=interval)
 
 
-def stream_hourly_volume(spark: SparkSession, events: DataFrame, work: str, once: bool = True) -> DataFrame:
-    """Live rows per UTC fetch hour."""
-    run_live_aggregate(spark, hourly_count_state(events), {
-        "hours": lambda b: b, "labelled": lambda b: b.withColumn("label", hour_label("jam"))}, work, once)
-    return latest_version(spark, f"{work}/out/hours")
+def stream_hourly_volume(spark: SparkSession, events: DataFrame, work: str, once: bool = True,
+                         interval: str = "5 minutes"):
+    """Live rows per UTC fetch hour (``hours``; ``labelled`` adds the hour label)."""
+    return run_live_aggregate(spark, hourly_count_state(events), {
+        "hours": lambda b: b, "labelled": lambda b: b.withColumn("label", hour_label("jam"))}, work, once,
+        interval=interval)
 
 
-def stream_throughput(spark: SparkSession, events: DataFrame, work: str, once: bool = True) -> DataFrame:
+def stream_throughput(spark: SparkSession, events: DataFrame, work: str, once: bool = True,
+                      interval: str = "5 minutes"):
     """Live rows per channel and five-minute consume window, late rows included."""
-    run_live_aggregate(spark, throughput_state(events), {"windows": lambda b: b}, work, once)
-    return latest_version(spark, f"{work}/out/windows")
+    return run_live_aggregate(spark, throughput_state(events), {"windows": lambda b: b}, work, once,
+                              interval=interval)

@@ -86,3 +86,20 @@ def test_api_dedup_stream_expires_state_and_drops_late_rows(spark, scratch):
         emitted.append(sorted(u for u, rid in keys if (u, rid) not in seen))
         seen.update(keys)
     assert emitted == [["u1", "u2"], ["u3"], ["u4"], ["u1"]]
+
+
+def test_word_counts_stream_runs_on_a_trigger(spark, odd, scratch):
+    """A triggered (not run-once) stream keeps running and publishes versions."""
+    lex = lexicon(spark, odd)
+    data = os.path.join(scratch, "data")
+    _split_table(odd, data, "landed_events", 2)
+    work = os.path.join(scratch, "work")
+    stream = runner.table_stream(spark, data, "landed_events", max_files_per_trigger=1)
+    query = aggregates.stream_word_counts(spark, stream, lex, work, once=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        counts = runner.latest_version(spark, os.path.join(work, "out", "counts"))
+        expected = word_counts(landed_events(spark, odd), lex)
+        assert _rows(counts, ["word", "count"]) == _rows(expected, ["word", "count"])
+    finally:
+        query.stop()
