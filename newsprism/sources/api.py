@@ -60,9 +60,9 @@ def article_elements(responses: DataFrame) -> DataFrame:
 def article_checks(elements: DataFrame) -> DataFrame:
     """Article elements with ``reason``: ``bad_article``, ``bad_source`` or null (accepted)."""
     source_v = _get(F.col("art"), "$.source")
-    return elements.withColumn("_object", _is_object(F.col("art"))).withColumn(
+    return elements.withColumn(
         "reason",
-        F.when(~F.col("_object"), F.lit("bad_article"))
+        F.when(~_is_object(F.col("art")), F.lit("bad_article"))
         .when(source_v.isNotNull() & (F.is_variant_null(source_v) | ~_is_object(source_v)),
               F.lit("bad_source")))
 

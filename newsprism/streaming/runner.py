@@ -31,7 +31,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if "://" in path and not path.startswith("file:") or os.path.isdir(path):
+    remote = "://" in path and not path.startswith("file:")
+    if remote or os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
