@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from datetime import datetime, timezone
@@ -126,3 +127,50 @@ def test_rfc2822_matches_python_email_dates(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r["v"] for r in df.select(parse_rfc2822("t").alias("v")).collect()]
     assert got == [python_rfc2822(t) for t in texts]
+
+
+VALUES = st.one_of(st.none(), st.text(max_size=6), st.integers(-5, 5), st.booleans(),
+                   st.lists(st.integers(0, 3), max_size=2), st.just({"k": 1}))
+SOURCES = st.one_of(st.none(), st.just("Plain text"), st.just({}), st.just({"name": None}),
+                    st.builds(lambda n: {"name": n}, st.text(max_size=5)), st.integers(0, 3))
+FIELDS = ("title", "description", "url", "link", "image", "urlToImage", "publishedAt")
+
+
+@st.composite
+def articles(draw):
+    if draw(st.integers(0, 9)) == 0:
+        return draw(st.one_of(st.integers(), st.text(max_size=3), st.none()))  # not an object
+    article = {f: draw(VALUES) for f in FIELDS if draw(st.booleans())}
+    if draw(st.booleans()):
+        article["source"] = draw(SOURCES)
+    return article
+
+
+@st.composite
+def responses(draw):
+    # Made-up poll responses: providers, statuses and bodies, some deliberately broken.
+    rows = []
+    for i in range(draw(st.integers(1, 4))):
+        provider = draw(st.sampled_from(["gnews", "newsapi", "other"]))
+        status = draw(st.sampled_from([200, 200, 200, 429]))
+        kind = draw(st.sampled_from(["ok", "ok", "ok", "no_articles", "array", "broken", "null"]))
+        arts = draw(st.lists(articles(), max_size=4))
+        body = {"ok": json.dumps({"articles": arts}), "no_articles": json.dumps({"status": "error"}),
+                "array": json.dumps(arts), "broken": json.dumps({"articles": arts})[:-3], "null": None}[kind]
+        rows.append({"response_id": i, "provider": provider, "fetched_at": datetime(2026, 4, 1, 8, i),
+                     "landed_at": datetime(2026, 4, 1, 8, i), "http_status": status, "body": body})
+    return rows
+
+
+@SETTINGS
+@given(rows=responses())
+def test_api_normalisation_matches_python(spark, rows):
+    from newsprism.schemas import API_RESPONSE
+    from newsprism.sources.api import api_articles, api_rejects
+    from tests.test_sources_bruteforce import expected_api
+    df = spark.createDataFrame([tuple(r[f.name] for f in API_RESPONSE.fields) for r in rows], API_RESPONSE)
+    want_articles, want_rejects = expected_api(rows)
+    got = api_articles(df).select("response_id", "pos", "title", "description", "url", "link", "image",
+                                  "source", "published_raw").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want_articles, key=repr)
+    assert sorted(map(tuple, api_rejects(df).collect()), key=repr) == sorted(want_rejects, key=repr)
