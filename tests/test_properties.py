@@ -174,3 +174,33 @@ def test_api_normalisation_matches_python(spark, rows):
                                   "source", "published_raw").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(want_articles, key=repr)
     assert sorted(map(tuple, api_rejects(df).collect()), key=repr) == sorted(want_rejects, key=repr)
+
+
+@st.composite
+def topic_rows(draw):
+    # Made-up topic records: JSON objects, other JSON, truncated text, invalid UTF-8, nulls.
+    rows = []
+    for offset in range(draw(st.integers(1, 6))):
+        topic = draw(st.sampled_from(["news-api", "news-rss", "test-topic"]))
+        event = {f: draw(VALUES) for f in ("title", "url", "source", "consumer_timestamp") if draw(st.booleans())}
+        kind = draw(st.sampled_from(["object", "object", "array", "string", "truncated", "bad_utf8", "null"]))
+        value = {"object": json.dumps(event, ensure_ascii=False).encode(), "array": b"[1, 2]",
+                 "string": b'"text"', "truncated": json.dumps(event).encode()[:-1] or b"{",
+                 "bad_utf8": b'{"title": "\\xff\\xfe"}'.replace(b"\\xff\\xfe", b"\xff\xfe"), "null": None}[kind]
+        key = draw(st.one_of(st.none(), st.just(b"general"), st.just(b"0a1b2c3d")))
+        rows.append((topic, 0, offset, datetime(2026, 4, 1), key, value))
+    return rows
+
+
+@SETTINGS
+@given(rows=topic_rows())
+def test_topic_decode_matches_python(spark, rows):
+    from newsprism.schemas import TOPIC_RECORD
+    from newsprism.sources.topics import topic_decode, topic_rejects
+    from tests.test_sources_bruteforce import WIRE, expected_topics
+    df = spark.createDataFrame(rows, TOPIC_RECORD)
+    names = [f.name for f in TOPIC_RECORD.fields]
+    want, want_rejects = expected_topics([dict(zip(names, r)) for r in rows])
+    got = topic_decode(df).select("topic", "partition", "offset", "key_text", *WIRE).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    assert sorted(map(tuple, topic_rejects(df).collect()), key=repr) == sorted(want_rejects, key=repr)
