@@ -7,8 +7,9 @@ headline the smallest label of its URLs and every URL the smallest label of its
 headlines and then the label of that label (pointer jumping), until no label changes.
 The component's label is then its smallest URL.
 
-Each round is two hash aggregates and two joins over the distinct ``(url, headline)``
-edge list - never the raw rows. Labels are checkpointed to the shared checkpoint folder
+Each round is two hash aggregates and three joins over the distinct ``(url, headline)``
+edges of headlines shared by two or more URLs - never the raw rows, and never the many
+headlines that link nothing. Labels are checkpointed to the shared checkpoint folder
 each round, which keeps the plan short and lets a lost executor recompute only one
 round. A headline shared by a huge number of URLs is combined map-side by the
 aggregates; adaptive execution splits its skewed join partition.
@@ -37,7 +38,11 @@ def story_clusters(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     """One row per distinct non-empty URL: ``url, cluster_url, cluster_size``."""
     urls = (events.filter(F.col("url").isNotNull() & (F.col("url") != ""))
             .select("url").distinct())
-    edges = url_headline_edges(events).checkpoint()
+    # Only headlines carried by two or more URLs link anything; the rest (most of them)
+    # are left out of the propagation, and their URLs are single-URL stories.
+    all_edges = url_headline_edges(events)
+    shared = all_edges.groupBy("headline").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    edges = all_edges.join(shared.select("headline"), "headline", "left_semi").checkpoint()
     labels = edges.select("url").distinct().withColumn("label", F.col("url")).checkpoint()
     for _ in range(max_rounds):
         headline_label = (edges.join(labels, "url").groupBy("headline")
