@@ -3,7 +3,9 @@
 Both are one-row documents whose parts are small, bounded answers: the top words, one
 row per source, one row per hour, and at most 20 recent events. Each part is computed
 as its own aggregate and folded into an array with a scalar subquery, so the raw rows
-are never gathered anywhere; nothing is joined to build the single row.
+are never gathered anywhere; nothing is joined to build the single row. Each part's
+scan reads only its own columns (headline, source, fetch time, channel), so together
+they read each needed column of the columnar table about once.
 """
 
 from __future__ import annotations
@@ -46,16 +48,17 @@ def trend_report(events: DataFrame, lexicon: Lexicon, title: str = REPORT_TITLE,
         F.struct(-F.col("jumlah_artikel"), F.col("source")).alias("o"), "source", "jumlah_artikel",
         "persentase")
     hours = hourly_volume(events)
-    counts = events.select(F.count(F.when(F.col("channel") == "api", 1)).alias("a"),
-                           F.count(F.when(F.col("channel") == "rss", 1)).alias("r"))
+    # Both channel counts come from one scan, as one struct-valued scalar subquery.
+    counts = events.select(F.struct(F.count(F.when(F.col("channel") == "api", 1)).alias("a"),
+                                    F.count(F.when(F.col("channel") == "rss", 1)).alias("r"))).scalar()
     return spark.range(1).select(
         F.lit(report_time or _now_iso()).alias("report_time"),
         F.lit(title).alias("title"),
         _array_of(words, ["rank"], ["word", "count"]).alias("top_words"),
         _array_of(shares, ["o"], ["source", "jumlah_artikel", "persentase"]).alias("source_distribution"),
         _array_of(hours, ["jam"], ["jam", "jumlah_artikel"]).alias("volume_by_hour"),
-        counts.select("a").scalar().alias("api_rows"),
-        counts.select("r").scalar().alias("rss_rows"))
+        counts.getField("a").alias("api_rows"),
+        counts.getField("r").alias("rss_rows"))
 
 
 def save_report(report: DataFrame, latest_dir: str, history_dir: str) -> None:
