@@ -24,7 +24,7 @@ PIECES = st.sampled_from(["presiden", "rupiah", "kampus", "ai", "yang", "naik,",
                           "2026", "DPR", "Sepak", "bola\n", "  ", "", "untuk", "were", "İstanbul", "ﬁlm",
                           "abc\t", "x" * 5, "Berita"])
 TITLES = st.lists(st.one_of(st.none(), st.lists(PIECES, max_size=8).map(" ".join)), min_size=1, max_size=12)
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def python_words(title):
