@@ -153,7 +153,9 @@ def word_pairs(events: DataFrame, lexicon: Lexicon, k: int = TOP_PAIRS,
                 return spark.createDataFrame([], PAIR_SCHEMA)
             threshold, complete = cut[0], cut[1] < vocabulary
             kept = frequency.filter(F.col("rows") >= threshold).select("word")
-            if kept.count() <= MAX_BROADCAST_VOCABULARY:
+            # When the cut holds every word, its count is the size of the set.
+            size = cut[1] if complete else kept.count()
+            if size <= MAX_BROADCAST_VOCABULARY:
                 kept = F.broadcast(kept)
             kept_words = (row_words.join(kept, "word")
                           .groupBy("row_id").agg(F.array_sort(F.collect_list("word")).alias("words")))
