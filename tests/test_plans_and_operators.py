@@ -201,3 +201,12 @@ def test_curated_folds_keep_the_table_and_ignore_refolded_days(spark, odd, scrat
     whole = storage.run_curated_merges(spark, increments, os.path.join(scratch, "whole"), [days])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
     assert got.agg(F.sum("times_seen")).first()[0] == increments.count()
+
+
+def test_word_pairs_widening_search_stays_exact(spark, odd):
+    """Starting from a tiny vocabulary forces several widening steps; the top 50 is unchanged."""
+    from newsprism.operators.words import word_pairs
+    events, lex = landed_events(spark, odd), lexicon(spark, odd)
+    narrow = [tuple(r) for r in word_pairs(events, lex, first_vocabulary=4).collect()]
+    wide = [tuple(r) for r in word_pairs(events, lex, first_vocabulary=100_000).collect()]
+    assert narrow == wide and len(wide) == 50
