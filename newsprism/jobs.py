@@ -375,16 +375,19 @@ def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated_articles_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the daily increments into the curated URL table, newest week first and with
-    one week merged twice, to exercise order independence and idempotence."""
+    """Merge the daily increments into the curated URL table: the newer half of the days
+    first, then the older half, then the first week again, which shows that arrival
+    order and repeated merges do not change the table. Each day is its own upsert."""
     work = work_dir(prepare(spark), "curated_articles_merge")
     increments = storage.daily_increments(_events(spark, base_dir)).persist()
-    days = [r[0] for r in increments.select("day").distinct().orderBy("day").collect()]
-    weeks = [days[i:i + 7] for i in range(0, len(days), 7)]
-    batches = list(reversed(weeks)) + weeks[:1]
-    result = storage.run_curated_merges(spark, increments, f"{work}/curated", batches)
-    increments.unpersist()
-    return result
+    try:
+        days = [r[0] for r in increments.select("day").distinct().orderBy("day").collect()]
+        half = len(days) // 2
+        batches = [days[half:], days[:half], days[:7]]
+        # The table is read back from the written day summaries, not from the cache.
+        return storage.run_curated_merges(spark, increments, f"{work}/curated", batches)
+    finally:
+        increments.unpersist()
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
