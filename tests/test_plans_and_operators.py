@@ -210,3 +210,16 @@ def test_word_pairs_widening_search_stays_exact(spark, odd):
     narrow = [tuple(r) for r in word_pairs(events, lex, first_vocabulary=4).collect()]
     wide = [tuple(r) for r in word_pairs(events, lex, first_vocabulary=100_000).collect()]
     assert narrow == wide and len(wide) == 50
+
+
+def test_folding_twice_at_the_same_cutoff_changes_nothing(spark, odd, scratch):
+    increments = storage.daily_increments(landed_events(spark, odd)).persist()
+    days = sorted(r[0] for r in increments.select("day").distinct().collect())
+    table = os.path.join(scratch, "curated")
+    storage.merge_days(increments, table, days)
+    storage.fold_days(spark, table, days[10])
+    before = sorted(map(tuple, storage.read_curated(spark, table).collect()))
+    storage.fold_days(spark, table, days[10])
+    assert sorted(map(tuple, storage.read_curated(spark, table).collect())) == before
+    versions = os.listdir(os.path.join(table, "folded_days"))
+    assert len([v for v in versions if v.startswith("v=")]) == 1
