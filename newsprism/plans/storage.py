@@ -42,15 +42,9 @@ def compact_landing(events: DataFrame, table_dir: str) -> None:
     others into several tasks instead of one (and merges small ones). Dynamic partition
     overwrite replaces only the partitions present in this run.
     """
-    spark = events.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows = compacted_rows(events)
-        (rows.hint("rebalance", "channel", "fetch_date").write.mode("overwrite")
-         .partitionBy("channel", "fetch_date").parquet(table_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (compacted_rows(events).hint("rebalance", "channel", "fetch_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("channel", "fetch_date").parquet(table_dir))
 
 
 def read_compacted(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -107,13 +101,8 @@ def merge_days(increments: DataFrame, table_dir: str, days: list) -> None:
         return
     summary = _combine(increments.filter(F.col("day").isin(list(days))), ["channel", "url", "day"],
                        "fetched_at", "fetched_at", F.count(F.lit(1)))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (summary.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-         .parquet(f"{table_dir}/days"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (summary.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{table_dir}/days"))
 
 
 def _day_summaries(spark: SparkSession, table_dir: str, folded_days: set) -> DataFrame | None:
