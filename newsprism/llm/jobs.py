@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, mixing, repetition, secret_scan, sharding
+from newsprism.llm import bpe, html_text, languages, mixing, repetition, secret_scan, sharding, vector_search
 from newsprism.llm.common import table
 
 
@@ -31,3 +32,19 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a weighted training mix takes."""
     return mixing.plan_mix(table(spark, base_dir, "documents"))
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(table(spark, base_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, to judge an index or find related items."""
+    vectors = table(spark, base_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main language of every document."""
+    return languages.identify_languages(table(spark, base_dir, "documents"))

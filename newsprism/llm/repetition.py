@@ -1,7 +1,7 @@
 """Quality rules on repetition: how much of a text lies in repeated n-grams and lines.
 
 Words are numbered, n-grams of each length get a rolling hash over the word numbers, and
-the characters covered by n-grams that occur more than once are counted. A text that
+the characters covered by n-grams that occurred before in the text are counted. A text that
 repeats itself too much is not kept. The measures need nothing but the text itself, so
 the job is one pass without a shuffle.
 """
@@ -51,7 +51,8 @@ def _covered(starts: np.ndarray, n: int, n_words: int) -> np.ndarray:
 
 
 def repeated_ngrams(words: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
-    """For each length, which words lie in an n-gram found at least twice.
+    """For each length, which words lie in an n-gram found before; for the base length,
+    in one found twice or more, the first included.
 
     An n-gram can only repeat where its shorter prefix does, so each length looks only
     at the places that the length before left.
@@ -69,7 +70,10 @@ def repeated_ngrams(words: np.ndarray, lengths: list[int]) -> dict[int, np.ndarr
         at, hashes, done = at[again], hashes[again], n
         if not len(at):
             break
-        covered[n] = _covered(at, n, len(words))
+        later = np.ones(len(at), bool)
+        if n != BASE_NGRAM:
+            later[np.unique(hashes, return_index=True)[1]] = False
+        covered[n] = _covered(at[later], n, len(words))
     return covered
 
 

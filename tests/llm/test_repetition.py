@@ -9,8 +9,12 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def covered_words(words, n):
     windows = [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
-    counts = Counter(windows)
-    return {j for i, w in enumerate(windows) if counts[w] > 1 for j in range(i, i + n)}
+    counts, seen, found = Counter(windows), set(), set()
+    for i, window in enumerate(windows):
+        if window in seen or n == 3 and counts[window] > 1:
+            found |= set(range(i, i + n))
+        seen.add(window)
+    return found
 
 
 def plain(text):
