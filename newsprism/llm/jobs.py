@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, html_text, languages, mixing, repetition, secret_scan, sharding, vector_search
+from newsprism.llm import bpe, html_text, languages, mixing, near_dedup, repetition, secret_scan, sharding, vector_search
 from newsprism.llm.common import table
 
 
@@ -48,3 +48,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main language of every document."""
     return languages.identify_languages(table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which document of each group stays."""
+    return near_dedup.near_duplicates(table(spark, base_dir, "documents"))
