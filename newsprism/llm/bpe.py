@@ -19,11 +19,12 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.llm.common import slices
+
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words that a task remembers before it starts over.
 MEMORY = 400_000
@@ -187,13 +188,3 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, doc_id: str
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
     names = [part.split()[0] for part in schema.split(", ")]
     return rows.mapInArrow(encoded, schema)
-
-
-def slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of about ``size`` bytes of text, at least one row each."""
-    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(lengths, dtype=np.int64) // size
-    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    for start, end in zip(edges, edges[1:], strict=False):
-        if end > start:
-            yield batch.slice(start, end - start)

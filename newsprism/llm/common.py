@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +15,9 @@ from newsprism.session import ensure_checkpoint_dir
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows that a broadcast side may have; above it the join is a shuffle join.
-BROADCAST_ROWS = 200_000
+#: Rows, and values in their arrays, that a broadcast side may have; above it the join is
+#: a shuffle join.
+BROADCAST_ROWS, BROADCAST_VALUES = 200_000, 3_000_000
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,12 +31,27 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Column, how: str = "left") -> DataFrame:
-    """Join a settled summary: broadcast when it has few rows, else by a shuffle."""
-    few = summary.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(summary) if few else summary, on, how)
+def join_summary(rows: DataFrame, summary: DataFrame, on: Column, how: str = "left",
+                 values: Column | None = None) -> DataFrame:
+    """Join a settled summary: broadcast when it is small, else by a shuffle.
+
+    ``values`` counts the array values in a row of the summary, if it has arrays.
+    """
+    n_rows, n_values = summary.agg(F.count("*"), F.sum(F.lit(0) if values is None else values)).first()
+    small = n_rows <= BROADCAST_ROWS and (n_values or 0) <= BROADCAST_VALUES
+    return rows.join(F.broadcast(summary) if small else summary, on, how)
 
 
 def count_words(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` bytes of text, at least one row each."""
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(edges, edges[1:], strict=False):
+        if end > start:
+            yield batch.slice(start, end - start)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, html_text, languages, mixing, near_dedup, repetition, secret_scan, sharding, vector_search
+from newsprism.llm import bpe, byte_dedup, html_text, languages, mixing, near_dedup, repetition, secret_scan, sharding, vector_search
 from newsprism.llm.common import table
 
 
@@ -53,3 +53,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document of each group stays."""
     return near_dedup.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occurred before."""
+    return byte_dedup.remove_repeats(table(spark, base_dir, "documents")).drop("kept")
