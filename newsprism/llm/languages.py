@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 #: Trigrams are hashed into so many cells, so a language's model has a fixed size.
@@ -101,17 +102,11 @@ def shares_of(model: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return best
 
 
-def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The main language of every document, learned from the labels outside the held-out part.
-
-    ``score`` is the main language's share of the text; ``languages`` lists all that were
-    found, largest share first. Texts that are null or without a letter are ``und`` with
-    score 0, and so is everything if there are no labels. Repeated rows each get a row;
-    columns other than the three named are not read.
-    """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    langs, model = learn(rows.where(~held_out(F.col("doc_id"))))
+def _identified(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (``text`` and columns to carry along) with the languages learned from ``docs``."""
+    langs, model = learn(docs.where(~held_out(F.col("doc_id"))))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    carried = rows.drop("text").schema
 
     def named(text: str | None) -> tuple[str, float, list[str]]:
         if not langs or not has_letter(text):
@@ -124,10 +119,32 @@ def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         for batch in batches:
             found = [named(t.as_py()) for t in batch.column("text")]
             columns = [pa.array([f[i] for f in found], k) for i, k in enumerate((pa.string(), pa.float64(), pa.list_(pa.string())))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *columns],
-                names=["doc_id", "held_out", "lang_pred", "score", "languages"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, carried.names), *columns],
+                                             names=[*carried.names, "lang_pred", "score", "languages"])
+
+    schema = StructType([*carried, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("languages", ArrayType(StringType()))])
+    return rows.mapInArrow(identified, schema)
+
+
+def _read(docs: DataFrame, doc_id: str, text: str, lang: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+
+
+def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The main language of every document, learned from the labels outside the held-out part.
+
+    ``score`` is the main language's share of the text; ``languages`` lists all that were
+    found, largest share first. Texts that are null or without a letter are ``und`` with
+    score 0, and so is everything if there are no labels. Repeated rows each get a row;
+    columns other than the three named are not read.
+    """
+    rows = _read(docs, doc_id, text, lang)
+    return _identified(rows, rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"))
+
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(
-        identified, f"doc_id {kind}, held_out boolean, lang_pred string, score double, languages array<string>")
+def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is in some language; all their columns stay as they are."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    found = _identified(_read(docs, doc_id, text, lang), docs.select(whole, F.col(text).alias("text")))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")

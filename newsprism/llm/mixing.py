@@ -8,7 +8,7 @@ whole source again. All work on the rows is built-in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -57,14 +57,18 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     words and are never taken. The order depends on the rows alone, so reruns agree;
     repeated rows each get a row.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                        count_words(F.col(text)).alias("size"), F.xxhash64(text).alias("content"))
-    return _plan(sized, docs.count()).select("doc_id", "size", "source_size", "target", "taken")
+    return _planned(docs, doc_id, text, source).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def _plan(sized: DataFrame, n_rows: int) -> DataFrame:
-    ranges = n_rows // RANGE_ROWS + 1
-    keyed = sized.withColumn("draw", F.xxhash64(F.lit("mix"), "doc_id", "content"))
+def _draw(doc_id: Column, content: Column) -> Column:
+    return F.xxhash64(F.lit("mix"), doc_id, content)
+
+
+def _planned(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
+    ranges = docs.count() // RANGE_ROWS + 1
+    keyed = docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
+        F.xxhash64(text).alias("content")).withColumn("draw", _draw(F.col("doc_id"), F.col("content")))
     share = F.shiftrightunsigned("draw", 33) / F.lit(2.0 ** 31)
     keyed = settled(keyed.withColumn("part", F.floor(share * ranges).cast("int")))
 
@@ -81,4 +85,34 @@ def _plan(sized: DataFrame, n_rows: int) -> DataFrame:
     budget = F.floor("target")
     rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     left = budget - rounds * F.col("source_size") - F.col("part_start") - F.col("before")
-    return joined.withColumn("taken", (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long"))
+    return joined.withColumn("rounds", rounds).withColumn("last", F.greatest(F.lit(0), F.least("size", left))).withColumn(
+        "taken", (F.col("rounds") * F.col("size") + F.col("last")).cast("long"))
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its ``count``-th word."""
+    pairs = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
+    return F.array_join(F.transform(F.slice(pairs, F.lit(1), count.cast("int")), lambda p: F.concat(p["gap"], p["word"])), "")
+
+
+def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself: rows of ``docs`` as often as the plan takes them, the one at a
+    source's cut with its first words only; other columns stay as they are.
+
+    The plan is reduced to one cut per source, so no text is shuffled. Documents without
+    a word are not in the mix.
+    """
+    order = F.struct("draw", "doc_id", "content")
+    cuts = settled(_planned(docs, doc_id, text, source).groupBy(F.col("source").alias("cut_source")).agg(
+        F.max("rounds").cast("int").alias("rounds"),
+        F.min(F.when(F.col("last") < F.col("size"), F.struct(order.alias("order"), "last"))).alias("cut")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text"),
+                       F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.xxhash64(text).alias("content"))
+    rows = rows.where(F.col("text").rlike(WORD)).withColumn("draw", _draw(F.col("doc_id"), F.col("content")))
+    met = join_summary(rows, cuts, F.col("source").eqNullSafe(F.col("cut_source")))
+    place, at = order, F.col("cut.order")
+    whole = F.col("rounds") + F.when(F.col("cut").isNull() | (place < at), 1).otherwise(0)
+    part = F.when((place == at) & (F.col("cut.last") > 0), F.array(first_words(F.col("text"), F.col("cut.last")))).otherwise(
+        F.array().cast("array<string>"))
+    taken = met.select("row", F.explode(F.concat(F.array_repeat("text", whole), part)).alias("taken"))
+    return taken.select(*(F.col("taken").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))

@@ -196,3 +196,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     component = F.coalesce("root", "doc_id")
     return sketches.select("doc_id", "n_shingles", "content").join(groups, "content", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def keep_distinct(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of every near-duplicate group; columns stay as they are.
+
+    Rows equal in id and text count as one. Rows without an id stay.
+    """
+    known = docs.where(F.col(doc_id).isNotNull())
+    found = near_duplicates(known, doc_id, text).groupBy(F.col("doc_id").alias("gone")).agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n"))
+    changed = settled(found.where("not kept or n > 1").select("gone", "kept"))
+    rows = join_summary(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(doc_id).alias("id")),
+                        changed, F.col("id") == F.col("gone")).where("kept is null or kept")
+    repeated = rows.where("kept").withColumn("text", F.col(f"row.`{text}`")).dropDuplicates(["id", "text"]).select("row")
+    return rows.where("kept is null").select("row").union(repeated).select("row.*")
