@@ -1,10 +1,10 @@
 """Byte-pair encoding of whole corpora with a given vocabulary.
 
 Documents share most of their words, so each batch merges only the distinct words that
-it has not met yet. Those words are laid out in one symbol list, with an index from each
-mergeable pair to all its positions. The lowest rank that occurs anywhere is merged at
-all its positions, the lists of the neighbouring pairs are updated, and the next active
-rank follows. A document's ids are then joined from its words.
+it has not met yet. They are laid out in one array of symbols with an index of the places
+where a mergeable pair begins. In ascending order of rank, each pair is merged at its
+places and the entries of its neighbours are updated. A document's ids are then joined
+from its words.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +26,8 @@ from newsprism.llm.common import slices
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words that a task remembers before it starts over.
 MEMORY = 400_000
+#: More than any token id, and more than any rank.
+WIDE, NEVER = 1 << 32, 1 << 40
 
 _models: dict[str, WordBpe] = {}
 
@@ -49,11 +49,16 @@ class WordBpe:
         ids = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
         self.tokens = {i: t for t, i in ids.items()}
-        self.rules = [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.rules)}
+        merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64).reshape(-1, 3)
+        order = np.argsort(pairs := merges[:, 0] * WIDE + merges[:, 1])
+        self.pairs, self.pair_ranks, self.merged = pairs[order], order, merges[:, 2]
+        # Whether a merge can only enable later ones, as in every trained vocabulary.
+        made = np.full(max(ids.values()) + 1, -1)
+        made[merges[:, 2]] = np.arange(len(merges))
+        self.ordered = bool((made[merges[:, :2]] < np.arange(len(merges))[:, None]).all())
         letters = byte_letters()
-        self.inner = [ids.get(letters[b]) for b in range(256)]
-        self.last = [ids.get(letters[b] + self.end) for b in range(256)]
+        self.inner = np.array([ids.get(letters[b], -1) for b in range(256)])
+        self.last = np.array([ids.get(letters[b] + self.end, -1) for b in range(256)])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens |= {i: t for t, i in self.special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -62,6 +67,8 @@ class WordBpe:
 
     def split(self, text: str) -> list[str | int]:
         """The pieces of a text that are merged apart, and the ids of special tokens."""
+        if text.isascii() and text.isalpha():
+            return [text.lower()]
         found: list[str | int] = []
         for part in self.split_special.split(text) if "<|" in text else (text,):
             if part in self.special:
@@ -72,75 +79,63 @@ class WordBpe:
                 found += self.pieces.findall(lowered)
         return found
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        symbols: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(symbols))
-            symbols += [i for i in (*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]) if i is not None]
-            symbols.append(-1)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols)))
-        ranks, rules = self.ranks, self.rules
-        where: defaultdict[int, list[int]] = defaultdict(list)
-        for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)):
-            if (rank := ranks.get(pair)) is not None:
-                where[rank].append(i)
-        active = list(where)
-        heapify(active)
-
-        def note(i: int, j: int) -> None:
-            if (rank := ranks.get((symbols[i], symbols[j]))) is not None:
-                if rank not in where:
-                    heappush(active, rank)
-                where[rank].append(i)
-
-        while active:
-            rank = heappop(active)
-            left, right, merged = rules[rank]
-            positions = sorted(where.pop(rank))
-            for done, i in enumerate(positions, 1):
-                j = after[i]
-                if symbols[i] != left or symbols[j] != right:
-                    continue
-                symbols[i], symbols[j] = merged, -2
-                after[i] = after[j]
-                before[after[j]] = i
-                if before[i] >= 0:
-                    note(before[i], i)
-                note(i, after[i])
-                if active and active[0] < rank and done < len(positions):
-                    # The merge made a pair that goes first; come back to the rest later.
-                    if rank not in where:
-                        heappush(active, rank)
-                    where[rank] += positions[done:]
-                    break
-        result = []
-        for i in starts:
-            ids = []
-            while symbols[i] != -1:
-                ids.append(symbols[i])
-                i = after[i]
-            result.append(ids)
-        return result
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of neighbours, or ``NEVER``."""
+        pairs = left * WIDE + right
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], NEVER)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, as little-endian 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols, owner = self.inner[data], np.repeat(np.arange(len(words)), lengths)
+        ends = np.cumsum(lengths) - 1
+        symbols[ends] = self.last[data[ends]]
+        symbols, owner = symbols[symbols >= 0], owner[symbols >= 0]
+        # ``rank`` belongs to the pair that begins at a symbol.
+        rank = np.full(len(symbols), NEVER)
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        rank[inside] = self.ranks_of(symbols[inside], symbols[inside + 1])
+        while len(places := np.flatnonzero(rank != NEVER)):
+            # The index: all places of every active pair, by word. A word's lowest rank goes
+            # first; words do not affect each other, so all of them take their turn at once.
+            mine = owner[places]
+            first = np.flatnonzero(np.r_[True, np.diff(mine) > 0])
+            lowest = np.repeat(np.minimum.reduceat(rank[places], first), np.diff(np.r_[first, len(places)]))
+            places = places[rank[places] == lowest]
+            if not self.ordered:
+                places = places[np.r_[True, np.diff(owner[places]) > 0]]
+            # In a run of one symbol every second pair is merged.
+            run = np.flatnonzero(np.r_[True, np.diff(places) != 1])
+            step = np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))
+            places = places[step % 2 == 0]
+            symbols[places] = self.merged[rank[places]]
+            left = np.ones(len(symbols), bool)
+            left[places + 1] = False
+            places = np.cumsum(left)[places] - 1
+            symbols, owner, rank = symbols[left], owner[left], rank[left]
+            near = np.unique(np.r_[places, places[places > 0] - 1])
+            following = np.minimum(near + 1, len(symbols) - 1)
+            joined = (owner[near] == owner[following]) & (near != following)
+            rank[near] = np.where(joined, self.ranks_of(symbols[near], symbols[following]), NEVER)
+        ids, edges = symbols.astype("<u4").tobytes(), 4 * np.searchsorted(owner, np.arange(len(words) + 1))
+        return [ids[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist(), strict=False)]
 
     def learn(self, chunks: set[bytes]) -> None:
         """Encode and decode chunks of text between white space, and remember them."""
-        new = chunks.difference(self.known)
-        if len(self.known) + len(new) > MEMORY:
-            self.known.clear()
-            new = chunks
-        split = {chunk: self.split(chunk.decode("utf-8", "replace")) for chunk in new}
+        if len(self.known) + len(chunks) > MEMORY:
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
+        split = {chunk: self.split(chunk.decode("utf-8", "replace")) for chunk in chunks if chunk not in self.known}
         words = list({p for pieces in split.values() for p in pieces if isinstance(p, str)})
-        merged: dict[str | int, list[int]] = dict(
-            zip(words, self.merge([w.encode() for w in words]), strict=True))
-        merged |= {i: [i] for i in self.special.values()}
+        ids: dict[str | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
+        if words:
+            ids |= zip(words, self.merge([w.encode() for w in words]), strict=True)
         for chunk, pieces in split.items():
-            ids = [i for p in pieces for i in merged[p]]
-            self.known[chunk] = np.array(ids, "<u4").tobytes(), self.decode(ids).encode()
+            found = b"".join([ids[p] for p in pieces])
+            self.known[chunk] = found, self.decode(memoryview(found).cast("I")).encode()
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Token texts, joined by a space as the vocabulary file names no decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
