@@ -34,7 +34,7 @@ GRAM = 32
 #: Neighbouring suffixes in one block.
 BLOCK = 8
 #: Bytes of text parsed at once; longer texts are parsed alone.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93
@@ -63,7 +63,7 @@ class Hashed:
 
     def __init__(self, data: bytes):
         self.values = _byte_values()[np.frombuffer(data, np.uint8)]
-        self.size = 1 << max(20, len(data).bit_length())
+        self.size = 1 << max(16, len(data).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values * _powers(_STEP, self.size)[:len(data)], out=self.sums[1:])
 
@@ -78,7 +78,7 @@ class Hashed:
             hashes = hashes[:-length] * np.uint64(pow(_STEP, length, 1 << 64)) + hashes[length:]
             length *= 2
         bits = np.uint64(max(24, len(self.values).bit_length()))
-        lowest = (_mixed(hashes) >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+        lowest = (hashes * _MIX >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
         span, length = WIDTH - GRAM + 1, 1
         while 2 * length <= span:
             lowest = np.minimum(lowest[:-length], lowest[length:])
@@ -95,7 +95,7 @@ def phrases(text: Hashed, ends: np.ndarray) -> Rows:
     start, trigger place, trigger hash, phrase hash."""
     trigger = text.triggers()
     starts = np.arange(len(trigger))
-    owner = np.searchsorted(ends, starts, side="right")
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(starts)]
     whole = starts + WIDTH <= ends[owner]
     starts, trigger, owner = starts[whole], trigger[whole], owner[whole]
     first = np.flatnonzero(np.r_[len(starts) > 0, (np.diff(trigger) != 0) | (np.diff(owner) != 0)])
@@ -145,26 +145,33 @@ def _batch(ids: pa.Array, twins: np.ndarray, place: np.ndarray, core: np.ndarray
          pa.array(key.view(np.int64)), pa.array(again)], names=["id", "twin", "place", "core", "key", "again"])
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of all texts; a phrase that an earlier text of the same part has is marked."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Rows]]:
+    """Small groups of texts by id, where each text ends, and their phrases."""
     for batch in batches:
         for part in slices(batch, PART_BYTES):
-            part = pa.Table.from_batches([part]).combine_chunks()
-            order = pc.sort_indices(part, [("id", "ascending"), ("twin", "ascending")], null_placement="at_start")
-            part = part.take(order).combine_chunks().to_batches()[0]
-            ids, twins = part.column("id"), part.column("twin").to_numpy()
-            names = list(zip(ids.to_pylist(), twins.tolist(), strict=True))
-            texts = [b"" if i and names[i] == names[i - 1] else t.as_py() or b"" for i, t in enumerate(part.column("text"))]
-            text = Hashed(b"".join(texts))
-            if len(text.values) < WIDTH:
-                continue
-            ends = np.cumsum([len(t) for t in texts])
-            owner, low, high, at, core, key = phrases(text, ends)
-            again = np.ones(len(low), bool)
-            order = np.lexsort((low, key, core))
-            again[order[np.flatnonzero(np.r_[len(order) > 0, (np.diff(core[order]) != 0) | (np.diff(key[order]) != 0)])]] = False
-            start = (ends - [len(t) for t in texts])[owner]
-            yield _batch(ids.take(pa.array(owner)), twins[owner], _packed(low - start, high - start, at - start), core, key, again)
+            part = part.take(pc.sort_indices(part, [("id", "ascending"), ("twin", "ascending")], null_placement="at_start"))
+            names = list(zip(part.column("id").to_pylist(), part.column("twin").to_pylist(), strict=True))
+            texts = [b"" if i and names[i] == names[i - 1] else t.as_py() for i, t in enumerate(part.column("text"))]
+            if sum(map(len, texts)) >= WIDTH:
+                ends = np.cumsum([len(t) for t in texts])
+                yield part, ends, phrases(Hashed(b"".join(texts)), ends)
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigger and phrase hashes alone, to find the triggers that recur."""
+    for _, _, (*_, core, key) in _parts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(key.view(np.int64))], names=["core", "key"])
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases of all texts; a phrase that an earlier text of the same part has is marked."""
+    for part, ends, (owner, low, high, at, core, key) in _parts(batches):
+        again = np.ones(len(low), bool)
+        order = np.lexsort((low, key, core))
+        again[order[np.flatnonzero(np.r_[len(order) > 0, (np.diff(core[order]) != 0) | (np.diff(key[order]) != 0)])]] = False
+        start = np.r_[0, ends[:-1]][owner]
+        yield _batch(part.column("id").take(pa.array(owner)), part.column("twin").to_numpy()[owner],
+                     _packed(low - start, high - start, at - start), core, key, again)
 
 
 def _cut(by: Callable[..., Rows]) -> Callable:
@@ -201,17 +208,17 @@ def join_runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([start[first], reach[np.r_[first[1:], len(start)] - 1]], axis=1)
 
 
-def _decided(rows: DataFrame, kind: str) -> DataFrame:
+def _decided(rows: DataFrame, hashes: DataFrame, kind: str) -> DataFrame:
     """Per text the places that occurred before, and those that may repeat in part.
 
     Most cores occur once and leave after a count. Copies that a task has already marked
     are spread out, so what many texts share is not gathered in one task.
     """
-    crowded = rows.groupBy("core").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("several")).where("n > 1")
+    crowded = hashes.groupBy("core").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("several")).where("n > 1")
     spread = F.when(F.col("again"), F.pmod(F.xxhash64("id", "place"), F.lit(4096)) + 1).otherwise(0)
     same = W.partitionBy("core", "key", "spread")
     own = F.struct("id", "twin", F.shiftright("place", 16))
-    met = rows.join(crowded.select("core", "several"), "core").withColumn("spread", spread).withColumn("own", own)
+    met = rows.join(crowded.select("core", "several").hint("shuffle_hash"), "core").withColumn("spread", spread).withColumn("own", own)
     again = F.col("again") | (F.col("own") != F.min("own").over(same))
     marked = met.select("id", "twin", "place", "several", again.alias("again")).where("again or several")
     return settled(marked.groupBy("id", "twin").agg(
@@ -240,12 +247,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     told = told.select("id", "twin", "text", F.coalesce(copy, F.lit(False)).alias("copy"))
 
     schema = f"id {kind}, twin int, place long, core long, key long, again boolean"
-    found = [_decided(told.where(~F.col("copy")).select("id", "twin", "text").mapInArrow(_parsed, schema), kind)]
+    first = told.where(~F.col("copy")).select("id", "twin", "text")
+    found = [_decided(first.mapInArrow(_parsed, schema), first.mapInArrow(_hashed, "core long, key long"), kind)]
     for cut in (blocks, suffixes):
         open_ = found[-1].where(F.size("open") > 0).select(F.col("id").alias("open_id"), F.col("twin").alias("open_twin"), "open")
         same = F.col("id").eqNullSafe(F.col("open_id")) & (F.col("twin") == F.col("open_twin"))
-        texts = join_summary(told.where(~F.col("copy")), settled(open_), same, "inner", F.size("open"))
-        found.append(_decided(texts.select("id", "twin", "text", "open").mapInArrow(_cut(cut), schema), kind))
+        texts = join_summary(first, settled(open_), same, "inner", F.size("open"))
+        rows = texts.select("id", "twin", "text", "open").mapInArrow(_cut(cut), schema)
+        found.append(_decided(rows, rows, kind))
     covered = found[0].union(found[1]).union(found[2]).where(F.size("covered") > 0).groupBy(
         F.col("id").alias("covered_id"), F.col("twin").alias("covered_twin")).agg(F.flatten(F.collect_list("covered")).alias("covered"))
     same = F.col("id").eqNullSafe(F.col("covered_id")) & (F.col("twin") == F.col("covered_twin"))

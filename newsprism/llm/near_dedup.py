@@ -107,30 +107,33 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node (``root``) of every node of the edges (``a``, ``b``).
 
-    Every node takes its smallest neighbour, chains of these are followed to their end,
-    and what each chain joined becomes one node of a smaller graph, until no edge is left.
+    Every node joins its first neighbour, and the joined nodes form a smaller graph, until
+    no edge is left. First is the smallest id, which settles stars at once; every other
+    step orders nodes by a hash, which also halves long chains.
     """
-    found = None
+    found, step = None, 0
     while True:
-        both = edges.select("a", "b").union(edges.select("b", "a"))
-        parents = settled(both.groupBy("a").agg(F.min("b").alias("b")).select(
-            F.col("a").alias("node"), F.least("a", "b").alias("root")))
-        while True:
-            above = parents.select(F.col("node").alias("root"), F.col("root").alias("top"))
-            jumped = settled(parents.join(above, "root").select("node", "root", "top"))
-            parents = jumped.select("node", F.col("top").alias("root"))
-            if jumped.where("root != top").isEmpty():
-                break
+        order = F.lit(0) if step % 2 == 0 else F.xxhash64("node", F.lit(step))
+        both = edges.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("node")).union(
+            edges.select(F.col("b").alias("at"), F.explode(F.array("a", "b")).alias("node")))
+        parents = settled(both.groupBy("at").agg(F.min(F.struct(order.alias("order"), "node")).alias("first")).select(
+            F.col("at").alias("node"), F.col("first.node").alias("root")))
         if found is None:
             found = parents
         else:
             higher = parents.select(F.col("node").alias("root"), F.col("root").alias("top"))
-            found = settled(found.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root")))
+            found = found.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
         ends = [parents.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
         edges = settled(edges.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b").select(
             F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+        step += 1
         if edges.isEmpty():
-            return found
+            break
+    if step > 1:
+        found = settled(found)
+        lowest = found.groupBy("root").agg(F.min("node").alias("low"))
+        found = found.join(lowest, "root").select("node", F.col("low").alias("root"))
+    return found
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
