@@ -8,6 +8,7 @@ themselves take DataFrames and can be reused on streams or other sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsprism.operators import (approx, articles, cards, dedup, headline_topics, quality, shares,
                                  stories, trends, volume, words)
@@ -375,19 +376,15 @@ def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated_articles_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the daily increments into the curated URL table: the newer half of the days
-    first, then the older half, then the first week again, which shows that arrival
-    order and repeated merges do not change the table. Each day is its own upsert."""
+    """Merge the daily increments into the curated URL table: the later half of each month
+    first, then the earlier half, then the first week again, which shows that arrival
+    order and repeated merges do not change the table."""
     work = work_dir(prepare(spark), "curated_articles_merge")
-    increments = storage.daily_increments(_events(spark, base_dir)).persist()
-    try:
-        days = [r[0] for r in increments.select("day").distinct().orderBy("day").collect()]
-        half = len(days) // 2
-        batches = [days[half:], days[:half], days[:7]]
-        # The table is read back from the written day summaries, not from the cache.
-        return storage.run_curated_merges(spark, increments, f"{work}/curated", batches)
-    finally:
-        increments.unpersist()
+    increments = storage.daily_increments(_events(spark, base_dir))
+    day = F.dayofmonth(F.col("increment").cast("date"))
+    for part in (day > 15, day <= 15, day <= 7):
+        storage.merge_increments(increments.filter(part), f"{work}/curated")
+    return storage.read_curated(spark, f"{work}/curated")
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

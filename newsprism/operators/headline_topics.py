@@ -19,8 +19,10 @@ from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.text import title_words
 
 TOPICS = 8
-VOCABULARY = 5_000
 TERMS_PER_TOPIC = 8
+#: Share of the headlines in each of the fit's steps; 20 steps see each headline about
+#: five times.
+SAMPLE_PER_STEP = 0.25
 
 
 def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed: int = 42,
@@ -31,8 +33,7 @@ def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, se
     """
     words = F.coalesce(title_words("title", lexicon.stopwords), F.array().cast("array<string>"))
     docs = events.select(words.alias("words"), "channel", "url").filter(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY,
-                                 minDF=2.0).fit(docs)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=2.0).fit(docs)
     vectors = vectorizer.transform(docs)
     # Every optimizer iteration samples the documents again; keep the sparse vectors
     # (small next to the text) instead of re-reading and re-tokenising the input, spread
@@ -41,18 +42,19 @@ def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, se
     if vectors.rdd.getNumPartitions() < parallelism:
         vectors = vectors.repartition(parallelism)
     vectors = vectors.persist()
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, subsamplingRate=SAMPLE_PER_STEP,
               featuresCol="features").fit(vectors)
     return vectorizer, lda, vectors
 
 
 def assign_topics(vectors: DataFrame, lda) -> DataFrame:
-    """Each headline's most likely topic and its probability."""
+    """Each headline's most likely topic and its probability; null for a headline without
+    a word that the model knows."""
     dist = vector_to_array(F.col("topicDistribution"))
     scored = lda.transform(vectors).withColumn("p", dist)
     best = F.array_max("p")
     return scored.select("channel", "url", "words",
-                         (F.array_position("p", best) - 1).cast("int").alias("topic"),
+                         F.when(best > 0, F.array_position("p", best) - 1).cast("int").alias("topic"),
                          best.alias("probability"))
 
 
@@ -66,11 +68,12 @@ def headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed:
 
 
 def _rank_topics(vectorizer, lda, vectors: DataFrame) -> DataFrame:
-    vocab = vectorizer.vocabulary
-    terms = lda.describeTopics(TERMS_PER_TOPIC).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1))
-        .alias("top_terms"))
-    volume = assign_topics(vectors, lda).groupBy("topic").agg(F.count(F.lit(1)).alias("articles"))
+    # One row per topic, so the names of its few terms are looked up here.
+    named = [(row.topic, [vectorizer.vocabulary[i] for i in row.termIndices])
+             for row in lda.describeTopics(TERMS_PER_TOPIC).collect()]
+    terms = vectors.sparkSession.createDataFrame(named, "topic int, top_terms array<string>")
+    volume = assign_topics(vectors, lda).filter(F.col("topic").isNotNull()).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("articles"))
     total = F.sum("articles").over(Window.partitionBy())
     ranked = (terms.join(volume, "topic", "left")
               .select("topic", F.coalesce("articles", F.lit(0)).alias("articles"), "top_terms")

@@ -4,9 +4,7 @@ The nearest-rank q-percentile of n values is the k-th smallest, k = ceil(q * n)
 1). An exact ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, which cannot work when one group holds a third of a very large table. Instead:
 
-0. One count per group. When no group holds more than ``max_rank_rows`` rows, each
-   group is ranked whole with a window and the answer read off; nothing else is needed.
-1. Otherwise a ``percentile_approx`` sketch per group gives values ``lo`` and ``hi`` whose ranks
+1. A ``percentile_approx`` sketch per group gives values ``lo`` and ``hi`` whose ranks
    bracket k (the sketch's rank error is at most n / accuracy).
 2. One pass counts, per group and quantile, the rows below ``lo`` and inside
    ``[lo, hi]``; the counts prove that the k-th value lies inside the bracket. A side
@@ -14,8 +12,9 @@ buffer, which cannot work when one group holds a third of a very large table. In
 3. While a bracket still holds more than ``max_rank_rows`` rows, a sketch of just the
    rows inside it, on a fine grid of fractions, narrows it around the target rank
    (each round shrinks it about a hundredfold), and step 2 proves the new bracket.
-4. Only rows inside the final brackets are ranked, and the row at rank ``k - below`` is
-   the answer.
+4. The distinct values inside the final brackets are counted, and the running count says
+   which of them holds rank ``k - below``. However many rows share a value, they are one
+   row here.
 
 Every step is an aggregate or a filter over the table; the bracket table has one row per
 group and quantile and is broadcast only when that count is small.
@@ -38,9 +37,6 @@ MAX_RANK_ROWS = 2_000_000
 REFINE_GRID = 1_000
 REFINE_MARGIN = 3
 
-#: Refinement rounds before ranking whatever the brackets hold.
-MAX_REFINE_ROUNDS = 6
-
 #: Bracket tables up to this many rows are broadcast to the scan.
 MAX_BROADCAST_BRACKETS = 100_000
 
@@ -59,20 +55,11 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                                   quantiles, accuracy, max_rank_rows)
         return whole.drop("_whole")
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        widest, groups = sizes.agg(F.max("n"), F.count(F.lit(1))).first()
-        if widest is None or widest <= max_rank_rows:
-            # Every group is small enough to rank whole; the count proves the bound.
-            small = groups * len(quantiles) <= MAX_BROADCAST_BRACKETS
-            return _rank_directly(values, sizes, group_cols, quantiles, small).checkpoint(eager=True)
-    finally:
-        sizes.unpersist()
     brackets = _initial_brackets(values, group_cols, quantiles, accuracy)
     held = [brackets]
     try:
         proven = _prove(values, brackets, group_cols, held)
-        for _ in range(MAX_REFINE_ROUNDS):
+        while True:
             widest = proven.agg(F.max("within")).first()[0]
             if widest is None or widest <= max_rank_rows:
                 break
@@ -86,9 +73,10 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                                (F.col("k") - F.col("below")).alias("rank_in_bracket"))
         candidates = _join_brackets(values, target, group_cols).filter(
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        counted = candidates.groupBy(*group_cols, *_KEYS, "rank_in_bracket", "v").agg(F.count(F.lit(1)).alias("rows"))
         w = Window.partitionBy(*group_cols, *_KEYS).orderBy("v")
-        result = (candidates.withColumn("r", F.row_number().over(w))
-                  .filter(F.col("r") == F.col("rank_in_bracket"))
+        result = (counted.withColumn("r", F.sum("rows").over(w))
+                  .filter(F.col("rank_in_bracket").between(F.col("r") - F.col("rows") + 1, F.col("r")))
                   .select(*group_cols, *_KEYS, F.col("v").alias("value")))
         # Write the answer to the shared checkpoint folder so the cached bracket tables
         # can be released and a lost executor cannot lose it.
@@ -98,17 +86,6 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
             table.unpersist()
 
 
-def _rank_directly(values: DataFrame, sizes: DataFrame, group_cols: list[str], quantiles,
-                   broadcast_targets: bool) -> DataFrame:
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    targets = sizes.select(*group_cols, F.explode(qs).alias("quantile"), "n").select(
-        *group_cols, "quantile", F.greatest(F.lit(1), F.ceil(F.col("quantile") * F.col("n"))).cast("bigint").alias("k"))
-    ranked = values.withColumn("r", F.row_number().over(Window.partitionBy(*group_cols).orderBy("v")))
-    return (ranked.join(F.broadcast(targets) if broadcast_targets else targets, group_cols)
-            .filter(F.col("r") == F.col("k"))
-            .select(*group_cols, "quantile", F.col("v").alias("value")))
-
-
 def _bounded_broadcast(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= MAX_BROADCAST_BRACKETS else small
 

@@ -68,4 +68,8 @@ def topic_partition_skew(records: DataFrame) -> DataFrame:
     counts = (records.select("topic", "partition",
                              F.expr("CAST(key AS STRING)").alias("key_text"))
               .groupBy("topic", "partition", "key_text").agg(F.count(F.lit(1)).alias("records")))
-    return share_within(counts, "records", ["topic"], "share")
+    # A topic can have nearly as many keys as records, so its total is an aggregate joined
+    # back, not a window that would gather the topic in one task.
+    totals = counts.groupBy(F.col("topic").alias("whole")).agg(F.sum("records").alias("total"))
+    return counts.join(totals, F.col("topic").eqNullSafe(F.col("whole"))).select(
+        "topic", "partition", "key_text", "records", F.bround(F.lit(100.0) * F.col("records") / F.col("total"), 2).alias("share"))

@@ -36,10 +36,9 @@ def word_burst_alerts(events: DataFrame, lexicon: Lexicon, lookback_days: int =
                       ratio: float = BURST_RATIO, min_count: int = BURST_MIN_COUNT) -> DataFrame:
     """Words whose daily count jumps above ``ratio`` times their trailing daily mean.
 
-    The trailing mean counts days without the word as zero: it is the sum over the
-    previous ``lookback_days`` calendar days divided by ``lookback_days``. Days are UTC
-    fetch days; the first ``lookback_days`` days of a word's history are compared with
-    whatever history exists.
+    The trailing mean is the sum over the previous ``lookback_days`` calendar days divided
+    by their number; days without the word count as zero, days before the first day of
+    the data do not count, and the first day has no alerts. Days are UTC fetch days.
     """
     dated = events.withColumn("day", F.to_date(parse_instant("timestamp"))).filter(F.col("day").isNotNull())
     daily = (exploded_words(dated, lexicon, "day").groupBy("word", "day")
@@ -47,7 +46,10 @@ def word_burst_alerts(events: DataFrame, lexicon: Lexicon, lookback_days: int =
     day_number = F.unix_date("day")
     trailing = Window.partitionBy("word").orderBy(day_number).rangeBetween(-lookback_days, -1)
     scored = (daily.withColumn("trailing_total", F.coalesce(F.sum("count").over(trailing), F.lit(0)))
-              .withColumn("trailing_mean", F.col("trailing_total") / F.lit(float(lookback_days))))
+              .crossJoin(F.broadcast(daily.agg(F.min("day").alias("first_day"))))
+              .withColumn("history", F.least(F.lit(lookback_days), F.datediff("day", "first_day")))
+              .filter(F.col("history") > 0)
+              .withColumn("trailing_mean", F.col("trailing_total") / F.col("history").cast("double")))
     return (scored.filter((F.col("count") >= min_count)
                           & (F.col("count") >= F.lit(ratio) * F.col("trailing_mean")))
             .select("word", "day", "count", "trailing_mean",

@@ -41,7 +41,8 @@ def _unsent(spark: SparkSession, kept: DataFrame, state_dir: str, key: str, run_
     filtered (no shuffle of the state); otherwise both sides are shuffled on the key.
     """
     try:
-        state = spark.read.parquet(state_dir)
+        # The run is text whatever it looks like; the type of a folder name is not guessed.
+        state = spark.read.schema(f"{key} string, run string").parquet(state_dir)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise

@@ -2,16 +2,17 @@
 
 Compaction rewrites the landed JSON lines as Parquet partitioned by channel and fetch
 date with dynamic partition overwrite, so a rerun replaces exactly the partitions it
-writes. The curated table is an upsert keyed on ``(channel, url)``, stored as one summary per fetch
-day: merging a day overwrites that day's partition, and reading combines the days with
-commutative aggregates (min, max, sum, earliest-row payload). Merging a day twice
-changes nothing, days may arrive in any order, and no merge rewrites the whole table.
+writes. The curated table is an upsert keyed on ``(channel, url)``, stored as one summary per
+increment: merging an increment overwrites its partition, and reading combines them with
+commutative aggregates (min, max, sum, earliest-row payload). Merging an increment twice
+changes nothing, they may arrive in any order, and no merge rewrites the whole table.
 """
 
 from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,10 @@ CURATED_COLUMNS = ("channel", "url", "first_fetched_at", "last_fetched_at", "tim
 
 
 def daily_increments(events: DataFrame) -> DataFrame:
-    """Landed rows keyed for the curated table, with ``day`` (UTC fetch date)."""
+    """Landed rows keyed for the curated table, with ``increment``: the UTC fetch date."""
     keyed = dedup_key(events).withColumn("fetched_at", parse_instant("timestamp"))
     return (keyed.filter(F.col("fetched_at").isNotNull())
-            .withColumn("day", F.to_date("fetched_at"))
-            .select("channel", "url", "fetched_at", "title", "source", "day"))
+            .select("channel", "url", "fetched_at", "title", "source", F.to_date("fetched_at").cast("string").alias("increment")))
 
 
 def _combine(rows: DataFrame, keys: list[str], first: str, last: str, count) -> DataFrame:
@@ -72,107 +72,76 @@ def _combine(rows: DataFrame, keys: list[str], first: str, last: str, count) ->
                       F.col("e.title").alias("title"), F.col("e.source").alias("source"))
 
 
-def _folded(spark: SparkSession, table_dir: str):
-    """The newest fold: ``(summary, days)`` or ``(None, set())`` before the first fold."""
+_SUMMARY = "channel string, url string, first_fetched_at timestamp, last_fetched_at timestamp, times_seen long, title string, source string"
+
+
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows under ``folder``, none if nothing has been written there."""
     try:
-        versions = spark.read.parquet(f"{table_dir}/folded_days").select("v").distinct()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
             raise
-        return None, set()
-    newest = versions.agg(F.max("v")).first()[0]
-    days = {r[0] for r in spark.read.parquet(f"{table_dir}/folded_days/v={newest}").collect()}
-    return spark.read.parquet(f"{table_dir}/folded/v={newest}"), days
+        return spark.createDataFrame([], schema)
 
 
-def merge_days(increments: DataFrame, table_dir: str, days: list) -> None:
-    """Upsert the increments of ``days`` into the curated table at ``table_dir``.
+def _folded(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame, DataFrame]:
+    """The newest fold: its version (0 before the first), its rows and its increments.
 
-    The table is stored as one summary per fetch day (``day=<date>`` partitions, one row
-    per channel and URL seen that day). Merging a day writes its partition with dynamic
-    overwrite, so merging it again replaces it with the same rows and days may arrive in
-    any order; no merge rewrites or reshuffles the rest of the table. Days already
-    folded (see :func:`fold_days`) are part of the fold and are skipped.
+    The increments are written last, so a version that has them is complete.
     """
-    spark = increments.sparkSession
-    _, folded_days = _folded(spark, table_dir)
-    days = [d for d in days if d not in folded_days]
-    if not days:
-        return
-    summary = _combine(increments.filter(F.col("day").isin(list(days))), ["channel", "url", "day"],
-                       "fetched_at", "fetched_at", F.count(F.lit(1)))
-    (summary.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{table_dir}/days"))
+    increments = _stored(spark, f"{table_dir}/folded_increments", "increment string, v int")
+    newest = increments.agg(F.max("v")).first()[0] or 0
+    return (newest, _stored(spark, f"{table_dir}/folded/v={newest}", _SUMMARY),
+            increments.filter(F.col("v") == newest).select("increment"))
 
 
-def _day_summaries(spark: SparkSession, table_dir: str, folded_days: set) -> DataFrame | None:
-    try:
-        days = spark.read.parquet(f"{table_dir}/days")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return None
-    if folded_days:
-        days = days.filter(~F.col("day").isin(sorted(folded_days)))
-    return days.select("channel", "url", "first_fetched_at", "last_fetched_at", "times_seen", "title", "source")
+def merge_increments(increments: DataFrame, table_dir: str) -> None:
+    """Upsert rows into the curated table at ``table_dir``.
+
+    Column ``increment`` names the delivery that a row came with. The table keeps one
+    summary per increment, so merging an increment again replaces it with the same rows,
+    increments may arrive in any order, and late rows of a day are kept when they come
+    under a name of their own. No merge rewrites the rest of the table.
+    """
+    summary = _combine(increments, ["channel", "url", "increment"], "fetched_at", "fetched_at", F.count(F.lit(1)))
+    (summary.hint("rebalance", "increment").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("increment").parquet(f"{table_dir}/increments"))
+
+
+def _unfolded(spark: SparkSession, table_dir: str, folded: DataFrame) -> DataFrame:
+    return _stored(spark, f"{table_dir}/increments", f"{_SUMMARY}, increment string").join(folded, "increment", "left_anti")
 
 
 def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The curated table: one row per channel and URL over every merged day.
+    """The curated table: one row per channel and URL over every merged increment.
 
-    The newest fold and the day summaries not in it combine with the same commutative
+    The newest fold and the summaries not in it combine with the same commutative
     aggregates as raw rows (min, max, sum, earliest payload), so the result equals
     summarising all merged rows at once.
     """
-    folded, folded_days = _folded(spark, table_dir)
-    parts = [p for p in (folded, _day_summaries(spark, table_dir, folded_days)) if p is not None]
-    if not parts:
-        raise FileNotFoundError(f"no curated table at {table_dir}")
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part.select(*merged.columns))
+    _, folded, done = _folded(spark, table_dir)
+    merged = folded.unionByName(_unfolded(spark, table_dir, done).drop("increment"))
     return _combine(merged, ["channel", "url"], "first_fetched_at", "last_fetched_at",
                     F.sum("times_seen")).select(*CURATED_COLUMNS)
 
 
-def fold_days(spark: SparkSession, table_dir: str, through) -> None:
-    """Fold every merged day up to ``through`` into one summary, so reads combine one
-    fold plus recent days instead of the whole history of day summaries.
+def fold_increments(spark: SparkSession, table_dir: str) -> None:
+    """Fold all merged increments into one summary, so reads combine one fold plus recent
+    increments instead of the whole history.
 
-    Each fold is a new version (``folded/v=<n>`` with its day list beside it); readers
-    take the newest complete one. Day partitions stay where they are and are ignored
-    once folded; merging a folded day again is a no-op.
+    Each fold is a new version with the list of its increments. What is folded stays where
+    it is and is no longer read; merging a folded increment again changes nothing.
     """
-    folded, folded_days = _folded(spark, table_dir)
-    if _day_summaries(spark, table_dir, folded_days) is None:
+    version, folded, done = _folded(spark, table_dir)
+    rest = _unfolded(spark, table_dir, done)
+    names = rest.select("increment").distinct()
+    if names.isEmpty():
         return
-    day_summaries = spark.read.parquet(f"{table_dir}/days")
-    present = day_summaries.filter(F.col("day") <= F.lit(through)).select("day").distinct()
-    new_days = sorted(r[0] for r in present.collect() if r[0] not in folded_days)
-    if not new_days:
-        return
-    incoming = day_summaries.filter(F.col("day").isin(new_days)).select(
-        "channel", "url", "first_fetched_at", "last_fetched_at", "times_seen", "title", "source")
-    combined = incoming if folded is None else folded.unionByName(incoming)
-    summary = _combine(combined, ["channel", "url"], "first_fetched_at", "last_fetched_at", F.sum("times_seen"))
-    version = 1
-    try:
-        version = spark.read.parquet(f"{table_dir}/folded_days").agg(F.max("v")).first()[0] + 1
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    summary.write.mode("overwrite").parquet(f"{table_dir}/folded/v={version}")
-    all_days = sorted(folded_days | set(new_days))
-    (spark.createDataFrame([(d,) for d in all_days], "day DATE").coalesce(1)
-     .write.mode("overwrite").parquet(f"{table_dir}/folded_days/v={version}"))
-
-
-def run_curated_merges(spark: SparkSession, increments: DataFrame, table_dir: str,
-                       batches: list[list]) -> DataFrame:
-    """Merge batches of day increments in the order given and return the curated table."""
-    for days in batches:
-        merge_days(increments, table_dir, days)
-    return read_curated(spark, table_dir)
+    summary = _combine(folded.unionByName(rest.drop("increment")), ["channel", "url"],
+                       "first_fetched_at", "last_fetched_at", F.sum("times_seen"))
+    summary.write.mode("overwrite").parquet(f"{table_dir}/folded/v={version + 1}")
+    done.union(names).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/folded_increments/v={version + 1}")
 
 
 def write_quarantine(rows: DataFrame, table_dir: str) -> DataFrame:

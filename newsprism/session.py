@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -83,5 +84,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     job runs with a UTC session time zone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object with a repeated key is valid JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ensure_checkpoint_dir(spark)
     return spark

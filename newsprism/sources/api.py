@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions.aggregates import first_per_key
+from newsprism.functions.json_text import parse_strict
 from newsprism.functions.lexicon import Lexicon, title_category
 from newsprism.functions.times import parse_instant
 
@@ -43,7 +44,7 @@ def _field(v: Column, path: str, absent: Column) -> Column:
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``body_v``, the body as a variant (null when it is not JSON)."""
-    return responses.withColumn("body_v", F.try_parse_json("body"))
+    return responses.withColumn("body_v", parse_strict(F.col("body")))
 
 
 def article_elements(responses: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsprism.functions.json_text import parse_strict
 from newsprism.functions.lexicon import Lexicon, title_category
 from newsprism.functions.text import url_hash_key
 from newsprism.schemas import API_EVENT_FIELDS, RSS_EVENT_FIELDS, WIRE_FIELDS
@@ -42,7 +43,7 @@ def classified_records(records: DataFrame) -> DataFrame:
     routed = records.withColumn("channel", channel_of()).filter(F.col("channel").isNotNull())
     valid_utf8 = F.is_valid_utf8("value")
     parsed = routed.withColumn(
-        "event", F.when(valid_utf8, F.try_parse_json(F.col("value").cast("string"))))
+        "event", F.when(valid_utf8, parse_strict(F.col("value").cast("string"))))
     is_object = F.coalesce(F.schema_of_variant("event").startswith("OBJECT"), F.lit(False))
     return parsed.withColumn(
         "reason",

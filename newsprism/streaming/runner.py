@@ -85,9 +85,20 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+#: Versions of an output that stay when newer ones are published.
+KEPT_VERSIONS = 3
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
 def publish_versions(output: str, views: dict[str, Callable[[DataFrame], DataFrame]]):
     """A ``foreachBatch`` function writing each view of the batch result to
-    ``{output}/{view}/batch=<id>``."""
+    ``{output}/{view}/batch=<id>``. Of the versions that it wrote, the last few stay."""
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -96,14 +107,25 @@ def publish_versions(output: str, views: dict[str, Callable[[DataFrame], DataFra
                 view(batch).write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_id:012d}")
         finally:
             batch.unpersist()
+        written.append(batch_id)
+        while len(written) > KEPT_VERSIONS:
+            old = written.pop(0)
+            for name in views:
+                files, folder = _files(batch.sparkSession, f"{output}/{name}/batch={old:012d}")
+                files.delete(folder, True)
 
     return write
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete version written by :func:`publish_versions`."""
-    versions = spark.read.parquet(folder).select("batch").distinct()
-    newest = versions.agg(F.max("batch")).first()[0]
-    if newest is None:
-        raise FileNotFoundError(f"no version under {folder}")
-    return spark.read.parquet(f"{folder}/batch={int(newest):012d}")
+    """The newest complete version written by :func:`publish_versions`.
+
+    Spark marks a folder as complete when all its files are in place; a version without
+    the mark is still being written, or its writer failed.
+    """
+    files, root = _files(spark, folder)
+    names = sorted((s.getPath().getName() for s in files.listStatus(root)), reverse=True) if files.exists(root) else []
+    for name in names:
+        if name.startswith("batch=") and files.exists(_files(spark, f"{folder}/{name}/_SUCCESS")[1]):
+            return spark.read.parquet(f"{folder}/{name}")
+    raise FileNotFoundError(f"no complete version under {folder}")

@@ -34,17 +34,37 @@ def test_rss_ingest_keeps_first_item_per_link(spark, odd, scratch):
     assert items.filter(F.col("key") != F.substring(F.md5("link"), 1, 8)).count() == 0
 
 
+def _merged(spark, increments, table, batches):
+    for names in batches:
+        storage.merge_increments(increments.filter(F.col("increment").isin(names)), table)
+    return sorted(map(str, storage.read_curated(spark, table).drop("title", "source").collect()))
+
+
 def test_curated_merge_is_order_free_and_idempotent(spark, odd, scratch):
-    increments = storage.daily_increments(landed_events(spark, odd)).persist()
-    days = sorted(r[0] for r in increments.select("day").distinct().collect())
-    forward = storage.run_curated_merges(spark, increments, os.path.join(scratch, "a"), [[d] for d in days[:5]] + [days[5:]])
-    shuffled = days[:]
-    random.Random(7).shuffle(shuffled)
-    halves = [shuffled[: len(days) // 2], shuffled[len(days) // 2:], shuffled[:3]]
-    backward = storage.run_curated_merges(spark, increments, os.path.join(scratch, "b"), halves)
-    cols = ["channel", "url", "first_fetched_at", "last_fetched_at", "times_seen"]
-    assert sorted(map(tuple, forward.select(cols).collect())) == sorted(map(tuple, backward.select(cols).collect()))
-    assert forward.agg(F.sum("times_seen")).first()[0] == increments.count()
+    increments = storage.daily_increments(landed_events(spark, odd))
+    days = sorted(r[0] for r in increments.select("increment").distinct().collect())
+    forward = _merged(spark, increments, os.path.join(scratch, "a"), [days[:5], days[5:]])
+    random.Random(7).shuffle(days)
+    half = len(days) // 2
+    assert _merged(spark, increments, os.path.join(scratch, "b"), [days[:half], days[half:], days[:3]]) == forward
+    assert storage.read_curated(spark, os.path.join(scratch, "b")).agg(F.sum("times_seen")).first()[0] == increments.count()
+
+
+def test_late_rows_of_merged_and_folded_days_are_kept(spark, odd, scratch):
+    increments = storage.daily_increments(landed_events(spark, odd))
+    days = sorted(r[0] for r in increments.select("increment").distinct().collect())
+    late = F.col("url").endswith("1")
+    named = increments.withColumn("increment", F.when(late, F.concat("increment", F.lit("-late"))).otherwise(F.col("increment")))
+    table = os.path.join(scratch, "curated")
+    _merged(spark, named, table, [days])
+    storage.fold_increments(spark, table)
+    storage.merge_increments(named.filter(F.col("increment").endswith("late")), table)
+    got = _merged(spark, named, table, [days[:5]])  # already folded: no effect
+    assert got == _merged(spark, increments, os.path.join(scratch, "whole"), [days])
+    storage.fold_increments(spark, table)
+    storage.fold_increments(spark, table)
+    assert sorted(map(str, storage.read_curated(spark, table).drop("title", "source").collect())) == got
+    assert len([v for v in os.listdir(os.path.join(table, "folded")) if v.startswith("v=")]) == 2
 
 
 def _nearest_rank(values, q):
@@ -188,21 +208,6 @@ def test_story_clusters_follow_a_long_chain(spark):
     assert {v for k, v in got.items() if "chain" in k} == {("https://chain.example/00", 40)}
 
 
-def test_curated_folds_keep_the_table_and_ignore_refolded_days(spark, odd, scratch):
-    increments = storage.daily_increments(landed_events(spark, odd)).persist()
-    days = sorted(r[0] for r in increments.select("day").distinct().collect())
-    table = os.path.join(scratch, "curated")
-    storage.merge_days(increments, table, days[:20])
-    storage.fold_days(spark, table, days[9])
-    storage.merge_days(increments, table, days[20:])
-    storage.fold_days(spark, table, days[40])
-    storage.merge_days(increments, table, days[:5])  # already folded: no effect
-    got = storage.read_curated(spark, table)
-    whole = storage.run_curated_merges(spark, increments, os.path.join(scratch, "whole"), [days])
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
-    assert got.agg(F.sum("times_seen")).first()[0] == increments.count()
-
-
 def test_word_pairs_widening_search_stays_exact(spark, odd):
     """Starting from a tiny vocabulary forces several widening steps; the top 50 is unchanged."""
     from newsprism.operators.words import word_pairs
@@ -212,14 +217,37 @@ def test_word_pairs_widening_search_stays_exact(spark, odd):
     assert narrow == wide and len(wide) == 50
 
 
-def test_folding_twice_at_the_same_cutoff_changes_nothing(spark, odd, scratch):
-    increments = storage.daily_increments(landed_events(spark, odd)).persist()
-    days = sorted(r[0] for r in increments.select("day").distinct().collect())
-    table = os.path.join(scratch, "curated")
-    storage.merge_days(increments, table, days)
-    storage.fold_days(spark, table, days[10])
-    before = sorted(map(tuple, storage.read_curated(spark, table).collect()))
-    storage.fold_days(spark, table, days[10])
-    assert sorted(map(tuple, storage.read_curated(spark, table).collect())) == before
-    versions = os.listdir(os.path.join(table, "folded_days"))
-    assert len([v for v in versions if v.startswith("v=")]) == 1
+def test_percentiles_when_most_values_are_equal(spark):
+    rows = spark.range(5000).select(F.lit("g").alias("g"), F.when(F.col("id") % 10 > 0, 7.0).otherwise(F.col("id") / 100).alias("v"))
+    got = {r["quantile"]: r["value"] for r in exact_percentiles(rows, ["g"], "v", (0.05, 0.5, 0.99), max_rank_rows=100).collect()}
+    values = sorted(r["v"] for r in rows.collect())
+    assert got == {q: values[math.ceil(q * 5000) - 1] for q in (0.05, 0.5, 0.99)}
+
+
+def test_steady_words_give_no_alert_in_the_first_week(spark, odd):
+    from newsprism.operators.trends import word_burst_alerts
+    days = [f"2026-03-{d:02d}T10:00:00" for d in range(1, 9)]
+    rows = [(d, "steady") for d in days for _ in range(12)] + [(days[4], "sudden")] * 12
+    events = spark.createDataFrame(rows, "timestamp string, title string")
+    found = [(r["word"], str(r["day"])) for r in word_burst_alerts(events, lexicon(spark, odd)).collect()]
+    assert found == [("sudden", "2026-03-05")]
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch):
+    from newsprism.streaming.runner import latest_version, publish_versions
+    publish = publish_versions(scratch, {"all": lambda batch: batch})
+    for batch in range(6):
+        publish(spark.range(batch + 1), batch)
+    kept = sorted(n for n in os.listdir(os.path.join(scratch, "all")) if n.startswith("batch="))
+    assert len(kept) == 3
+    os.remove(os.path.join(scratch, "all", kept[-1], "_SUCCESS"))
+    assert latest_version(spark, os.path.join(scratch, "all")).count() == 5
+
+
+def test_only_whole_json_values_are_accepted(spark):
+    from newsprism.functions.json_text import parse_strict
+    good = ['{"a":1}', ' {"a":1} ', "[1]", '"x"', '{"a":1,"a":2}']
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},"#end#"', '{"a":1', "", "<html>", '{"a":1},2', None]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(parse_strict(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)
