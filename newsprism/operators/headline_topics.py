@@ -20,13 +20,13 @@ from newsprism.functions.text import title_words
 
 TOPICS = 8
 TERMS_PER_TOPIC = 8
-#: Share of the headlines in each of the fit's steps; 20 steps see each headline about
-#: five times.
-SAMPLE_PER_STEP = 0.25
+#: Share of the headlines in each of the fit's 8 steps, which see a headline four times on
+#: average and miss one in 250.
+SAMPLE_PER_STEP = 0.5
 
 
 def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed: int = 42,
-                        max_iter: int = 20):
+                        max_iter: int = 8):
     """Fit the vocabulary and the topic model; returns ``(vectorizer, lda, documents)``.
 
     The returned documents are cached; release them with ``unpersist`` when done.
