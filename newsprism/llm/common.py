@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.session import ensure_checkpoint_dir
+from newsprism.session import ensure_checkpoint_dir, work_dir
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,6 +31,19 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a folder of their own in the shared work folder, and read again.
+
+    For steps of a loop: the planner then knows their real size, where the estimate for a
+    checkpoint grows with every join before it.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = work_dir(spark, "steps")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Column, how: str = "left",
                  values: Column | None = None) -> DataFrame:
     """Join a settled summary: broadcast when it is small, else by a shuffle.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from newsprism.llm.common import join_summary, settled
+from newsprism.llm.common import join_summary, settled, written
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in percent.
@@ -116,7 +116,7 @@ def components(edges: DataFrame) -> DataFrame:
         order = F.lit(0) if step % 2 == 0 else F.xxhash64("node", F.lit(step))
         both = edges.select(F.col("a").alias("at"), F.explode(F.array("a", "b")).alias("node")).union(
             edges.select(F.col("b").alias("at"), F.explode(F.array("a", "b")).alias("node")))
-        parents = settled(both.groupBy("at").agg(F.min(F.struct(order.alias("order"), "node")).alias("first")).select(
+        parents = written(both.groupBy("at").agg(F.min(F.struct(order.alias("order"), "node")).alias("first")).select(
             F.col("at").alias("node"), F.col("first.node").alias("root")))
         if found is None:
             found = parents
@@ -124,13 +124,13 @@ def components(edges: DataFrame) -> DataFrame:
             higher = parents.select(F.col("node").alias("root"), F.col("root").alias("top"))
             found = found.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
         ends = [parents.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
-        edges = settled(edges.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b").select(
+        edges = written(edges.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b").select(
             F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
         step += 1
         if edges.isEmpty():
             break
     if step > 1:
-        found = settled(found)
+        found = written(found)
         lowest = found.groupBy("root").agg(F.min("node").alias("low"))
         found = found.join(lowest, "root").select("node", F.col("low").alias("root"))
     return found
@@ -156,14 +156,14 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         met = rows.join(heads, "band").select("*", F.explode("heads").alias("head"))
         pairs = met.where("node > head.node and root != head.root").select(
             F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
-        new = settled(confirmed(pairs, sets))
+        new = written(confirmed(pairs, sets))
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             roots = components(links)
         rest = rows.join(heads.select("band", "last"), "band").where("node > last").select("band", "node")
         rest = rest.withColumn("root", F.col("node")) if roots is None else rest.join(roots, "node", "left").select(
             "band", "node", F.coalesce("root", "node").alias("root"))
-        rows = settled(_crowded(rest, F.col("root")))
+        rows = written(_crowded(rest, F.col("root")))
         centres = min(centres * MORE_CENTRES, MOST_CENTRES)
     return roots
 
@@ -188,8 +188,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sketches = settled(rows.mapInArrow(_sketched, f"doc_id {kind}, n_shingles long, content binary, bands array<long>"))
     contents = settled(sketches.where("n_shingles > 0").groupBy("content").agg(
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")))
-    buckets = settled(_crowded(contents.where("node is not null").select("node", F.explode("bands").alias("band")), F.col("node")))
-    members = settled(buckets.select(F.col("node").alias("member")).distinct())
+    buckets = written(_crowded(contents.where("node is not null").select("node", F.explode("bands").alias("band")), F.col("node")))
+    members = written(buckets.select(F.col("node").alias("member")).distinct())
     sets = settled(join_summary(rows, members, F.col("doc_id") == F.col("member"), "left_semi").mapInArrow(
         _sets, f"node {kind}, shingles array<long>"))
     roots = linked_nodes(buckets, sets)
