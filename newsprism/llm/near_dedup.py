@@ -4,9 +4,10 @@ A document is the set of its five-word shingles. One hash per shingle serves all
 the signature (one-permutation hashing); an empty bin takes the value of the first filled
 bin in a fixed random order of its own (optimal densification). Documents that agree on
 a band of bins share a bucket. In a bucket every document is compared with the first one
-only, so the number of pairs stays below the number of bucket entries; buckets that then
-still hold unlinked documents go on with more of their documents as centres until every
-pair has been compared or is already connected.
+only, so the number of pairs stays below the number of bucket entries. Documents that then
+still share a bucket without being connected are dealt anew, by their rarest shingles, and
+each new bucket takes more and more of its documents as centres until every pair that can
+be similar has been compared or is already connected.
 """
 
 from __future__ import annotations
@@ -147,31 +148,64 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def linked_nodes(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Roots of all nodes that have a link, from rows of ``band`` and ``node``."""
-    rows, links, roots, centres = buckets.withColumn("root", F.col("node")), None, None, 1
+    """Roots of all nodes that have a link, from rows of ``band`` and ``node``.
+
+    ``common`` is the most that a node can have in common with others of its bucket; pairs
+    that cannot reach the least similarity with it are left out.
+    """
+    sizes = sets.select("node", F.size("shingles").alias("n"))
+    rows = buckets.join(sizes, "node").select("band", "node", "n", F.col("n").alias("common"), F.col("node").alias("root"), F.lit(True).alias("centre"))
+    links, roots, centres = None, None, 1
     while not rows.isEmpty():
         first = W.partitionBy("band").orderBy("node")
-        heads = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= centres).groupBy("band").agg(
-            F.collect_list(F.struct("node", "root")).alias("heads"), F.max("node").alias("last"))
-        met = rows.join(heads, "band").select("*", F.explode("heads").alias("head"))
-        pairs = met.where("node > head.node and root != head.root").select(
-            F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+        heads = rows.where("centre").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= centres).groupBy(
+            "band").agg(F.collect_list(F.struct("node", "root", "n", "common")).alias("heads"), F.max("node").alias("last"))
+        met = rows.join(heads, "band").select("node", "root", "n", "common", F.explode("heads").alias("head"))
+        enough = (100 + SIMILARITY) * F.least("common", "head.common") >= SIMILARITY * (F.col("n") + F.col("head.n"))
+        pairs = met.where("root != head.root").where(enough).select(
+            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         new = written(confirmed(pairs, sets))
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             roots = components(links)
-        rest = rows.join(heads.select("band", "last"), "band").where("node > last").select("band", "node")
-        rest = rest.withColumn("root", F.col("node")) if roots is None else rest.join(roots, "node", "left").select(
-            "band", "node", F.coalesce("root", "node").alias("root"))
-        rows = written(_crowded(rest, F.col("root")))
-        centres = min(centres * MORE_CENTRES, MOST_CENTRES)
+        rest = rows.join(heads.select("band", "last"), "band").select(
+            "band", "node", "n", "common", (F.col("centre") & (F.col("node") > F.col("last"))).alias("centre"))
+        rest = _crowded(_rooted(rest, roots), F.col("root"))
+        if centres == 1:
+            left = written(rest.select("node").distinct())
+            rest = _crowded(_rooted(rare_shingles(left, sets), roots), F.col("root"))
+        rows, centres = written(rest), min(centres * MORE_CENTRES, MOST_CENTRES)
     return roots
 
 
+def rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """New, finer buckets for ``nodes``: one for each of their rarest shingles.
+
+    Similar sets have so much in common that, with all shingles ordered by frequency, the
+    rarest that they share lies among the first of both: within the first quarter of the
+    larger set and the first seventh of the smaller one, at a similarity of 75%. So a
+    passage that many different texts quote brings none of them together. The smaller
+    set of a pair is the ``centre``; ``common`` counts its shingles from the most frequent
+    one to the one of the bucket.
+    """
+    items = written(sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("band")))
+    shared = items.groupBy("band").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    common = F.row_number().over(W.partitionBy("node").orderBy(F.desc("frequency"), "band"))
+    return items.join(shared, "band").withColumn("common", common).where(100 * F.col("common") >= SIMILARITY * F.col("n")).select(
+        "band", "node", "n", "common", ((100 + SIMILARITY) * F.col("common") >= 2 * SIMILARITY * F.col("n")).alias("centre"))
+
+
+def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return rows.withColumn("root", F.col("node"))
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _crowded(rows: DataFrame, what: Column) -> DataFrame:
-    """Rows of the bands in which ``what`` takes several values."""
-    several = rows.groupBy("band").agg(F.min(what).alias("low"), F.max(what).alias("high")).where("low != high").select("band")
-    return rows.join(several, "band")
+    """Rows of the bands in which ``what`` takes several values and a centre is left."""
+    left = F.lit(True) if "centre" not in rows.columns else F.bool_or("centre")
+    several = rows.groupBy("band").agg(F.min(what).alias("low"), F.max(what).alias("high"), left.alias("left"))
+    return rows.join(several.where("left and low != high").select("band"), "band")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
