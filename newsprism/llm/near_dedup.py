@@ -168,12 +168,11 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             roots = components(links)
-        rest = rows.join(heads.select("band", "last"), "band").select(
-            "band", "node", "n", "common", (F.col("centre") & (F.col("node") > F.col("last"))).alias("centre"))
-        rest = _crowded(_rooted(rest, roots), F.col("root"))
+        rest = rows.join(heads.select("band", "last"), "band").where("not centre or node > last").drop("root", "last")
         if centres == 1:
-            left = written(rest.select("node").distinct())
-            rest = _crowded(_rooted(rare_shingles(left, sets), roots), F.col("root"))
+            left = _crowded(_rooted(rest, roots), F.col("root")).select("node").distinct()
+            rest = rare_shingles(written(left), sets)
+        rest = _few_centres(written(_rooted(rest, roots)))
         rows, centres = written(rest), min(centres * MORE_CENTRES, MOST_CENTRES)
     return roots
 
@@ -186,13 +185,16 @@ def rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     larger set and the first seventh of the smaller one, at a similarity of 75%. So a
     passage that many different texts quote brings none of them together. The smaller
     set of a pair is the ``centre``; ``common`` counts its shingles from the most frequent
-    one to the one of the bucket.
+    one to the one of the bucket. Sets that cannot be similar even to the smallest centre
+    of a bucket leave it.
     """
     items = written(sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("band")))
     shared = items.groupBy("band").agg(F.count("*").alias("frequency")).where("frequency > 1")
     common = F.row_number().over(W.partitionBy("node").orderBy(F.desc("frequency"), "band"))
-    return items.join(shared, "band").withColumn("common", common).where(100 * F.col("common") >= SIMILARITY * F.col("n")).select(
-        "band", "node", "n", "common", ((100 + SIMILARITY) * F.col("common") >= 2 * SIMILARITY * F.col("n")).alias("centre"))
+    dealt = written(items.join(shared, "band").withColumn("common", common).where(100 * F.col("common") >= SIMILARITY * F.col("n")).select(
+        "band", "node", "n", "common", ((100 + SIMILARITY) * F.col("common") >= 2 * SIMILARITY * F.col("n")).alias("centre")))
+    smallest = dealt.where("centre").groupBy("band").agg(F.min("n").alias("least"))
+    return dealt.join(smallest, "band").where((100 + SIMILARITY) * F.col("common") >= SIMILARITY * (F.col("n") + F.col("least"))).drop("least")
 
 
 def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -202,10 +204,23 @@ def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def _crowded(rows: DataFrame, what: Column) -> DataFrame:
-    """Rows of the bands in which ``what`` takes several values and a centre is left."""
-    left = F.lit(True) if "centre" not in rows.columns else F.bool_or("centre")
-    several = rows.groupBy("band").agg(F.min(what).alias("low"), F.max(what).alias("high"), left.alias("left"))
-    return rows.join(several.where("left and low != high").select("band"), "band")
+    """Rows of the bands in which ``what`` takes several values."""
+    several = rows.groupBy("band").agg(F.min(what).alias("low"), F.max(what).alias("high")).where("low != high").select("band")
+    return rows.join(several, "band")
+
+
+def _few_centres(rows: DataFrame) -> DataFrame:
+    """Rows of the buckets that still have centres and several roots.
+
+    Nodes of one root need no comparison, so where one root holds most of a bucket, the
+    other nodes become its centres.
+    """
+    by_root = rows.groupBy("band", "root").agg(F.count("*").alias("size"), F.count_if("centre").alias("centres"))
+    largest = F.max(F.struct("size", "root"))
+    buckets = by_root.groupBy("band").agg(largest["root"].alias("main"), (F.sum("size") - largest["size"]).alias("others"),
+                                          F.sum("centres").alias("centres")).where("others > 0 and centres > 0")
+    centre = F.when(F.col("others") < F.col("centres"), F.col("root") != F.col("main")).otherwise(F.col("centre"))
+    return rows.join(buckets, "band").withColumn("centre", centre).drop("main", "others", "centres")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
