@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
+    parser.add_argument("--output-dir", help="lasting folder for job outputs; a later run goes on from it")
     args = parser.parse_args(argv)
     names = _job_names()
     if args.list:
@@ -41,10 +42,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in names or not args.base_dir:
         parser.error(f"give a job ({', '.join(names)}) and a base folder")
-    from newsprism.session import build_session
+    from newsprism.session import OUTPUT_SETTING, build_session
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.output_dir:
+        spark.conf.set(OUTPUT_SETTING, args.output_dir)
     result = getattr(jobs, args.job)(spark, args.base_dir)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,23 @@ def parse_strict(text: Column) -> Column:
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
     whole = (F.try_variant_get(framed, "$[1]", "string") == "#end#") & F.try_variant_get(framed, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+
+#: Marks a number that was put in quotes; JSON text never holds it unescaped.
+_NUMBER = "number#"
+_NUMBER_TEXT = r"-?[0-9][0-9.eE+-]*+"
+# Everything up to the next number outside a string, then that number.
+_TO_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(' + _NUMBER_TEXT + ")"
+
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of a JSON object as a struct of texts.
+
+    Strings come decoded, other values as their JSON text, absent fields and JSON nulls as
+    null. Spark would write 12.50 as 12.5 and 1e3 as 1000.0, so numbers are read as strings.
+    """
+    quoted = F.when(text.rlike(r"[:,\[]\s*-?[0-9]"), F.regexp_replace(text, _TO_NUMBER, f'$1"\\\\u0001{_NUMBER}$2"'))
+    fields = F.from_json(F.coalesce(quoted, text), ", ".join(f"`{name}` string" for name in names))
+    inner = rf'"\\u0001{_NUMBER}({_NUMBER_TEXT})"'
+    return F.struct(*[F.regexp_replace(F.regexp_replace(fields[name], f"^\\x01{_NUMBER}", ""), inner, "$1").alias(name)
+                      for name in names])

@@ -7,16 +7,20 @@ themselves take DataFrames and can be reused on streams or other sources.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.operators import (approx, articles, cards, dedup, headline_topics, quality, shares,
+from newsprism import schemas
+from newsprism.operators import (approx, articles, cards, dedup, followups, headline_topics, quality, shares,
                                  stories, trends, volume, words)
 from newsprism.plans import ingest, report, storage
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, snapshots, tables, topics
 from newsprism.streaming import aggregates, landing, runner
 from newsprism.streaming import dedup as streaming_dedup
+from newsprism.streaming import ingest as streaming_ingest
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,13 +276,13 @@ def api_poll_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ingest run over all landed API responses: the articles sent to news-api."""
     out = work_dir(prepare(spark), "api_poll_ingest")
     return ingest.run_api_ingest(spark, tables.api_responses(spark, base_dir),
-                                 _lexicon(spark, base_dir), out, run_id="1")
+                                 _lexicon(spark, base_dir), out, run_id=uuid.uuid4().hex)
 
 
 def rss_poll_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ingest run over all landed RSS documents: the items sent to news-rss."""
     out = work_dir(prepare(spark), "rss_poll_ingest")
-    return ingest.run_rss_ingest(spark, tables.feed_documents(spark, base_dir), out, run_id="1")
+    return ingest.run_rss_ingest(spark, tables.feed_documents(spark, base_dir), out, run_id=uuid.uuid4().hex)
 
 
 def api_poll_yield(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,6 +295,14 @@ def feed_poll_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.feed_poll_yield(tables.feed_documents(prepare(spark), base_dir))
 
 
+def continuous_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both producers as streams: every landed URL once per topic, as keyed records."""
+    work = work_dir(prepare(spark), "continuous_ingest")
+    streaming_ingest.run_ingest(runner.table_stream(spark, base_dir, "api_responses"),
+                                runner.table_stream(spark, base_dir, "feed_documents"), _lexicon(spark, base_dir), work)
+    return streaming_ingest.sent_records(spark, work)
+
+
 # Streams --------------------------------------------------------------------------------
 
 def stream_api_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -394,14 +406,8 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the events as JSON lines, save a report and snapshots, then count files and
-    bytes per folder."""
-    work = work_dir(prepare(spark), "dataset_inventory")
-    events, lexicon = _events(spark, base_dir), _lexicon(spark, base_dir)
-    events.write.mode("overwrite").partitionBy("channel").json(f"{work}/landing")
-    report.run_trend_report(events, lexicon, f"{work}/report", f"{work}/report_history")
-    landing.write_snapshot(cards.latest_per_channel(events), f"{work}/snapshots")
-    return storage.dataset_inventory(spark, work)
+    """Files, bytes and last change of every input table, zeros where one is absent."""
+    return storage.dataset_inventory(prepare(spark), base_dir, [f"{name}.parquet" for name in schemas.TABLES])
 
 
 # Approximate answers, stories and topics ------------------------------------------------
@@ -431,6 +437,28 @@ def title_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return headline_topics.headline_topics(_events(spark, base_dir), _lexicon(spark, base_dir))
 
 
+# Follow-ups -----------------------------------------------------------------------------
+
+def api_article_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions of headlines and teasers that changed between news-API polls."""
+    return followups.api_article_edits(tables.api_responses(prepare(spark), base_dir), tables.api_followups(spark, base_dir))
+
+
+def ingest_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Providers that delivered nothing for longer than two polls in the last day."""
+    return followups.ingest_gap_alerts(_events(spark, base_dir))
+
+
+def trending_word_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The articles behind each word of the trending panel."""
+    return followups.trending_word_articles(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def lexicon_keyword_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each category keyword matches, inside longer words and on its own."""
+    return followups.lexicon_keyword_audit(_events(spark, base_dir), tables.read_table(spark, base_dir, "lexicon"))
+
+
 # Trend signals --------------------------------------------------------------------------
 
 def word_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

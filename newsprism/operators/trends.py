@@ -45,9 +45,9 @@ def word_burst_alerts(events: DataFrame, lexicon: Lexicon, lookback_days: int =
              .agg(F.count(F.lit(1)).alias("count")))
     day_number = F.unix_date("day")
     trailing = Window.partitionBy("word").orderBy(day_number).rangeBetween(-lookback_days, -1)
+    first_day = dated.select(F.min("day")).scalar()
     scored = (daily.withColumn("trailing_total", F.coalesce(F.sum("count").over(trailing), F.lit(0)))
-              .crossJoin(F.broadcast(daily.agg(F.min("day").alias("first_day"))))
-              .withColumn("history", F.least(F.lit(lookback_days), F.datediff("day", "first_day")))
+              .withColumn("history", F.least(F.lit(lookback_days), F.datediff("day", first_day)))
               .filter(F.col("history") > 0)
               .withColumn("trailing_mean", F.col("trailing_total") / F.col("history").cast("double")))
     return (scored.filter((F.col("count") >= min_count)

@@ -10,7 +10,7 @@ words AS (
 daily AS (SELECT word, day, count(*) AS count FROM words GROUP BY word, day),
 scored AS (
   SELECT word, day, count,
-         coalesce(sum(count) OVER (PARTITION BY word ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / CAST(least(7, day - (SELECT min(day) FROM daily)) AS DOUBLE) AS trailing_mean
+         coalesce(sum(count) OVER (PARTITION BY word ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / CAST(least(7, day - (SELECT min(day) FROM d)) AS DOUBLE) AS trailing_mean
   FROM daily)
 SELECT word, day, count, trailing_mean, CASE WHEN trailing_mean > 0 THEN count / trailing_mean END AS burst_ratio
-FROM scored WHERE day > (SELECT min(day) FROM daily) AND count >= 10 AND count >= 3.0 * trailing_mean
+FROM scored WHERE day > (SELECT min(day) FROM d) AND count >= 10 AND count >= 3.0 * trailing_mean

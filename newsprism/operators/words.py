@@ -23,8 +23,8 @@ TRENDING_PANEL = 15
 TOP_WORDS_PER_GROUP = 10
 TOP_PAIRS = 50
 
-#: Largest word set shipped to every task for the pair search; beyond it, a shuffle join.
-MAX_BROADCAST_VOCABULARY = 200_000
+#: Largest word set tested inside the rows of the pair search; beyond it, all words pair up.
+MAX_VOCABULARY = 20_000
 
 PAIR_SCHEMA = "rank INT, word_a STRING, word_b STRING, count BIGINT"
 
@@ -130,44 +130,29 @@ def word_pairs(events: DataFrame, lexicon: Lexicon, k: int = TOP_PAIRS,
 
     A pair counts once per row whose headline holds both words. Enumerating every pair
     of every headline grows with the square of headline length, so pairs are formed
-    only among the words that appear in at least ``t`` rows, where ``t`` is the row
-    frequency of the ``first_vocabulary``-th most frequent word. A pair's count never
-    exceeds the row frequency of either word, so every pair counted at least ``t`` times
-    is found; when the k-th pair found reaches ``t`` the answer is exact. Otherwise the
-    vocabulary grows eightfold and the step repeats, down to all words if need be.
+    only among the ``first_vocabulary`` most frequent words. A pair's count never exceeds
+    the row frequency of either word, so every pair counted more often than the first word
+    left out is found; when the k-th pair found is one of them, the answer is exact.
+    Otherwise the vocabulary grows eightfold and the step repeats, up to all words.
     """
     spark = events.sparkSession
-    rows = events.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.array_distinct(title_words("title", lexicon.stopwords)).alias("words"))
-    row_words = rows.select("row_id", F.explode("words").alias("word")).persist()
-    frequency = row_words.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).persist()
-    try:
-        vocabulary = first_vocabulary
-        while True:
-            # t: row frequency of the vocabulary-th most frequent word. Every word at or
-            # above it is kept, ties included, so no pair counted t times can be missed.
-            cut = (frequency.orderBy(F.col("rows").desc(), F.col("word").asc())
-                   .limit(vocabulary).select(F.min("rows"), F.count(F.lit(1))).first())
-            if cut[1] == 0:
-                return spark.createDataFrame([], PAIR_SCHEMA)
-            threshold, complete = cut[0], cut[1] < vocabulary
-            kept = frequency.filter(F.col("rows") >= threshold).select("word")
-            # When the cut holds every word, its count is the size of the set.
-            size = cut[1] if complete else kept.count()
-            if size <= MAX_BROADCAST_VOCABULARY:
-                kept = F.broadcast(kept)
-            kept_words = (row_words.join(kept, "word")
-                          .groupBy("row_id").agg(F.array_sort(F.collect_list("word")).alias("words")))
-            pairs = kept_words.select(F.explode(_pairs_of(F.col("words"))).alias("p")).select("p.*")
-            found = _rank_pairs(pairs, k).collect()
-            if complete or threshold <= 1 or (len(found) == k and found[-1]["count"] >= threshold):
-                # The answer is at most k rows; hand it back as a DataFrame.
-                return spark.createDataFrame(found, PAIR_SCHEMA)
-            vocabulary *= 8
-    finally:
-        frequency.unpersist()
-        row_words.unpersist()
+    words = events.select(F.array_distinct(title_words("title", lexicon.stopwords)).alias("words"))
+    frequency = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("rows"))
+    vocabulary = first_vocabulary
+    while True:
+        most = frequency.orderBy(F.col("rows").desc(), F.col("word").asc()).limit(vocabulary + 1).collect() \
+            if vocabulary <= MAX_VOCABULARY else []
+        left_out = most[-1]["rows"] if len(most) > vocabulary else 0
+        kept = F.col("words")
+        if left_out:
+            frequent = [row["word"] for row in most[:-1]]
+            kept = F.filter("words", lambda word: word.isin(frequent))
+        pairs = words.select(F.explode(_pairs_of(F.array_sort(kept))).alias("p")).select("p.*")
+        found = _rank_pairs(pairs, k).collect()
+        if not left_out or (len(found) == k and found[-1]["count"] > left_out):
+            # The answer is at most k rows; hand it back as a DataFrame.
+            return spark.createDataFrame(found, PAIR_SCHEMA)
+        vocabulary *= 8
 
 
 def _rank_pairs(pairs: DataFrame, k: int) -> DataFrame:

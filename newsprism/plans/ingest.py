@@ -20,24 +20,23 @@ from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.times import iso_text
 from newsprism.sources.api import (KNOWN_PROVIDERS, api_poll_articles, api_rejects, article_checks,
                                   parsed_responses)
-from newsprism.sources.feeds import (classified_documents, feed_rejects, item_link, rss_items,
-                                    rss_poll_items)
+from newsprism.sources.feeds import (classified_documents, feed_rejects, item_link, rss_poll_items)
 from newsprism.sources.topics import API_TOPIC, RSS_TOPIC, write_to_kafka
 
 API_EVENT_COLUMNS = ("title", "description", "url", "image", "source", "published_at")
 
 
-#: Runs with at most this many candidate keys ship them to the state scan instead of
-#: shuffling the state.
-MAX_BROADCAST_KEYS = 1_000_000
+#: Runs whose candidate keys take at most this many bytes ship them to the state scan
+#: instead of shuffling the state.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def _unsent(spark: SparkSession, kept: DataFrame, state_dir: str, key: str, run_id: str) -> DataFrame:
     """``kept`` minus the keys that earlier runs sent (a rerun of ``run_id`` ignores its
     own earlier attempt).
 
-    The sent-key state grows with every run, while one run's candidates are few. When a
-    count proves them few, they are broadcast and the state is only scanned and
+    The sent-key state grows with every run, while one run's candidates are few. When
+    their size proves small, they are broadcast and the state is only scanned and
     filtered (no shuffle of the state); otherwise both sides are shuffled on the key.
     """
     try:
@@ -49,7 +48,8 @@ def _unsent(spark: SparkSession, kept: DataFrame, state_dir: str, key: str, run_
         return kept
     earlier = state.filter(F.col("run") != run_id).select(key)
     candidates = kept.select(key)
-    if candidates.count() <= MAX_BROADCAST_KEYS:
+    size = candidates.agg(F.sum(F.octet_length(key) + 64)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
         earlier = earlier.join(F.broadcast(candidates), key, "left_semi")
     return kept.join(earlier.distinct(), key, "left_anti")
 
@@ -154,9 +154,8 @@ def feed_poll_yield(documents: DataFrame) -> DataFrame:
     all feeds.
     """
     docs = classified_documents(documents)
-    items = F.when(F.col("reason").isNull(), F.col("doc.channel.item"))
     rows = docs.select("feed_name", F.col("reason").isNull().alias("valid"),
-                       F.posexplode_outer(items).alias("pos", "item"))
+                       F.posexplode_outer("items").alias("pos", "item"))
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     has_item = F.col("pos").isNotNull()
     no_link = item_link(F.col("item.link"), F.col("item.url")).isNull()
@@ -176,26 +175,19 @@ def feed_item_churn(documents: DataFrame) -> DataFrame:
     """Per usable feed document: items read, items with a link, and linked items absent
     from the previous usable document of the same feed (by fetch time, then document id).
 
-    The previous document comes from a window over the documents of a feed (one row per
-    fetch, not per item); items meet their predecessors' items in a keyed anti join on
-    ``(previous document, link)``. The first document of a feed has no predecessor and
-    all its linked items count as new.
+    Documents are parsed once, into a checkpoint with the links of each. The previous
+    document comes from a window over the documents of a feed (ids and times only), and its
+    links from a join on its id. The first document of a feed has no predecessor and all
+    its linked items count as new.
     """
-    usable = classified_documents(documents).filter(F.col("reason").isNull())
+    links = F.filter(F.transform("items", lambda i: item_link(i["link"], i["url"])), lambda link: link.isNotNull())
+    docs = classified_documents(documents).filter(F.col("reason").isNull()).select(
+        "feed_name", "document_id", "fetched_at", F.coalesce(F.size("items"), F.lit(0)).alias("items"),
+        F.coalesce(links, F.array().cast("array<string>")).alias("links")).checkpoint()
     order = Window.partitionBy("feed_name").orderBy("fetched_at", "document_id")
-    docs = usable.select("document_id", "feed_name", "fetched_at",
-                         F.lag("document_id").over(order).alias("previous_document"))
-    items = (rss_items(documents).withColumn("link", item_link())
-             .select("document_id", "link"))
-    linked = items.filter(F.col("link").isNotNull()).distinct()
-    current = linked.join(docs.select("document_id", "previous_document"), "document_id")
-    seen_before = linked.select(F.col("document_id").alias("previous_document"), "link")
-    new = (current.join(seen_before, ["previous_document", "link"], "left_anti")
-           .groupBy("document_id").agg(F.count(F.lit(1)).alias("new_items")))
-    counts = items.groupBy("document_id").agg(
-        F.count(F.lit(1)).alias("items"), F.count("link").alias("linked_items"))
-    return (docs.join(counts, "document_id", "left").join(new, "document_id", "left")
-            .select("feed_name", "document_id", "fetched_at", "previous_document",
-                    F.coalesce("items", F.lit(0)).alias("items"),
-                    F.coalesce("linked_items", F.lit(0)).alias("linked_items"),
-                    F.coalesce("new_items", F.lit(0)).alias("new_items")))
+    previous = docs.select("document_id", F.lag("document_id").over(order).alias("previous_document"))
+    before = docs.select(F.col("document_id").alias("previous_document"), F.col("links").alias("seen"))
+    new = F.array_except("links", F.coalesce("seen", F.array().cast("array<string>")))
+    return docs.join(previous, "document_id").join(before, "previous_document", "left").select(
+        "feed_name", "document_id", "fetched_at", "previous_document", F.col("items").cast("bigint").alias("items"),
+        F.size("links").cast("bigint").alias("linked_items"), F.size(new).cast("bigint").alias("new_items"))

@@ -22,7 +22,7 @@ from newsprism.operators.volume import hourly_volume
 from newsprism.operators.words import top_words
 from newsprism.sources.snapshots import REPORT, read_report, read_snapshots
 
-REPORT_TITLE = "Analisis Tren Berita"
+REPORT_TITLE = "Headline trends"
 TRENDING_WORDS = 15
 RECENT_NEWS = 20
 

@@ -11,6 +11,7 @@ changes nothing, they may arrive in any order, and no merge rewrites the whole t
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -150,11 +151,12 @@ def write_quarantine(rows: DataFrame, table_dir: str) -> DataFrame:
     return rows.sparkSession.read.parquet(table_dir)
 
 
-def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Files and bytes per dataset folder (the first folder level under ``root``).
+def dataset_inventory(spark: SparkSession, root: str, expected: Sequence[str] = ()) -> DataFrame:
+    """Files and bytes per dataset (the first folder or file level under ``root``).
 
-    Uses the binary-file source's metadata columns only, so file contents are never read.
-    Hidden files (``_SUCCESS``, ``.crc``, metadata logs) are left out.
+    An ``expected`` dataset without files has a row with zeros, so data that stopped
+    arriving shows. Uses the binary-file source's metadata columns only, so file contents
+    are never read. Hidden files (``_SUCCESS``, ``.crc``, metadata logs) are left out.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length", "modificationTime"))
@@ -162,6 +164,8 @@ def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
     rel = F.regexp_replace("path", r"^.*?" + tail + "/", "")
     named = files.select(F.split(rel, "/").alias("parts"), "length", "modificationTime")
     visible = named.filter(~F.exists("parts", lambda p: p.startswith("_") | p.startswith(".")))
-    return (visible.groupBy(F.element_at("parts", 1).alias("dataset"))
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+    absent = spark.createDataFrame([(name,) for name in expected], "dataset string").select(
+        "dataset", F.lit(None).cast("bigint").alias("length"), F.lit(None).cast("timestamp").alias("modificationTime"))
+    return (visible.select(F.element_at("parts", 1).alias("dataset"), "length", "modificationTime").union(absent).groupBy("dataset")
+            .agg(F.count("length").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
                  F.max("modificationTime").alias("last_modified")))

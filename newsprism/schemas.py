@@ -81,6 +81,7 @@ ARTICLE = T.StructType([
 TABLES = {
     "landed_events": LANDED_EVENT,
     "api_responses": API_RESPONSE,
+    "api_followups": API_RESPONSE,
     "feed_documents": FEED_DOCUMENT,
     "topic_records": TOPIC_RECORD,
     "lexicon": LEXICON,

@@ -26,6 +26,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Session setting that names a lasting output folder of the jobs.
+OUTPUT_SETTING = "newsprism.output.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "newsprism",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults plus ``conf``."""
@@ -54,7 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    """The output folder of ``job``: its own one under the folder that the setting
+    ``newsprism.output.dir`` names, where later runs go on from earlier ones. Without the
+    setting, a fresh folder for this run under the shared checkpoint folder."""
+    lasting = spark.conf.get(OUTPUT_SETTING, None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/{job}"
     return f"{checkpoint_root(spark)}/newsprism/{job}/{run_id or uuid.uuid4().hex}"
 
 

@@ -104,15 +104,14 @@ def api_rejects(responses: DataFrame) -> DataFrame:
     non-object body), then per element ``bad_article`` (not an object) and
     ``bad_source`` (source holds null or a non-object). ``pos`` is null for responses.
     """
-    parsed = parsed_responses(responses)
-    unknown = parsed.filter(~F.col("provider").isin(*KNOWN_PROVIDERS)).select(
-        "response_id", F.lit(None).cast("int").alias("pos"), F.lit("unknown_provider").alias("reason"))
-    bad_body = parsed.filter(F.col("provider").isin(*KNOWN_PROVIDERS) & (F.col("http_status") == 200)
-                             & ~_is_object(F.col("body_v"))).select(
-        "response_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason"))
-    bad_articles = (article_checks(article_elements(responses)).filter(F.col("reason").isNotNull())
-                    .select("response_id", F.col("pos").cast("int").alias("pos"), "reason"))
-    return unknown.unionByName(bad_body).unionByName(bad_articles)
+    known = F.col("provider").isin(*KNOWN_PROVIDERS)
+    usable = known & (F.col("http_status") == 200)
+    parsed = parsed_responses(responses).withColumn(
+        "response_reason", F.when(~known, F.lit("unknown_provider")).when(usable & ~_is_object(F.col("body_v")), F.lit("bad_body")))
+    articles = F.when(usable & F.col("response_reason").isNull(), F.try_variant_get("body_v", "$.articles", "array<variant>"))
+    rows = article_checks(parsed.select("response_id", "response_reason", F.posexplode_outer(articles).alias("pos", "art")))
+    reason = F.coalesce("response_reason", F.when(F.col("pos").isNotNull(), F.col("reason")))
+    return rows.select("response_id", "pos", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def dedup_url(url: Column | str = "url", link: Column | str = "link") -> Column:

@@ -4,7 +4,7 @@ Bodies are parsed with ``from_xml`` against an explicit item schema, keeping ele
 as written (entities decoded, CDATA verbatim, surrounding spaces kept). A document is
 usable when it is well-formed XML whose root element is ``rss``; the parser flags
 malformed text as a corrupt record, and two regular expressions check the root element
-and that nothing follows it. A bad document is rejected on its own; other feeds go on.
+and what follows it. A bad document is rejected on its own; other feeds go on.
 """
 
 from __future__ import annotations
@@ -16,16 +16,23 @@ from newsprism.functions.aggregates import first_per_key
 from newsprism.functions.text import url_hash_key
 from newsprism.functions.times import parse_rfc2822
 
-ITEM_SCHEMA = ("channel STRUCT<item: ARRAY<STRUCT<title: STRING, link: STRING, url: STRING, "
-               "description: STRING, pubDate: STRING>>>, _corrupt_record STRING")
+#: Elements of an item that are read. Each may be repeated; the first one counts.
+ITEM_FIELDS = ("title", "link", "url", "description", "pubDate")
+DOCUMENT_SCHEMA = (f"channel ARRAY<STRUCT<item: ARRAY<STRUCT<{', '.join(f'{f}: ARRAY<STRING>' for f in ITEM_FIELDS)}>>>>, "
+                   "_corrupt_record STRING")
 
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                 "ignoreSurroundingSpaces": "false"}
 
-# Prolog (declaration, processing instructions, comments, doctype) then the root's name.
-_ROOT_PATTERN = r"^\x{FEFF}?\s*(?:<\?[\s\S]*?\?>\s*|<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
-# Nothing but white space and comments may follow the root's end tag.
-_RSS_END_PATTERN = r"</rss\s*>(?:\s*<!--[\s\S]*?-->)*\s*\z"
+# Processing instructions and comments may stand before and after the root element.
+_MISC = r"<\?[\s\S]*?\?>|<!--[\s\S]*?-->"
+# A doctype may declare entities between brackets, in quotes that hold any character.
+_DOCTYPE = r"""<!DOCTYPE[^>\[]*+(?:\[(?:[^\]"'<]++|<!--[\s\S]*?-->|<|"[^"]*+"|'[^']*+')*+\]\s*)?>"""
+_ENTITY = r"""<!ENTITY\s+([\w.:-]+)\s+["']((?<=")[^"]*|(?<=')[^']*)["']"""
+_ROOT_PATTERN = rf"^\x{{FEFF}}?\s*(?:(?:{_MISC}|{_DOCTYPE})\s*)*<([A-Za-z_][\w.:-]*)"
+_RSS_END_PATTERN = rf"(?:</rss\s*>|<rss(?:\s[^<>]*)?/>)(?:\s*(?:{_MISC}))*\s*\z"
+# A second element behind the root.
+_SECOND_PATTERN = rf"</rss\s*>(?:\s*(?:{_MISC}))*\s*<[A-Za-z_]"
 
 
 def read_feed_files(spark: SparkSession, path: str, feed_name: str | None = None) -> DataFrame:
@@ -46,27 +53,41 @@ def read_feed_files(spark: SparkSession, path: str, feed_name: str | None = None
         F.col("value").alias("body"))
 
 
+def _resolved(body: Column) -> Column:
+    """The text with the entities that its doctype declares replaced by their values.
+
+    The parser knows only the five entities of XML. Values that refer to other declared
+    entities stay unresolved, so no document can grow without bound.
+    """
+    doctype = F.regexp_extract(body, _DOCTYPE, 0)
+    declared = F.arrays_zip(F.regexp_extract_all(doctype, F.lit(_ENTITY), F.lit(1)).alias("name"),
+                            F.regexp_extract_all(doctype, F.lit(_ENTITY), F.lit(2)).alias("value"))
+    replaced = F.aggregate(declared, body, lambda text, e: F.replace(text, F.concat(F.lit("&"), e["name"], F.lit(";")), e["value"]))
+    return F.when(body.contains("<!ENTITY"), replaced).otherwise(body)
+
+
 def classified_documents(documents: DataFrame) -> DataFrame:
-    """Documents with ``doc`` (the parsed feed) and ``reason`` (null when usable).
+    """Documents with ``reason`` (null when usable) and ``items``, those of all channels.
 
     Reasons: ``null_body``, ``malformed`` (not well-formed XML), ``not_rss`` (another
-    root element).
+    root element). Rejected documents have null items.
     """
-    parsed = documents.withColumn("doc", F.from_xml("body", ITEM_SCHEMA, _XML_OPTIONS))
+    parsed = documents.withColumn("doc", F.from_xml(_resolved(F.col("body")), DOCUMENT_SCHEMA, _XML_OPTIONS))
     root = F.regexp_extract("body", _ROOT_PATTERN, 1)
     corrupt = F.col("doc._corrupt_record").isNotNull() | (root == "")
     is_rss = root == "rss"
+    items = F.flatten(F.filter(F.transform("doc.channel", lambda c: c["item"]), lambda i: i.isNotNull()))
+    first_texts = F.transform(items, lambda i: F.struct(*[F.get(i[f], 0).alias(f) for f in ITEM_FIELDS]))
     return parsed.withColumn(
         "reason",
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(corrupt | (is_rss & ~F.col("body").rlike(_RSS_END_PATTERN)), F.lit("malformed"))
-        .when(~is_rss, F.lit("not_rss")))
+        .when(corrupt | (is_rss & (~F.col("body").rlike(_RSS_END_PATTERN) | F.col("body").rlike(_SECOND_PATTERN))), F.lit("malformed"))
+        .when(~is_rss, F.lit("not_rss"))).withColumn("items", F.when(F.col("reason").isNull(), first_texts)).drop("doc")
 
 
 def _items(documents: DataFrame) -> DataFrame:
-    usable = classified_documents(documents).filter(F.col("reason").isNull())
-    return usable.select("document_id", "feed_name", "fetched_at",
-                         F.posexplode("doc.channel.item").alias("pos", "item"))
+    return classified_documents(documents).select("document_id", "feed_name", "fetched_at",
+                                                  F.posexplode("items").alias("pos", "item"))
 
 
 def rss_items(documents: DataFrame) -> DataFrame:
@@ -92,11 +113,10 @@ def item_link(link: Column | str = "link", url: Column | str = "url") -> Column:
 
 def feed_rejects(documents: DataFrame) -> DataFrame:
     """Rejected documents (``pos`` null) and items without a link (``no_link``)."""
-    docs = (classified_documents(documents).filter(F.col("reason").isNotNull())
-            .select("document_id", F.lit(None).cast("int").alias("pos"), "reason"))
-    no_link = (rss_items(documents).filter(item_link().isNull())
-               .select("document_id", "pos", F.lit("no_link").alias("reason")))
-    return docs.unionByName(no_link)
+    rows = classified_documents(documents).select("document_id", "reason", F.posexplode_outer("items").alias("pos", "item"))
+    no_link = F.col("pos").isNotNull() & item_link("item.link", "item.url").isNull()
+    return rows.select("document_id", "pos", F.coalesce("reason", F.when(no_link, F.lit("no_link"))).alias("reason")).filter(
+        F.col("reason").isNotNull())
 
 
 def rss_poll_items(documents: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ def api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_responses")
 
 
+def api_followups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "api_followups")
+
+
 def feed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_documents")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.functions.json_text import parse_strict
+from newsprism.functions.json_text import object_fields, parse_strict
 from newsprism.functions.lexicon import Lexicon, title_category
 from newsprism.functions.text import url_hash_key
 from newsprism.schemas import API_EVENT_FIELDS, RSS_EVENT_FIELDS, WIRE_FIELDS
@@ -52,9 +52,10 @@ def classified_records(records: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("not_object")))
 
 
-def wire_field(event: Column, name: str) -> Column:
-    """A wire field as text: null when absent or JSON null, JSON text when not a string."""
-    return F.try_variant_get(event, f"$.{name}", "string")
+def wire_fields() -> Column:
+    """The wire fields of a record's value as texts: null when absent or JSON null, JSON
+    text when not a string."""
+    return object_fields(F.col("value").cast("string"), WIRE_FIELDS)
 
 
 def has_field(event: Column, name: str) -> Column:
@@ -66,8 +67,7 @@ def topic_decode(records: DataFrame) -> DataFrame:
     """Decodable records of the two ingest topics as typed event rows."""
     ok = classified_records(records).filter(F.col("reason").isNull())
     return ok.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-                     "channel", key_text().alias("key_text"),
-                     *[wire_field(F.col("event"), f).alias(f) for f in WIRE_FIELDS])
+                     "channel", key_text().alias("key_text"), wire_fields().alias("fields")).select("*", "fields.*").drop("fields")
 
 
 def topic_rejects(records: DataFrame) -> DataFrame:

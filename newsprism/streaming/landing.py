@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from newsprism.functions.times import iso_text
 from newsprism.operators.cards import SNAPSHOT_SIZE, latest_per_channel
 from newsprism.schemas import LANDED_LINE, WIRE_FIELDS
-from newsprism.sources.topics import classified_records, has_field, wire_field
-from newsprism.streaming.runner import drain, latest_version, start
+from newsprism.sources.topics import classified_records, has_field, wire_fields
+from newsprism.streaming.runner import drain, drop_old_versions, latest_version, start
 
 LANDING_COLUMNS = ("topic", "partition", "offset", "channel", *WIRE_FIELDS)
 
@@ -33,12 +33,11 @@ def landing_rows(records: DataFrame) -> DataFrame:
     otherwise it is the time the job read the record, as UTC ISO text.
     """
     ok = classified_records(records).filter(F.col("reason").isNull())
-    event = F.col("event")
-    fields = [wire_field(event, f).alias(f) for f in WIRE_FIELDS if f != "consumer_timestamp"]
-    consumed = (F.when(has_field(event, "consumer_timestamp"), wire_field(event, "consumer_timestamp"))
+    consumed = (F.when(has_field(F.col("event"), "consumer_timestamp"), F.col("fields.consumer_timestamp"))
                 .otherwise(iso_text(F.current_timestamp())))
-    return ok.select("topic", "partition", "offset", "channel", *fields,
-                     consumed.alias("consumer_timestamp"))
+    return ok.withColumn("fields", wire_fields()).select(
+        "topic", "partition", "offset", "channel",
+        *[f"fields.{f}" for f in WIRE_FIELDS if f != "consumer_timestamp"], consumed.alias("consumer_timestamp"))
 
 
 def landing_rejects(records: DataFrame) -> DataFrame:
@@ -126,8 +125,11 @@ def live_snapshot(spark: SparkSession, events: DataFrame, work: str, n: int = SN
     """Maintain per-channel snapshots of the ``n`` newest events from a landing stream.
 
     Versions live at ``{work}/versions/batch=<id>``; the ranked rows of each version are
-    kept beside it as Parquet so the next micro-batch can extend them.
+    kept beside it as Parquet so the next micro-batch can extend them. Of the versions that
+    this run wrote, the last few stay.
     """
+    written: list[int] = []
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         previous = _previous_rows(spark, f"{work}/rows", batch_id)
         merged = batch.select("channel", *WIRE_FIELDS)
@@ -137,6 +139,8 @@ def live_snapshot(spark: SparkSession, events: DataFrame, work: str, n: int = SN
         latest.write.mode("overwrite").parquet(f"{work}/rows/batch={batch_id:012d}")
         write_snapshot(latest, f"{work}/versions/batch={batch_id:012d}")
         latest.unpersist()
+        written.append(batch_id)
+        drop_old_versions(spark, written, [f"{work}/rows", f"{work}/versions"])
 
     query = start(events, f"{work}/checkpoint", foreach_batch=refresh, once=once)
     if once:

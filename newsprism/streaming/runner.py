@@ -95,6 +95,15 @@ def _files(spark: SparkSession, path: str):
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
 
 
+def drop_old_versions(spark: SparkSession, written: list[int], folders: list[str]) -> None:
+    """Delete all but the last few of the versions ``written`` by this run."""
+    while len(written) > KEPT_VERSIONS:
+        old = written.pop(0)
+        for folder in folders:
+            files, version = _files(spark, f"{folder}/batch={old:012d}")
+            files.delete(version, True)
+
+
 def publish_versions(output: str, views: dict[str, Callable[[DataFrame], DataFrame]]):
     """A ``foreachBatch`` function writing each view of the batch result to
     ``{output}/{view}/batch=<id>``. Of the versions that it wrote, the last few stay."""
@@ -108,11 +117,7 @@ def publish_versions(output: str, views: dict[str, Callable[[DataFrame], DataFra
         finally:
             batch.unpersist()
         written.append(batch_id)
-        while len(written) > KEPT_VERSIONS:
-            old = written.pop(0)
-            for name in views:
-                files, folder = _files(batch.sparkSession, f"{output}/{name}/batch={old:012d}")
-                files.delete(folder, True)
+        drop_old_versions(batch.sparkSession, written, [f"{output}/{name}" for name in views])
 
     return write
 

@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from newsprism import jobs
+from newsprism.session import OUTPUT_SETTING
 from newsprism.sources.feeds import read_feed_files, rss_items
-from newsprism.sources.topics import read_topic_files
+from newsprism.sources.tables import lexicon
 from newsprism.streaming import ingest, runner
 from newsprism.streaming.landing import union_events
 from tests.test_streams import _split_table
 
 
-def test_api_ingest_stream_sends_each_url_once(spark, odd, scratch):
-    from newsprism.sources.tables import lexicon
-    data = os.path.join(scratch, "data")
+def test_continuous_ingest_sends_each_url_once(spark, odd, scratch):
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
     _split_table(odd, data, "api_responses", 3)
-    records = ingest.api_ingest_records(runner.table_stream(spark, data, "api_responses", 1),
-                                        lexicon(spark, odd), horizon="90 days")
-    ingest.run_ingest(spark, records, f"{scratch}/work")
-    sent = read_topic_files(spark, f"{scratch}/work/topics")
-    batch = jobs.api_poll_ingest(spark, odd)
-    assert sent.count() == batch.count()
-    urls = sent.select(F.get_json_object("value", "$.url").alias("u"))
-    assert urls.filter(F.col("u").isNull() | (F.col("u") == "")).count() <= 1 + batch.filter(
-        F.col("url").isNull() | (F.col("url") == "")).count()
-
-
-def test_rss_ingest_stream_matches_batch_links(spark, odd, scratch):
-    data = os.path.join(scratch, "data")
     _split_table(odd, data, "feed_documents", 2)
-    records = ingest.rss_ingest_records(runner.table_stream(spark, data, "feed_documents", 1), "90 days")
-    ingest.run_ingest(spark, records, f"{scratch}/work")
-    sent = read_topic_files(spark, f"{scratch}/work/topics")
-    links = {json.loads(r["value"])["url"] for r in sent.collect()}
-    assert links == {r["link"] for r in jobs.rss_poll_ingest(spark, odd).collect()}
-    assert sent.filter(F.col("key") != F.substring(F.md5(F.get_json_object("value", "$.url")), 1, 8)).count() == 0
+
+    def run():
+        ingest.run_ingest(runner.table_stream(spark, data, "api_responses", 1),
+                          runner.table_stream(spark, data, "feed_documents", 1), lexicon(spark, odd), out)
+        return [r.asDict() for r in ingest.sent_records(spark, out).collect()]
+
+    sent = run()
+    want = {("news-api", r["dedup_url"]) for r in jobs.api_poll_ingest(spark, odd).collect()}
+    want |= {("news-rss", r["link"]) for r in jobs.rss_poll_ingest(spark, odd).collect()}
+    assert sorted((r["topic"], r["url"]) for r in sent) == sorted(want)
+    for r in sent:
+        if r["topic"] == "news-rss":
+            assert json.loads(r["value"])["url"] == r["url"] and r["key"] == hashlib.md5(r["url"].encode()).hexdigest()[:8]
+    rejects = spark.read.parquet(f"{out}/news-api/rejects")
+    assert rejects.count() == jobs.api_rejects(spark, odd).count()
+    assert len(run()) == len(sent)
+
+
+def test_lasting_output_folder_sends_nothing_twice(spark, odd, scratch):
+    spark.conf.set(OUTPUT_SETTING, scratch)
+    try:
+        assert jobs.rss_poll_ingest(spark, odd).count() > 0
+        assert jobs.rss_poll_ingest(spark, odd).count() == 0
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
 
 
 def test_union_events_aligns_channel_shapes(spark):

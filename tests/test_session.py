@@ -34,6 +34,7 @@ class _Context:
 class _Session:
     def __init__(self, master, configured=None):
         self.sparkContext = _Context(master, configured)
+        self.conf = _Conf({})
 
 
 def test_configured_folder_is_used():
