@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +28,57 @@ GROUP_PAGES = 256
 #: Elements whose content is never text of the page.
 SILENT = "script style noscript template svg textarea select button iframe object head title".split()
 #: Elements that surround an article, and those that hold it.
-AROUND = {"nav", "footer", "aside", "form", "dialog", "menu"}
+AROUND = {"nav", "footer", "aside", "dialog", "menu"}
 MAIN = {"article", "main"}
 #: Elements that end a block of text.
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
              "tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark surroundings of an article.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|menu|modal|"
-    r"nav\w*|newsletter|notices?|notification|popup|promo\w*|related|respond|search|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget)(?:$|[\s_-])", re.I)
+#: Words in a class, id or role that mark surroundings of an article: other content, which
+#: stays apart even where it holds articles of its own, and parts of the layout, which can
+#: also name a wrapper of the whole page.
+OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|respond|sponsor\w*)(?:$|[\s_-])", re.I)
+LAYOUT = re.compile(
+    r"(?:^|[\s_-])(?:banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|menu|modal|nav\w*|newsletter|notices?|"
+    r"notification|popup|search|share|sharing|sidebar|social|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Names that tell what an element has or allows, and what an article is filed under.
+STATES = re.compile(r"(?<!\S)(?:(?:has|with)-\S+|comments?-(?:open|closed))(?!\S)", re.I)
+TOPICS = re.compile(r"(?<!\S)(?:category|tag)-\S+", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TAGS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])[^>]*+>.*?(?:</(?P=silent)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>", re.S | re.I)
 
 
+class Element(NamedTuple):
+    """An open element: what it is, and the article (0: none, -1: set apart) its text counts for."""
+
+    name: str
+    parent: int
+    main: bool
+    around: bool
+    layout: bool
+    article: int
+
+
 def page_blocks(html: str) -> Iterator[tuple[str, str]]:
-    """The text blocks of a page in order, each ``main``, ``around`` or ``open``."""
-    stack: list[tuple[str, str]] = []
+    """The text blocks of a page in order, each ``main``, ``around`` or ``open``.
+
+    A layout mark does not count on the page's article and on what encloses it. That is
+    the article with the most running text, if no more of it stands outside all articles.
+    """
+    elements = [Element("", 0, False, False, False, 0)]
+    stack = [0]
     pieces: list[str] = []
+    blocks: list[tuple[int, str]] = []
     at = 0
 
-    def zone() -> str:
-        return stack[-1][1] if stack else "open"
-
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield zone(), text
+            blocks.append((stack[-1], text))
 
     for tag in TAGS.finditer(html):
         pieces.append(html[at:tag.start()])
@@ -67,28 +87,55 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
         if name == "br":
             pieces.append(" ")
         if name in BLOCKS:
-            yield from block()
+            block()
         if not name or name in VOID:
             continue
+        inside = elements[stack[-1]]
         if tag["end"]:
-            if any(name == opened for opened, _ in stack):
-                if name not in BLOCKS and zone() == "around":
-                    yield from block()
-                while stack.pop()[0] != name:
+            if any(name == elements[i].name for i in stack):
+                if name not in BLOCKS and (inside.around or inside.layout):
+                    block()
+                while elements[stack.pop()].name != name:
                     pass
             continue
-        named = " ".join(filter(None, (x for m in NAMES.findall(tag["more"] or "") for x in m))) if tag["more"] else ""
-        marked = bool(named) and name not in ("html", "body", "main") and bool(MARKS.search(named))
-        if zone() != "around" and (marked or name in AROUND or name == "header" and zone() == "open"):
+        other = layout = False
+        if tag["more"] and name not in ("html", "body", "main"):
+            named = STATES.sub("", " ".join(filter(None, (x for m in NAMES.findall(tag["more"]) for x in m))))
+            if name in MAIN:
+                named = TOPICS.sub("", named)
+            other, layout = bool(OTHER.search(named)), bool(LAYOUT.search(named))
+        around = inside.around or other or name in AROUND or name == "header" and not inside.main
+        layout = not around and (layout or name == "form")
+        main = not around and (inside.main or name in MAIN)
+        if (around and not inside.around) or layout or name in MAIN or (
+                name in BLOCKS and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "html", "body")):
             if name not in BLOCKS:
-                yield from block()
-            stack.append((name, "around"))
-        elif name in MAIN and zone() == "open":
-            stack.append((name, "main"))
-        elif name in BLOCKS and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "html", "body"):
-            stack.append((name, zone()))
+                block()
+            article = -1 if around else len(elements) if name in MAIN else -1 if layout else inside.article
+            elements.append(Element(name, stack[-1], main, around, layout, article))
+            stack.append(len(elements) - 1)
     pieces.append(html[at:])
-    yield from block()
+    block()
+
+    enclosing = set()
+    if any(e.layout for e in elements):
+        size = {e.article: (0, 0) for e in elements if e.article >= 0}
+        for i, text in blocks:
+            if (article := elements[i].article) >= 0:
+                words = len(text.split())
+                size[article] = size[article][0] + words * (words >= RUN), size[article][1] + words
+        outside = size.pop(0)
+        i = max(size, key=size.get, default=0)
+        if i and size[i][0] >= outside[0]:
+            while i:
+                enclosing.add(i)
+                i = elements[i].parent
+    zones: list[str] = []
+    for i, e in enumerate(elements):
+        hidden = e.around or e.layout and i not in enclosing or i and zones[e.parent] == "around"
+        zones.append("around" if hidden else "main" if e.main else "open")
+    for i, text in blocks:
+        yield zones[i], text
 
 
 def shared_words(pages: list[list[list[str]]]) -> list[np.ndarray]:

@@ -23,6 +23,19 @@ def test_broken_markup_does_not_stop_the_page():
     assert list(html_text.page_blocks("plain")) == [("open", "plain")]
 
 
+def test_layout_marks_around_the_article_do_not_hide_it():
+    story = "<h1>Harbour</h1><p>The old harbour opens again after nine long years of work.</p>"
+    want = "Harbour\nThe old harbour opens again after nine long years of work."
+    rest = """<div class="sidebar"><p>Most read</p><article>Teaser</article></div><div id="comments"><article>A reader wrote a comment
+    that is a good deal longer than the story on the harbour that it belongs to</article></div><div class="ad-slot">Buy</div>
+    <section class="related-posts"><article>Another story</article></section>"""
+    for start, end in (('<div class="content-sidebar-wrap"><article>', "</article>%s</div>"), ('<div class="has-sidebar"><article>', "</article>%s</div>"),
+                       ('<article class="post category-search comments-open">', "</article>%s"), ('<article class="social">', "%s</article>"),
+                       ('<form id="page"><main><div class="nav-fixed"><article>', "</article>%s</div></main></form>")):
+        assert text_of(start + story + end % rest) == want
+    assert text_of(f"<div>{story}</div>{rest}") == ""
+
+
 def test_runs_shared_by_pages_of_a_host_go_where_no_article_is_marked(spark):
     long = "only this page has these words in this order and no other page does"
     rows = [(i, f"https://a.example/{i}", f"<body>{MENU}<p>{long} {i} {i * 7} end{i}</p></body>", "x", 1) for i in range(4)]
