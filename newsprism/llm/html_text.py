@@ -2,13 +2,17 @@
 
 Markup tells the article and obvious surroundings apart. What it leaves open is decided
 by the host's other pages: the word streams of a group of pages are put into one suffix
-order, and long runs that occur on several pages are taken out as boilerplate.
+order, which shows how many of them have each run of words. Runs on a clear share of the
+pages are taken out as boilerplate.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -17,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.common import join_summary, settled
+from newsprism.llm.common import join_summary, settled, written
 
-#: Words in a row that must recur on another page to count as boilerplate; a power of 2.
+#: Words in a row that must recur on other pages to count as boilerplate; a power of 2.
 RUN = 8
-#: Pages of a host that are compared with each other. A larger host is split, so a run
-#: counts by its share of the host's pages, whatever their number.
+#: Boilerplate is on this share of a host's different pages, and on so many at least: less
+#: can be a quotation.
+SHARE, LEAST_PAGES = 0.25, 3
+#: Pages of a host that are put into one suffix order.
 GROUP_PAGES = 256
+_MIX = (0x1E3779B97F4A7C15, 0x3F58476D1CE4E5B9, 0x14D049BB133111EB)
 
 #: Elements whose content is never text of the page.
 SILENT = "script style noscript template svg textarea select button iframe object head title".split()
@@ -138,86 +145,134 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
         yield zones[i], text
 
 
-def shared_words(pages: list[list[list[str]]]) -> list[np.ndarray]:
-    """For each block of each page, which words lie in a run that another page has too.
+@lru_cache(1 << 17)
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def run_numbers(words: list[str]) -> np.ndarray:
+    """A number for each run of the words, in order; equal runs have equal numbers on all machines."""
+    numbers = np.fromiter(map(_number, words), np.int64, len(words))
+    for step, factor in enumerate(_MIX):
+        numbers = numbers[:-1 << step] * factor + numbers[1 << step:]
+    return numbers
+
+
+def run_pages(pages: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all different runs in the pages' blocks, and how many pages have each.
 
     All words are laid out in one stream, with a mark of its own after every page. The
     suffixes are ranked by their first word, then by two, four and eight words; suffixes
-    of one rank begin with the same run. A block shorter than a run counts if another
-    page has the same block.
+    of one rank begin with the same run. A block shorter than a run counts as a whole.
     """
-    numbers: dict = {}
+    places: dict = {}
     stream: list[int] = []
-    owner: list[int] = []
-    blocks: list[tuple[int, int, int]] = []
-    for page, texts in enumerate(pages):
-        for words in texts:
-            blocks.append((page, len(stream), len(words)))
-            stream += [numbers.setdefault(w, len(numbers)) for w in words]
-        stream += [numbers.setdefault((page, i), len(numbers)) for i in range(RUN)]
-        owner += [page] * (len(stream) - len(owner))
-    rank, pages_of, length = np.array(stream, np.int64), np.array(owner), 1
+    owners: list[int] = []
+    numbers: list[np.ndarray] = []
+    whole: list[bool] = []
+    short: Counter[int] = Counter()
+    for page, blocks in enumerate(pages):
+        words = [w for block in blocks for w in block]
+        stream += [places.setdefault(w, len(places)) for w in (*words, *((page, i) for i in range(RUN)))]
+        owners += [page] * (len(words) + RUN)
+        runs = run_numbers(words)
+        numbers += [runs, np.zeros(len(words) + RUN - len(runs), np.int64)]
+        whole += [True] * len(runs) + [False] * (len(words) + RUN - len(runs))
+        short.update({_number(" ".join(block)) for block in blocks if len(block) < RUN})
+    rank, length = np.array(stream, np.int64), 1
     while length < RUN:
         following = np.r_[rank[length:], np.zeros(length, np.int64)]
         rank = np.unique(rank * (rank.max() + 1) + following, return_inverse=True)[1]
         length *= 2
-    inside = np.zeros(len(stream) + 1, np.int64)
-    if len(stream):
-        order = np.argsort(rank, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(rank[order]) > 0])
-        several = pages_of[order][first] != np.maximum.reduceat(pages_of[order], first)
-        starts = np.flatnonzero(several[rank])
+    order = np.argsort(rank, kind="stable")
+    new_run = np.r_[True, np.diff(rank[order]) > 0]
+    new_page = new_run | np.r_[True, np.diff(np.array(owners)[order]) > 0]
+    first = np.flatnonzero(new_run)
+    counts, real = np.add.reduceat(new_page.astype(np.int64), first), np.array(whole)[order[first]]
+    return (np.r_[np.concatenate(numbers)[order[first]][real], np.array([*short], np.int64)],
+            np.r_[counts[real], np.array([*short.values()], np.int64)])
+
+
+def shared_words(pages: list[list[list[str]]], shared: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each block of each page, which words lie in one of the ``shared`` runs.
+
+    Without them, those are the runs that another of the pages has too. A block shorter
+    than a run counts if it is shared as a whole.
+    """
+    if shared is None:
+        runs, counts = run_pages(pages)
+        shared = runs[counts > 1]
+    found = []
+    for blocks in pages:
+        words = [w for block in blocks for w in block]
+        starts = np.flatnonzero(np.isin(run_numbers(words), shared))
+        inside = np.zeros(len(words) + 1, np.int64)
         inside[starts] += 1
         inside[starts + RUN] -= 1
-    covered = np.cumsum(inside) > 0
-    short: dict[tuple[int, ...], set[int]] = {}
-    for page, start, n in blocks:
-        if n < RUN:
-            short.setdefault(tuple(stream[start:start + n]), set()).add(page)
-    return [np.full(n, len(short[tuple(stream[start:start + n])]) > 1) if n < RUN else covered[start:start + n]
-            for _, start, n in blocks]
+        covered, at = np.cumsum(inside) > 0, 0
+        for block in blocks:
+            found.append(np.full(len(block), _number(" ".join(block)) in shared) if len(block) < RUN
+                         else covered[at:at + len(block)])
+            at += len(block)
+    return found
+
+
+def _boilerplate(rows: DataFrame) -> DataFrame:
+    """The runs (``runs``) that a clear share of the different pages of a host (``name``) have."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [list(page_blocks(page.as_py() or "")) for page in batch.column("html")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array([_number("\n".join(text for _, text in page)) for page in pages], pa.int64()),
+                 pa.array([[text for zone, text in page if zone != "main"] for page in pages], pa.list_(pa.string()))],
+                names=["host", "content", "texts"])
+
+    pages = written(rows.select("host", "html").mapInArrow(compared, "host string, content long, texts array<string>")
+                    .dropDuplicates(["host", "content"]))
+    hosts = settled(pages.groupBy(F.col("host").alias("name")).agg(F.count("*").alias("pages")))
+    groups = (F.col("pages") / GROUP_PAGES + 1).cast("int")
+
+    def counted(table: pa.Table) -> pa.Table:
+        runs, counts = run_pages([[text.split() for text in texts] for texts in table.column("texts").to_pylist()])
+        kept = counts >= max(LEAST_PAGES, table.num_rows * SHARE)
+        return pa.table({"host": pa.array([table.column("host")[0].as_py()] * int(kept.sum()), pa.string()),
+                         "run": runs[kept], "n": counts[kept]})
+
+    runs = join_summary(pages, hosts, F.col("host") == F.col("name")).select(
+        "host", F.pmod("content", groups).cast("int").alias("part"), "texts").groupBy("host", "part").applyInArrow(
+        counted, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n"))
+    return settled(runs.groupBy(F.col("host").alias("name")).agg(F.collect_list("run").alias("runs")))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: its blocks in order, one per line.
 
     A page's article is kept whole, also where other pages repeat it. On a page without
-    one, blocks that markup does not set apart are kept but for the runs that other
-    pages of the host share. Null and empty pages have an empty text. Repeated rows each
-    get a row; columns other than the three named are not read.
+    one, blocks that markup does not set apart are kept, but for the runs that a clear
+    share of the host's different pages have. Null and empty pages have an empty text. Repeated rows
+    each get a row; columns other than the three named are not read.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")).withColumn(
         "host", F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    hosts = settled(rows.groupBy(F.col("host").alias("name")).agg((F.count("*") / GROUP_PAGES + 1).cast("int").alias("groups")))
-    grouped = join_summary(rows, hosts, F.col("host") == F.col("name")).withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")).cast("int"))
     kind = rows.schema["page_id"].dataType.simpleString()
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text_of(page: str, runs: pa.Scalar) -> str:
+        blocks = list(page_blocks(page))
+        if runs.is_valid and any(zone == "open" for zone, _ in blocks):
+            rest = [text.split() for zone, text in blocks if zone != "main"]
+            shared = iter(shared_words([rest], runs.values.to_numpy()))
+            blocks = [(zone, text if zone == "main" else " ".join(w for w, s in zip(text.split(), next(shared), strict=True) if not s))
+                      for zone, text in blocks]
+        article = "\n".join(text for zone, text in blocks if zone == "main")
+        return article or "\n".join(text for zone, text in blocks if text and zone == "open")
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            article, others, around = [], [], []
-            for page in batch.column("html"):
-                blocks = list(page_blocks(page.as_py() or ""))
-                article.append("\n".join(text for zone, text in blocks if zone == "main"))
-                others.append([text for zone, text in blocks if zone == "open"])
-                around.append([text for zone, text in blocks if zone == "around"])
+            texts = [text_of(page.as_py() or "", runs) for page, runs in zip(batch.column("html"), batch.column("runs"), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "url", "host", "part")), pa.array(article, pa.string()),
-                 pa.array(others, pa.list_(pa.string())), pa.array(around, pa.list_(pa.string()))],
-                names=["page_id", "url", "host", "part", "article", "others", "around"])
-
-    def cleaned(table: pa.Table) -> pa.Table:
-        others, around = table.column("others").to_pylist(), table.column("around").to_pylist()
-        shared = iter(shared_words([[b.split() for b in (*o, *a)] for o, a in zip(others, around, strict=True)]))
-        texts = []
-        for article, mine, rest in zip(table.column("article").to_pylist(), others, around, strict=True):
-            left = [" ".join(w for w, s in zip(b.split(), next(shared), strict=True) if not s) for b in mine]
-            for _ in rest:
-                next(shared)
-            texts.append(article or "\n".join(filter(None, left)))
-        return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(texts, pa.string()),
-                         "n_chars": pa.array(map(len, texts), pa.int64())})
-
-    blocks = grouped.select("page_id", "url", "host", "part", "html").mapInArrow(
-        parsed, f"page_id {kind}, url string, host string, part int, article string, others array<string>, around array<string>")
-    return blocks.groupBy("host", "part").applyInArrow(cleaned, f"page_id {kind}, url string, text string, n_chars long")
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                names=["page_id", "url", "text", "n_chars"])
+
+    found = join_summary(rows, _boilerplate(rows), F.col("host") == F.col("name"), values=F.size("runs"))
+    return found.select("page_id", "url", "html", "runs").mapInArrow(
+        cleaned, f"page_id {kind}, url string, text string, n_chars long")

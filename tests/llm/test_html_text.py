@@ -50,6 +50,22 @@ def test_runs_shared_by_pages_of_a_host_go_where_no_article_is_marked(spark):
     assert html_text.main_text(spark.createDataFrame([], KIND)).count() == 0
 
 
+def texts_of(spark, bodies):
+    rows = [(i, f"https://a.example/{i}", f"<body>{body}</body>", "x", 1) for i, body in enumerate(bodies)]
+    return {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, KIND)).collect()}
+
+
+def own(i, n=12):
+    return " ".join(f"w{i}x{k}" for k in range(n))
+
+
+def test_copies_and_quotations_are_no_boilerplate(spark):
+    quoted = "a sentence of more than eight words that one other page quotes"
+    got = texts_of(spark, [f"{MENU}<p>{own(0)}</p>"] * 5 + [f"{MENU}<p>{own(i)} {quoted if i < 7 else ''}</p>" for i in range(5, 10)])
+    assert got == {i: own(0) if i < 5 else f"{own(i)} {quoted}" if i < 7 else own(i) for i in range(10)}
+    assert texts_of(spark, [f"<p>{own(0)}</p>"] * 2) == {0: own(0), 1: own(0)}
+
+
 def test_shared_runs_equal_a_plain_search():
     import random
     rng = random.Random(5)
