@@ -247,9 +247,9 @@ def _boilerplate(rows: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: its blocks in order, one per line.
 
-    A page's article is kept whole, also where other pages repeat it. On a page without
-    one, blocks that markup does not set apart are kept, but for the runs that a clear
-    share of the host's different pages have. Null and empty pages have an empty text. Repeated rows
+    A page's article is kept whole, also where other pages repeat it. Blocks that markup
+    does not set apart are kept beside it, but for the runs that a clear share of the
+    host's different pages have. Null and empty pages have an empty text. Repeated rows
     each get a row; columns other than the three named are not read.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")).withColumn(
@@ -263,8 +263,7 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
             shared = iter(shared_words([rest], runs.values.to_numpy()))
             blocks = [(zone, text if zone == "main" else " ".join(w for w, s in zip(text.split(), next(shared), strict=True) if not s))
                       for zone, text in blocks]
-        article = "\n".join(text for zone, text in blocks if zone == "main")
-        return article or "\n".join(text for zone, text in blocks if text and zone == "open")
+        return "\n".join(text for zone, text in blocks if text and zone != "around")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

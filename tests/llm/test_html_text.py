@@ -66,6 +66,11 @@ def test_copies_and_quotations_are_no_boilerplate(spark):
     assert texts_of(spark, [f"<p>{own(0)}</p>"] * 2) == {0: own(0), 1: own(0)}
 
 
+def test_open_blocks_stay_beside_an_article(spark):
+    got = texts_of(spark, [f"{MENU}<h1>Title {i}</h1><article>Teaser {i}</article><div>{own(i)}</div>" for i in range(4)])
+    assert got == {i: f"Title {i}\nTeaser {i}\n{own(i)}" for i in range(4)}
+
+
 def test_shared_runs_equal_a_plain_search():
     import random
     rng = random.Random(5)
