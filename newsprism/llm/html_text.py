@@ -2,8 +2,8 @@
 
 Markup tells the article and obvious surroundings apart. What it leaves open is decided
 by the host's other pages: the word streams of a group of pages are put into one suffix
-order, which shows how many of them have each run of words. Runs on a clear share of the
-pages are taken out as boilerplate.
+order, which shows how many of them have each run of words. These counts are added up
+over the host, and runs on a clear share of its pages are taken out as boilerplate.
 """
 
 from __future__ import annotations
@@ -230,18 +230,22 @@ def _boilerplate(rows: DataFrame) -> DataFrame:
     pages = written(rows.select("host", "html").mapInArrow(compared, "host string, content long, texts array<string>")
                     .dropDuplicates(["host", "content"]))
     hosts = settled(pages.groupBy(F.col("host").alias("name")).agg(F.count("*").alias("pages")))
+    least = F.greatest(F.lit(LEAST_PAGES), F.col("pages") * SHARE)
     groups = (F.col("pages") / GROUP_PAGES + 1).cast("int")
 
     def counted(table: pa.Table) -> pa.Table:
         runs, counts = run_pages([[text.split() for text in texts] for texts in table.column("texts").to_pylist()])
-        kept = counts >= max(LEAST_PAGES, table.num_rows * SHARE)
+        kept = counts >= table.column("least")[0].as_py()
         return pa.table({"host": pa.array([table.column("host")[0].as_py()] * int(kept.sum()), pa.string()),
                          "run": runs[kept], "n": counts[kept]})
 
+    # A host's only group knows the final counts; of other groups every run is needed.
     runs = join_summary(pages, hosts, F.col("host") == F.col("name")).select(
-        "host", F.pmod("content", groups).cast("int").alias("part"), "texts").groupBy("host", "part").applyInArrow(
+        "host", F.pmod("content", groups).cast("int").alias("part"), "texts",
+        F.when(groups == 1, least).otherwise(1).cast("double").alias("least")).groupBy("host", "part").applyInArrow(
         counted, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("n"))
-    return settled(runs.groupBy(F.col("host").alias("name")).agg(F.collect_list("run").alias("runs")))
+    return settled(join_summary(runs, hosts, F.col("host") == F.col("name")).where(F.col("n") >= least)
+                   .groupBy("name").agg(F.collect_list("run").alias("runs")))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

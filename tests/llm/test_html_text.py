@@ -71,6 +71,13 @@ def test_open_blocks_stay_beside_an_article(spark):
     assert got == {i: f"Title {i}\nTeaser {i}\n{own(i)}" for i in range(4)}
 
 
+def test_runs_are_counted_over_all_groups_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "GROUP_PAGES", 4)
+    often, seldom = "these nine words are on thirty of a hundred", "these nine words are on twenty of the pages"
+    got = texts_of(spark, [f"<p>{own(i)}</p><p>{often if i < 30 else seldom if i < 50 else own(-i)}</p>" for i in range(100)])
+    assert got == {i: own(i) if i < 30 else f"{own(i)}\n{seldom if i < 50 else own(-i)}" for i in range(100)}
+
+
 def test_shared_runs_equal_a_plain_search():
     import random
     rng = random.Random(5)
