@@ -102,15 +102,18 @@ def shares_of(model: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return best
 
 
-def _identified(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` (``text`` and columns to carry along) with the languages learned from ``docs``."""
+def _identified(docs: DataFrame, rows: DataFrame, unlabelled: str = UNKNOWN) -> DataFrame:
+    """``rows`` (``text`` and columns to carry along) with the languages learned from ``docs``.
+
+    If ``docs`` has no labels to learn from, texts with a letter are called ``unlabelled``.
+    """
     langs, model = learn(docs.where(~held_out(F.col("doc_id"))))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     carried = rows.drop("text").schema
 
     def named(text: str | None) -> tuple[str, float, list[str]]:
         if not langs or not has_letter(text):
-            return UNKNOWN, 0.0, []
+            return unlabelled if has_letter(text) else UNKNOWN, 0.0, []
         shares = shares_of(shared.value, trigram_cells(text))
         order = [i for i in np.argsort(-shares, kind="stable") if shares[i] > 0]
         return langs[order[0]], min(1.0, float(shares[order[0]])), [langs[i] for i in order]
@@ -144,7 +147,10 @@ def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; all their columns stay as they are."""
+    """The rows of ``docs`` whose text is in some language; all their columns stay as they are.
+
+    Without labels no language can be named, and every text with a letter stays.
+    """
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    found = _identified(_read(docs, doc_id, text, lang), docs.select(whole, F.col(text).alias("text")))
+    found = _identified(_read(docs, doc_id, text, lang), docs.select(whole, F.col(text).alias("text")), unlabelled="any")
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -1,6 +1,6 @@
 import zlib
 
-from newsprism.llm.languages import identify_languages
+from newsprism.llm.languages import identify_languages, keep_identified
 from tests.llm.texts import ODD
 
 WORDS = {"en": "the of and that with this from which have there", "fi": "ja on ei että hän oli mutta kuin niin tämä",
@@ -40,3 +40,9 @@ def test_mixed_texts_name_both_languages(spark):
 def test_no_labels_and_no_rows(spark):
     assert identify_languages(spark.createDataFrame([(1, "some text", None)], KIND)).first().lang_pred == "und"
     assert identify_languages(spark.createDataFrame([], KIND)).count() == 0
+
+
+def test_unlabelled_documents_are_kept(spark):
+    docs = spark.createDataFrame([(i, t, None) for i, t in ODD], KIND)
+    want = [(i, t, None) for i, t in ODD if any(map(str.isalpha, t or ""))]
+    assert [tuple(r) for r in keep_identified(docs).collect()] == want
