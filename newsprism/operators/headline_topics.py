@@ -2,8 +2,7 @@
 
 Headlines are turned into word-count vectors with Spark ML's ``CountVectorizer`` (the
 same trend words as the word counts), a ``LDA`` model is fitted with the online
-variational optimizer, which streams mini-batches of the documents rather than holding
-them in memory, and each article is assigned its most likely topic. Topics are then
+variational optimizer on all headlines in every step, and each article is assigned its most likely topic. Topics are then
 ranked by the articles assigned to them and described by their heaviest words.
 """
 
@@ -20,9 +19,6 @@ from newsprism.functions.text import title_words
 
 TOPICS = 8
 TERMS_PER_TOPIC = 8
-#: Share of the headlines in each of the fit's 8 steps, which see a headline four times on
-#: average and miss one in 250.
-SAMPLE_PER_STEP = 0.5
 
 
 def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, seed: int = 42,
@@ -33,16 +29,17 @@ def fit_headline_topics(events: DataFrame, lexicon: Lexicon, k: int = TOPICS, se
     """
     words = F.coalesce(title_words("title", lexicon.stopwords), F.array().cast("array<string>"))
     docs = events.select(words.alias("words"), "channel", "url").filter(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=2.0).fit(docs)
+    n_words = docs.select(F.explode("words").alias("word")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=2.0, vocabSize=max(1, n_words)).fit(docs)
     vectors = vectorizer.transform(docs)
-    # Every optimizer iteration samples the documents again; keep the sparse vectors
+    # Every optimizer iteration goes over the documents again; keep the sparse vectors
     # (small next to the text) instead of re-reading and re-tokenising the input, spread
     # over the cluster's cores since fitting and scoring are CPU-bound.
     parallelism = events.sparkSession.sparkContext.defaultParallelism
     if vectors.rdd.getNumPartitions() < parallelism:
         vectors = vectors.repartition(parallelism)
     vectors = vectors.persist()
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, subsamplingRate=SAMPLE_PER_STEP,
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, subsamplingRate=1.0,
               featuresCol="features").fit(vectors)
     return vectorizer, lda, vectors
 

@@ -106,6 +106,15 @@ def test_title_topic_model_ranks_topics_by_volume(spark, sf001):
     assert all(len(r["top_terms"]) > 0 for r in rows)
 
 
+def test_topic_fit_uses_every_headline_and_word(spark, sf001):
+    from newsprism.operators.headline_topics import fit_headline_topics
+    from newsprism.sources.tables import landed_events, lexicon
+    vectorizer, lda, vectors = fit_headline_topics(landed_events(spark, sf001), lexicon(spark, sf001), max_iter=1)
+    vectors.unpersist()
+    assert lda.getSubsamplingRate() == 1.0
+    assert vectorizer.getVocabSize() == jobs.word_counts(spark, sf001).count()
+
+
 def test_topic_to_landing_as_compressed_parquet(spark, odd, scratch):
     data = os.path.join(scratch, "data")
     _split_table(odd, data, "topic_records", 1)
