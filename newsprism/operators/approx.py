@@ -2,20 +2,13 @@
 
 * Distinct URLs per channel and day: HyperLogLog++ (``approx_count_distinct``) at 1%
   relative standard deviation; each task keeps a fixed-size register array per group.
-* Top words: every task summarises its words with the Misra-Gries algorithm in at most
-  ``capacity`` counters (Arrow batches through ``mapInPandas``); summaries are merged by
-  key and cut back to ``capacity``. Any word occurring more than ``n / capacity`` times
-  survives, so the candidate set holds every heavy word. One more pass counts just the
-  candidates, through a broadcast of at most ``capacity`` words, and the top 20 by that
-  count are returned.
+* Top words: Spark's frequent-items sketch (``approx_top_k``) over all headline words, with
+  at most ``capacity`` counters per task. Counts are exact while the different words fit.
 * Delay quantiles: the Greenwald-Khanna sketch of ``percentile_approx`` per channel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +20,8 @@ from newsprism.operators.words import exploded_words, ranked_top
 #: Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
-#: Counters per Misra-Gries summary (and the bound on broadcast candidates).
-SUMMARY_CAPACITY = 10_000
+#: Counters of the top-words sketch; a count is off by at most 3.5 / capacity of all words.
+SKETCH_CAPACITY = 100_000
 
 #: Accuracy of the quantile sketch (rank error at most n / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -46,37 +39,13 @@ def approx_distinct_urls(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
             .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls")))
 
 
-def _misra_gries(capacity: int):
-    """A ``mapInPandas`` function summarising a partition's words in ``capacity`` counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["word"].value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter and keep
-                # the positive ones: the Misra-Gries reduction.
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.astype("int64").values})
-
-    return summarise
-
-
-def heavy_word_candidates(words: DataFrame, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """At most ``capacity`` words including every word with more than n / capacity uses."""
-    partial = words.select("word").mapInPandas(_misra_gries(capacity), "word STRING, count BIGINT")
-    merged = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.col("count").desc(), F.col("word")).limit(capacity).select("word")
-
-
 def approx_top_words(events: DataFrame, lexicon: Lexicon, k: int = 20,
-                     capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """The k most frequent headline words from bounded-memory summaries."""
-    words = exploded_words(events, lexicon)
-    candidates = F.broadcast(heavy_word_candidates(words, capacity))
-    counted = words.join(candidates, "word").groupBy("word").agg(
-        F.count(F.lit(1)).cast("double").alias("approx_count"))
+                     capacity: int = SKETCH_CAPACITY) -> DataFrame:
+    """The k most frequent headline words from a bounded-memory sketch."""
+    # All items of the sketch are taken, so that ties at the end are settled by the word.
+    heavy = exploded_words(events, lexicon).agg(F.expr(f"approx_top_k(word, {capacity:d}, {capacity:d})").alias("top"))
+    counted = heavy.select(F.inline("top")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("approx_count"))
     return ranked_top(counted, k, count_col="approx_count").select("rank", "word", "approx_count")
 
 

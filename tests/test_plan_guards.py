@@ -1,4 +1,4 @@
-"""Plan guards for every job: no nested-loop or Cartesian join, Python only where intended."""
+"""Plan guards for every job: no nested-loop or Cartesian join, no Python."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ import pytest
 
 from newsprism import jobs
 
-#: Jobs allowed to run Python on executors, and why: Arrow-batched bounded summaries.
-PYTHON_ALLOWED = {"approx_top_words"}
-
 JOB_NAMES = sorted(name for name, fn in vars(jobs).items()
                    if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
                    and list(inspect.signature(fn).parameters) == ["spark", "base_dir"])
@@ -27,5 +24,4 @@ def smallest():
 def test_job_plan_has_no_quadratic_join_or_stray_python(spark, smallest, name):
     plan = getattr(jobs, name)(spark, smallest)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastNestedLoopJoin|CartesianProduct", plan)
-    if name not in PYTHON_ALLOWED:
-        assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|PythonUDF", plan)
+    assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|PythonUDF", plan)
