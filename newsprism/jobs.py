@@ -258,11 +258,11 @@ def topic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed events encoded back into keyed topic records and written per topic."""
-    work = work_dir(prepare(spark), "topic_encode")
-    topics.write_topic_files(topics.topic_encode(_events(spark, base_dir), _lexicon(spark, base_dir)),
-                             f"{work}/topics")
-    return topics.read_topic_files(spark, f"{work}/topics")
+    """Landed events encoded back into keyed topic records and written per topic, each
+    run to a folder of its own."""
+    folder = f"{work_dir(prepare(spark), 'topic_encode')}/run={uuid.uuid4().hex}"
+    topics.write_topic_files(topics.topic_encode(_events(spark, base_dir), _lexicon(spark, base_dir)), folder)
+    return topics.read_topic_files(spark, folder)
 
 
 def topic_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     lasting = spark.conf.get(OUTPUT_SETTING, None)
     if lasting:
         return f"{lasting.rstrip('/')}/{job}"
+    return scratch_dir(spark, job, run_id)
+
+
+def scratch_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+    """A fresh folder for tables that only this run reads, under the shared checkpoint
+    folder: a lasting output folder never holds them, so a later run never meets them."""
     return f"{checkpoint_root(spark)}/newsprism/{job}/{run_id or uuid.uuid4().hex}"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newsprism.session import checkpoint_root, ensure_checkpoint_dir, work_dir
+from newsprism.session import OUTPUT_SETTING, checkpoint_root, ensure_checkpoint_dir, scratch_dir, work_dir
 
 
 class _Conf:
@@ -52,3 +52,15 @@ def test_local_mode_gets_a_temporary_folder():
     session = _Session("local[2]")
     folder = ensure_checkpoint_dir(session)
     assert folder and session.sparkContext.getCheckpointDir() == folder
+
+
+def test_a_lasting_output_folder_holds_no_intermediate_tables(spark, odd, scratch):
+    from newsprism import jobs
+    spark.conf.set(OUTPUT_SETTING, scratch)
+    try:
+        assert work_dir(spark, "job") == work_dir(spark, "job") == f"{scratch}/job"
+        assert scratch_dir(spark, "job") != scratch_dir(spark, "job")
+        assert scratch not in scratch_dir(spark, "job")
+        assert jobs.topic_encode(spark, odd).count() == jobs.topic_encode(spark, odd).count()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
