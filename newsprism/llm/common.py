@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.session import ensure_checkpoint_dir, work_dir
+from newsprism.session import ensure_checkpoint_dir, scratch_dir
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,7 +39,7 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    folder = work_dir(spark, "steps")
+    folder = scratch_dir(spark, "steps")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
