@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.llm import bpe, languages, mixing, near_dedup, secret_scan
 from newsprism.llm.common import table
-from newsprism.session import ensure_checkpoint_dir, work_dir
+from newsprism.session import ensure_checkpoint_dir, scratch_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of the finished corpus."""
     ensure_checkpoint_dir(spark)
-    folder, docs = work_dir(spark, "corpus"), table(spark, sf_dir, "documents")
+    folder, docs = scratch_dir(spark, "corpus"), table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
