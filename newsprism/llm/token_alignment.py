@@ -60,10 +60,11 @@ def shared_ends(left: np.ndarray, right: np.ndarray, last: np.ndarray) -> np.nda
         down, up = np.where(below, probe, down), np.where(below, up, probe + 1)
         hit = right[np.searchsorted(right, left[probe])] == left[probe]
         found.append(probe[hit])
-        halves = np.r_[low[hit], up[hit]], np.r_[down[hit], high[hit]]
-        centre = (halves[0] + halves[1]) // 2
-        low, high, middle, down, up = (np.r_[x[~hit], y] for x, y in zip(
-            (low, high, middle, down, up), (*halves, centre, centre, centre), strict=True))
+        # Both halves take the place of the interval, which keeps all of them in order.
+        low, high, middle, down, up, split = (np.repeat(x, 1 + hit) for x in (low, high, middle, down, up, hit))
+        right_half = np.flatnonzero(split)[1::2]
+        high[right_half - 1], low[right_half] = down[right_half - 1], up[right_half]
+        middle[split] = down[split] = up[split] = (low[split] + high[split]) // 2
 
 
 class Aligner:
