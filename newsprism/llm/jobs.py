@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsprism.llm import bpe, byte_dedup, html_text, languages, mixing, near_dedup, repetition, secret_scan, sharding, vector_search
+from newsprism.llm import (bpe, byte_dedup, html_text, languages, mixing, near_dedup, pieces, repetition, secret_scan,
+                           sharding, token_alignment, vector_search)
 from newsprism.llm.common import table
 
 
@@ -58,3 +59,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages that occurred before."""
     return byte_dedup.remove_repeats(table(spark, base_dir, "documents")).drop("kept")
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece count and checksums of every document's ids, decoded text and source spans."""
+    return pieces.encode_pieces(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_documents(table(spark, base_dir, "documents"))
