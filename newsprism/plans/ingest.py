@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.lexicon import Lexicon
 from newsprism.functions.times import iso_text
-from newsprism.sources.api import (KNOWN_PROVIDERS, api_poll_articles, api_rejects, article_checks,
-                                  parsed_responses)
-from newsprism.sources.feeds import (classified_documents, feed_rejects, item_link, rss_poll_items)
+from newsprism.sources.api import (KNOWN_PROVIDERS, accepted, api_poll_articles, article_checks, classified_articles,
+                                  first_articles, parsed_responses)
+from newsprism.sources.feeds import classified_documents, classified_items, first_items, item_link, rss_poll_items
 from newsprism.sources.topics import API_TOPIC, RSS_TOPIC, write_to_kafka
 
 API_EVENT_COLUMNS = ("title", "description", "url", "image", "source", "published_at")
@@ -73,6 +73,11 @@ def rss_topic_records(items: DataFrame) -> DataFrame:
     return items.select(F.lit(RSS_TOPIC).alias("topic"), "key", value.alias("value"))
 
 
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Id, position and reason of what was not accepted."""
+    return parsed.filter(F.col("reason").isNotNull()).select(parsed.columns[0], "pos", "reason")
+
+
 def _write_outputs(records: DataFrame, rejects: DataFrame, sent: DataFrame, out: str, run_id: str,
                    kafka_servers: str | None) -> None:
     if kafka_servers:
@@ -87,10 +92,11 @@ def _write_outputs(records: DataFrame, rejects: DataFrame, sent: DataFrame, out:
 def run_api_ingest(spark: SparkSession, responses: DataFrame, lexicon: Lexicon, out: str,
                    run_id: str, kafka_servers: str | None = None) -> DataFrame:
     """One API ingest run; returns the articles it sent (read back from its output)."""
-    kept = api_poll_articles(responses, lexicon).persist()
+    parsed = classified_articles(responses).checkpoint()
+    kept = first_articles(accepted(parsed), lexicon).persist()
     new = _unsent(spark, kept, f"{out}/sent", "dedup_url", run_id).persist()
     try:
-        _write_outputs(api_topic_records(new), api_rejects(responses), new.select("dedup_url"),
+        _write_outputs(api_topic_records(new), rejected(parsed), new.select("dedup_url"),
                        out, run_id, kafka_servers)
         new.write.mode("overwrite").parquet(f"{out}/articles/run={run_id}")
     finally:
@@ -102,10 +108,11 @@ def run_api_ingest(spark: SparkSession, responses: DataFrame, lexicon: Lexicon,
 def run_rss_ingest(spark: SparkSession, documents: DataFrame, out: str, run_id: str,
                    kafka_servers: str | None = None) -> DataFrame:
     """One RSS ingest run; returns the items it sent (read back from its output)."""
-    kept = rss_poll_items(documents).persist()
+    parsed = classified_items(documents).checkpoint()
+    kept = first_items(accepted(parsed)).persist()
     new = _unsent(spark, kept, f"{out}/sent", "link", run_id).persist()
     try:
-        _write_outputs(rss_topic_records(new), feed_rejects(documents), new.select("link"),
+        _write_outputs(rss_topic_records(new), rejected(parsed), new.select("link"),
                        out, run_id, kafka_servers)
         new.write.mode("overwrite").parquet(f"{out}/items/run={run_id}")
     finally:

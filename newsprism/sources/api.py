@@ -70,7 +70,11 @@ def article_checks(elements: DataFrame) -> DataFrame:
 
 def normalise_articles(elements: DataFrame) -> DataFrame:
     """Accepted article elements as normalised rows (see ``ARTICLE_COLUMNS``)."""
-    checked = article_checks(elements).filter(F.col("reason").isNull())
+    return article_checks(elements).filter(F.col("reason").isNull()).select(*_article_columns())
+
+
+def _article_columns() -> list[Column]:
+    """The normalised columns of an article element."""
     empty = F.lit("")
     source_v = _get(F.col("art"), "$.source")
     name_v = _get(F.col("art"), "$.source.name")
@@ -80,8 +84,8 @@ def normalise_articles(elements: DataFrame) -> DataFrame:
     image = F.when(F.col("provider") == "newsapi", _field(F.col("art"), "$.urlToImage", empty)) \
         .otherwise(_field(F.col("art"), "$.image", empty))
     published_raw = _field(F.col("art"), "$.publishedAt", empty)
-    return checked.select(
-        "response_id", F.col("pos").cast("int").alias("pos"), "provider", "fetched_at",
+    return [
+        F.col("response_id"), F.col("pos").cast("int").alias("pos"), F.col("provider"), F.col("fetched_at"),
         _field(F.col("art"), "$.title", empty).alias("title"),
         _field(F.col("art"), "$.description", empty).alias("description"),
         _field(F.col("art"), "$.url", empty).alias("url"),
@@ -89,7 +93,7 @@ def normalise_articles(elements: DataFrame) -> DataFrame:
         image.alias("image"),
         source.alias("source"),
         published_raw.alias("published_raw"),
-        parse_instant(published_raw).alias("published_at"))
+        parse_instant(published_raw).alias("published_at")]
 
 
 def api_articles(responses: DataFrame) -> DataFrame:
@@ -97,21 +101,35 @@ def api_articles(responses: DataFrame) -> DataFrame:
     return normalise_articles(article_elements(responses))
 
 
-def api_rejects(responses: DataFrame) -> DataFrame:
-    """Rejected responses and articles with a reason, checked in order.
+def classified_articles(responses: DataFrame) -> DataFrame:
+    """All responses from one parse of their bodies: a row per article element, normalised,
+    and one per response without any (``pos`` null). ``reason`` tells why one is rejected.
 
-    ``unknown_provider`` (any status), then ``bad_body`` (200 with a null, non-JSON or
-    non-object body), then per element ``bad_article`` (not an object) and
-    ``bad_source`` (source holds null or a non-object). ``pos`` is null for responses.
+    Reasons, checked in order: ``unknown_provider`` (any status), then ``bad_body`` (200
+    with a null, non-JSON or non-object body), then per element ``bad_article`` (not an
+    object) and ``bad_source`` (source holds null or a non-object).
     """
     known = F.col("provider").isin(*KNOWN_PROVIDERS)
     usable = known & (F.col("http_status") == 200)
     parsed = parsed_responses(responses).withColumn(
-        "response_reason", F.when(~known, F.lit("unknown_provider")).when(usable & ~_is_object(F.col("body_v")), F.lit("bad_body")))
+        "response_reason", F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_provider"))
+        .when(usable & ~_is_object(F.col("body_v")), F.lit("bad_body")))
     articles = F.when(usable & F.col("response_reason").isNull(), F.try_variant_get("body_v", "$.articles", "array<variant>"))
-    rows = article_checks(parsed.select("response_id", "response_reason", F.posexplode_outer(articles).alias("pos", "art")))
+    rows = article_checks(parsed.select("response_id", "provider", "fetched_at", "response_reason",
+                                        F.posexplode_outer(articles).alias("pos", "art")))
     reason = F.coalesce("response_reason", F.when(F.col("pos").isNotNull(), F.col("reason")))
-    return rows.select("response_id", "pos", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return rows.select(*_article_columns(), reason.alias("reason"))
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """The usable articles or items among classified ones."""
+    return classified.filter(F.col("reason").isNull() & F.col("pos").isNotNull()).drop("reason")
+
+
+def api_rejects(responses: DataFrame) -> DataFrame:
+    """Rejected responses (``pos`` null) and articles with the reason; see
+    :func:`classified_articles`."""
+    return classified_articles(responses).filter(F.col("reason").isNotNull()).select("response_id", "pos", "reason")
 
 
 def dedup_url(url: Column | str = "url", link: Column | str = "link") -> Column:
@@ -126,7 +144,12 @@ def api_poll_articles(responses: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Order: ``fetched_at, response_id, pos``. Columns as the news-api topic carries them.
     """
-    articles = api_articles(responses).withColumn("dedup_url", dedup_url())
+    return first_articles(api_articles(responses), lexicon)
+
+
+def first_articles(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The first of the given articles per dedup URL, see :func:`api_poll_articles`."""
+    articles = articles.withColumn("dedup_url", dedup_url())
     first = first_per_key(articles, "dedup_url", ["fetched_at", "response_id", "pos"],
                           ["provider", "title", "description", "url", "image", "source",
                            "published_raw"])

@@ -90,18 +90,21 @@ def _items(documents: DataFrame) -> DataFrame:
                                                   F.posexplode("items").alias("pos", "item"))
 
 
+def _item_columns() -> list[Column]:
+    """The columns of an exploded item."""
+    return [F.col("document_id"), F.col("pos").cast("int").alias("pos"), F.col("feed_name"), F.col("fetched_at"),
+            F.col("item.title").alias("title"), F.col("item.link").alias("link"), F.col("item.url").alias("url"),
+            F.col("item.description").alias("summary"), F.col("item.pubDate").alias("published_raw"),
+            parse_rfc2822(F.col("item.pubDate")).alias("published_at")]
+
+
 def rss_items(documents: DataFrame) -> DataFrame:
     """One row per item of every usable document, repeats across fetches included.
 
     ``published_at`` is the RFC 2822 ``pubDate`` as a UTC instant (null when invalid,
     empty or absent); ``published_raw`` keeps the text.
     """
-    return _items(documents).select(
-        "document_id", F.col("pos").cast("int").alias("pos"), "feed_name", "fetched_at",
-        F.col("item.title").alias("title"), F.col("item.link").alias("link"),
-        F.col("item.url").alias("url"), F.col("item.description").alias("summary"),
-        F.col("item.pubDate").alias("published_raw"),
-        parse_rfc2822(F.col("item.pubDate")).alias("published_at"))
+    return _items(documents).select(*_item_columns())
 
 
 def item_link(link: Column | str = "link", url: Column | str = "url") -> Column:
@@ -111,12 +114,19 @@ def item_link(link: Column | str = "link", url: Column | str = "url") -> Column:
     return F.coalesce(F.nullif(link, F.lit("")), F.nullif(url, F.lit("")))
 
 
+def classified_items(documents: DataFrame) -> DataFrame:
+    """All documents from one parse: a row per item, and one per document without any
+    (``pos`` null), with the ``reason`` for which one is rejected: that of the document, or
+    ``no_link``."""
+    rows = classified_documents(documents).select("document_id", "feed_name", "fetched_at", "reason",
+                                                  F.posexplode_outer("items").alias("pos", "item"))
+    no_link = F.col("pos").isNotNull() & item_link("item.link", "item.url").isNull()
+    return rows.select(*_item_columns(), F.coalesce("reason", F.when(no_link, F.lit("no_link"))).alias("reason"))
+
+
 def feed_rejects(documents: DataFrame) -> DataFrame:
     """Rejected documents (``pos`` null) and items without a link (``no_link``)."""
-    rows = classified_documents(documents).select("document_id", "reason", F.posexplode_outer("items").alias("pos", "item"))
-    no_link = F.col("pos").isNotNull() & item_link("item.link", "item.url").isNull()
-    return rows.select("document_id", "pos", F.coalesce("reason", F.when(no_link, F.lit("no_link"))).alias("reason")).filter(
-        F.col("reason").isNotNull())
+    return classified_items(documents).filter(F.col("reason").isNotNull()).select("document_id", "pos", "reason")
 
 
 def rss_poll_items(documents: DataFrame) -> DataFrame:
@@ -126,7 +136,12 @@ def rss_poll_items(documents: DataFrame) -> DataFrame:
     empty or absent ``pubDate`` reads as the fetch time, an invalid one as null. ``key``
     is the link's 32-bit hash, the news-rss partition key.
     """
-    items = rss_items(documents).withColumn("link", item_link()).filter(F.col("link").isNotNull())
+    return first_items(rss_items(documents))
+
+
+def first_items(items: DataFrame) -> DataFrame:
+    """The first of the given items per link, see :func:`rss_poll_items`."""
+    items = items.withColumn("link", item_link()).filter(F.col("link").isNotNull())
     first = first_per_key(items, "link", ["fetched_at", "document_id", "pos"],
                           ["feed_name", "title", "summary", "published_raw", "published_at"])
     no_date = F.col("published_raw").isNull() | (F.col("published_raw") == "")
