@@ -7,6 +7,7 @@ themselves take DataFrames and can be reused on streams or other sources.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from newsprism import schemas
 from newsprism.operators import (approx, articles, cards, dedup, followups, headline_topics, quality, shares,
                                  stories, trends, volume, words)
-from newsprism.plans import ingest, report, storage
+from newsprism.plans import dashboard_run, ingest, report, retention, storage, trend_history
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, snapshots, tables, topics
 from newsprism.streaming import aggregates, landing, runner
@@ -380,6 +381,28 @@ def dashboard_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.dashboard_payload(spark, f"{work}/report/latest", f"{work}/snapshots")
 
 
+def incremental_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trend report as it stood after every landing day, from stored daily counts."""
+    table = f"{work_dir(prepare(spark), 'incremental_trend_report')}/counts"
+    trend_history.store_counts(_events(spark, base_dir), _lexicon(spark, base_dir), table)
+    return trend_history.report_history(spark, table)
+
+
+def raw_to_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw API responses and RSS documents to one published dashboard document."""
+    root = work_dir(prepare(spark), "raw_to_dashboard")
+    return dashboard_run.run_to_dashboard(spark, tables.api_responses(spark, base_dir), tables.feed_documents(spark, base_dir),
+                                          _lexicon(spark, base_dir), root)
+
+
+def landing_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the events in an area of this run, drop the days older than a week before
+    1 May 2026, and return every day with its rows and whether it expired."""
+    area = retention.LandingArea(prepare(spark), f"{work_dir(spark, 'landing_retention')}/run={uuid.uuid4().hex}")
+    area.land(_events(spark, base_dir))
+    return area.expire(dt.date(2026, 5, 1))
+
+
 def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the landed rows as Parquet partitioned by channel and fetch date."""
     work = work_dir(prepare(spark), "landing_compaction")
