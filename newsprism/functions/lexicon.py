@@ -1,22 +1,24 @@
 """Word lists of the jobs: stopwords and the two keyword classifiers.
 
-The lists live in a small table (``word_list, priority, category, keyword``). They are
-configuration, not data: a few dozen rows that do not grow with the news. A job reads
-them once and compiles them into column expressions (an ``IN`` set for stopwords, an
-ordered ``CASE WHEN`` of ``contains`` tests for categories), which keeps classification
-inside whole-stage code generation with no join and no Python in the hot path.
+The lists live in a table (``word_list, priority, category, keyword``). They are
+configuration, not data: they do not grow with the news. A job reads them once and
+compiles them into column expressions (an ``IN`` set for stopwords, an ordered ``CASE
+WHEN`` of ``contains`` tests for categories), which keeps classification inside
+whole-stage code generation. A list of more than a thousand keywords is searched with an
+automaton instead, which reads a text once however many keywords there are.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Upper bound on lexicon rows compiled into expressions. A larger list is not a word
-#: list any more and should be joined, not compiled.
-MAX_LEXICON_ROWS = 5_000
+#: Keywords up to which a list is compiled into one test each.
+MAX_COMPILED = 1_000
 
 #: Category of text no keyword matches.
 GENERAL = "general"
@@ -64,16 +66,43 @@ class Lexicon:
 
     @classmethod
     def from_dataframe(cls, df: DataFrame) -> Lexicon:
-        """Read a lexicon table, refusing one too large to compile into expressions."""
-        rows = (df.select("word_list", "priority", "category", "keyword")
-                .limit(MAX_LEXICON_ROWS + 1).collect())
-        if len(rows) > MAX_LEXICON_ROWS:
-            raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} rows")
-        return cls.from_rows([tuple(r) for r in rows])
+        """Read a lexicon table."""
+        return cls.from_rows(df.select("word_list", "priority", "category", "keyword").collect())
+
+
+#: Automata that a worker has built, by the checksum of their keywords.
+_automata: dict[str, object] = {}
+
+
+def _searched_category(lowered: Column, categories) -> Column:
+    """The first category with a keyword in the text, by one search for all keywords."""
+    ranks: dict[str, int] = {}
+    for rank, (_, keywords) in enumerate(categories):
+        for keyword in keywords:
+            ranks.setdefault(keyword, rank)
+    names = [category for category, _ in categories] + [GENERAL]
+    # The empty keyword is in every text.
+    everywhere = ranks.pop("", len(categories))
+    key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
+    @F.pandas_udf("string")
+    def category(texts: pd.Series) -> pd.Series:
+        import ahocorasick
+        if key not in _automata:
+            _automata[key] = ahocorasick.Automaton()
+            for keyword, rank in ranks.items():
+                _automata[key].add_word(keyword, rank)
+            _automata[key].make_automaton()
+        search = _automata[key].iter
+        return texts.map(lambda text: names[min([everywhere, *(rank for _, rank in search(text))])])
+
+    return F.when(lowered.isNull(), F.lit(GENERAL)).otherwise(category(F.coalesce(lowered, F.lit(""))))
 
 
 def _category(text: Column, categories) -> Column:
     lowered = F.lower(text)
+    if sum(len(keywords) for _, keywords in categories) > MAX_COMPILED:
+        return _searched_category(lowered, categories)
     expr = None
     for category, keywords in categories:
         test = None
