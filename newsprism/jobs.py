@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism import schemas
-from newsprism.operators import (approx, articles, cards, dedup, followups, headline_topics, quality, shares,
+from newsprism.operators import (approx, articles, cards, dedup, drilldown, followups, headline_topics, quality, shares,
                                  stories, trends, volume, words)
 from newsprism.plans import dashboard_run, ingest, report, retention, storage, trend_history
 from newsprism.session import prepare, work_dir
@@ -22,6 +22,7 @@ from newsprism.sources import api, feeds, snapshots, tables, topics
 from newsprism.streaming import aggregates, landing, runner
 from newsprism.streaming import dedup as streaming_dedup
 from newsprism.streaming import ingest as streaming_ingest
+from newsprism.streaming import stories as streaming_stories
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,6 +102,11 @@ def topic_partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     return shares.topic_partition_skew(tables.topic_records(prepare(spark), base_dir))
 
 
+def coverage_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and URLs by source, category and hour, at every level of detail."""
+    return drilldown.coverage_drilldown(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
 # Volume ---------------------------------------------------------------------------------
 
 def hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -360,6 +366,19 @@ def live_snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.latest_snapshot_rows(spark, work)
 
 
+def channel_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream; which channel had each article first, and by how long."""
+    work = work_dir(prepare(spark), "channel_lead_times")
+    streaming_stories.store_first_fetches(runner.table_stream(spark, base_dir, "landed_events"), work)
+    return streaming_stories.channel_lead_times(spark, work)
+
+
+def finished_stories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the landing stream into a table of stories that have gone quiet."""
+    work = work_dir(prepare(spark), "finished_stories")
+    return streaming_dedup.run_dedup(spark, streaming_stories.finished_stories(runner.table_stream(spark, base_dir, "landed_events")), work)
+
+
 # Reports and storage --------------------------------------------------------------------
 
 def trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
