@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from newsprism.functions.text import normalise_headline
 
-#: Safety bound on propagation rounds. With pointer jumping the rounds grow with the
-#: logarithm of a story's longest headline chain, so this is far above any real need.
-MAX_ROUNDS = 200
-
 
 def url_headline_edges(events: DataFrame) -> DataFrame:
     """Distinct ``(url, headline)`` links; URLs must be non-empty, headlines non-empty."""
@@ -34,8 +30,12 @@ def url_headline_edges(events: DataFrame) -> DataFrame:
             .distinct())
 
 
-def story_clusters(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per distinct non-empty URL: ``url, cluster_url, cluster_size``."""
+def story_clusters(events: DataFrame) -> DataFrame:
+    """One row per distinct non-empty URL: ``url, cluster_url, cluster_size``.
+
+    Labels only ever fall, so the rounds end by themselves, however long a story's chain
+    of headlines is.
+    """
     urls = (events.filter(F.col("url").isNotNull() & (F.col("url") != ""))
             .select("url").distinct())
     # Only headlines carried by two or more URLs link anything; the rest (most of them)
@@ -44,7 +44,7 @@ def story_clusters(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     shared = all_edges.groupBy("headline").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
     edges = all_edges.join(shared.select("headline"), "headline", "left_semi").checkpoint()
     labels = edges.select("url").distinct().withColumn("label", F.col("url")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         headline_label = (edges.join(labels, "url").groupBy("headline")
                           .agg(F.min("label").alias("hlabel")))
         proposed = (edges.join(headline_label, "headline").groupBy("url")
@@ -61,8 +61,6 @@ def story_clusters(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         labels = updated.select("url", "label")
         if updated.filter("changed").isEmpty():
             break
-    else:
-        raise RuntimeError(f"story labels did not settle within {max_rounds} rounds")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     linked = labels.join(sized, "label").select("url", F.col("label").alias("cluster_url"), "cluster_size")
     alone = urls.join(labels, "url", "left_anti").select(

@@ -115,13 +115,16 @@ def recent_top_words(events: DataFrame, lexicon: Lexicon, k: int = TOP_WORDS,
 
 
 def _pairs_of(sorted_words):
-    """All (a, b) with a before b in a sorted array of distinct words."""
-    n = F.size(sorted_words)
-    return F.when(n >= 2, F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(sorted_words, i + 1, n - i),
-                              lambda b: F.struct(F.element_at(sorted_words, i).alias("word_a"),
-                                                 b.alias("word_b"))))))
+    """All (a, b) with a before b in a sorted array of distinct words.
+
+    The array is bound once, as the only element of another; inside the loops it would
+    otherwise be computed again for every pair.
+    """
+    def pairs(words):
+        return F.flatten(F.transform(words, lambda a, i: F.transform(
+            F.slice(words, i + 2, F.size(words)), lambda b: F.struct(a.alias("word_a"), b.alias("word_b")))))
+
+    return F.flatten(F.transform(F.array(sorted_words), pairs))
 
 
 def word_pairs(events: DataFrame, lexicon: Lexicon, k: int = TOP_PAIRS,

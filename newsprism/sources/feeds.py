@@ -53,17 +53,43 @@ def read_feed_files(spark: SparkSession, path: str, feed_name: str | None = None
         F.col("value").alias("body"))
 
 
+#: Rounds in which entities that refer to others are resolved, and the longest value that
+#: is: a few short declarations could otherwise stand for text without bound.
+_ENTITY_ROUNDS, _LONGEST_ENTITY = 4, 10_000
+
+
+def _without_marked_text(body: Column) -> Column:
+    """The text with a letter for every CDATA section and without comments, so that tags
+    written in them are not taken for markup."""
+    bare = F.regexp_replace(F.regexp_replace(body, r"<!--[\s\S]*?-->|(<!\[CDATA\[)[\s\S]*?\]\]>", "$1"), r"<!\[CDATA\[", "x")
+    return F.when(body.contains("<!"), bare).otherwise(body)
+
+
+def _replaced(text: Column, entities: Column) -> Column:
+    return F.aggregate(entities, text, lambda t, e: F.replace(t, F.concat(F.lit("&"), e["name"], F.lit(";")), e["value"]))
+
+
 def _resolved(body: Column) -> Column:
     """The text with the entities that its doctype declares replaced by their values.
 
-    The parser knows only the five entities of XML. Values that refer to other declared
-    entities stay unresolved, so no document can grow without bound.
+    The parser knows only the five entities of XML. In CDATA sections nothing is replaced.
+    Values that refer to themselves or grow too long stay unresolved, which makes the
+    document malformed.
     """
     doctype = F.regexp_extract(body, _DOCTYPE, 0)
     declared = F.arrays_zip(F.regexp_extract_all(doctype, F.lit(_ENTITY), F.lit(1)).alias("name"),
                             F.regexp_extract_all(doctype, F.lit(_ENTITY), F.lit(2)).alias("value"))
-    replaced = F.aggregate(declared, body, lambda text, e: F.replace(text, F.concat(F.lit("&"), e["name"], F.lit(";")), e["value"]))
-    return F.when(body.contains("<!ENTITY"), replaced).otherwise(body)
+
+    def resolve(entities: Column, _: Column) -> Column:
+        return F.transform(entities, lambda e: F.struct(e["name"].alias("name"), F.when(
+            e["value"].contains("&") & (F.length(e["value"]) <= _LONGEST_ENTITY),
+            _replaced(e["value"], entities)).otherwise(e["value"]).alias("value")))
+
+    known = F.aggregate(F.sequence(F.lit(1), F.lit(_ENTITY_ROUNDS)), declared, resolve)
+    parts = F.split(body, r"(?=<!\[CDATA\[)|(?<=\]\]>)")
+    replaced = F.transform(F.array(known), lambda entities: F.array_join(F.transform(
+        parts, lambda part: F.when(part.startswith("<![CDATA["), part).otherwise(_replaced(part, entities))), ""))
+    return F.when(body.contains("<!ENTITY"), F.get(replaced, 0)).otherwise(body)
 
 
 def classified_documents(documents: DataFrame) -> DataFrame:
@@ -74,6 +100,7 @@ def classified_documents(documents: DataFrame) -> DataFrame:
     """
     parsed = documents.withColumn("doc", F.from_xml(_resolved(F.col("body")), DOCUMENT_SCHEMA, _XML_OPTIONS))
     root = F.regexp_extract("body", _ROOT_PATTERN, 1)
+    markup = _without_marked_text(F.col("body"))
     corrupt = F.col("doc._corrupt_record").isNotNull() | (root == "")
     is_rss = root == "rss"
     items = F.flatten(F.filter(F.transform("doc.channel", lambda c: c["item"]), lambda i: i.isNotNull()))
@@ -81,7 +108,7 @@ def classified_documents(documents: DataFrame) -> DataFrame:
     return parsed.withColumn(
         "reason",
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(corrupt | (is_rss & (~F.col("body").rlike(_RSS_END_PATTERN) | F.col("body").rlike(_SECOND_PATTERN))), F.lit("malformed"))
+        .when(corrupt | (is_rss & (~markup.rlike(_RSS_END_PATTERN) | markup.rlike(_SECOND_PATTERN))), F.lit("malformed"))
         .when(~is_rss, F.lit("not_rss"))).withColumn("items", F.when(F.col("reason").isNull(), first_texts)).drop("doc")
 
 

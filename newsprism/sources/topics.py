@@ -52,10 +52,15 @@ def classified_records(records: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("not_object")))
 
 
-def wire_fields() -> Column:
-    """The wire fields of a record's value as texts: null when absent or JSON null, JSON
-    text when not a string."""
-    return object_fields(F.col("value").cast("string"), WIRE_FIELDS)
+def with_wire_fields(decodable: DataFrame) -> DataFrame:
+    """Decodable records with ``fields``, the wire fields of their value as texts: null when
+    absent or JSON null, JSON text when not a string.
+
+    They come from a generator of one row, which reads the value once; a plain struct
+    would be taken apart and read again for each field.
+    """
+    fields = object_fields(F.col("value").cast("string"), F.col("event"), WIRE_FIELDS)
+    return decodable.select("*", F.explode(F.array(fields)).alias("fields"))
 
 
 def has_field(event: Column, name: str) -> Column:
@@ -66,8 +71,8 @@ def has_field(event: Column, name: str) -> Column:
 def topic_decode(records: DataFrame) -> DataFrame:
     """Decodable records of the two ingest topics as typed event rows."""
     ok = classified_records(records).filter(F.col("reason").isNull())
-    return ok.select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-                     "channel", key_text().alias("key_text"), wire_fields().alias("fields")).select("*", "fields.*").drop("fields")
+    return with_wire_fields(ok).select("topic", "partition", "offset", F.col("timestamp").alias("record_time"),
+                                       "channel", key_text().alias("key_text"), "fields.*")
 
 
 def topic_rejects(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from newsprism.functions.times import iso_text
 from newsprism.operators.cards import SNAPSHOT_SIZE, latest_per_channel
 from newsprism.schemas import LANDED_LINE, WIRE_FIELDS
-from newsprism.sources.topics import classified_records, has_field, wire_fields
+from newsprism.sources.topics import classified_records, has_field, with_wire_fields
 from newsprism.streaming.runner import drain, drop_old_versions, latest_version, start
 
 LANDING_COLUMNS = ("topic", "partition", "offset", "channel", *WIRE_FIELDS)
@@ -35,7 +35,7 @@ def landing_rows(records: DataFrame) -> DataFrame:
     ok = classified_records(records).filter(F.col("reason").isNull())
     consumed = (F.when(has_field(F.col("event"), "consumer_timestamp"), F.col("fields.consumer_timestamp"))
                 .otherwise(iso_text(F.current_timestamp())))
-    return ok.withColumn("fields", wire_fields()).select(
+    return with_wire_fields(ok).select(
         "topic", "partition", "offset", "channel",
         *[f"fields.{f}" for f in WIRE_FIELDS if f != "consumer_timestamp"], consumed.alias("consumer_timestamp"))
 

@@ -18,6 +18,13 @@ BODIES = {
     "empty root": '<rss version="2.0"/>',
     "two roots": "<rss></rss><rss></rss>",
     "text after": "<rss><channel/></rss> more",
+    "tags in marked text": "<rss><!-- </rss> <b> --><channel><item><title><![CDATA[</rss> <b>x</b> <!-- ]]></title><link>1</link></item></channel></rss>",
+    "marked text after": "<rss><channel/></rss><![CDATA[x]]>",
+    "entities in marked text": '<!DOCTYPE rss [<!ENTITY co "Company">]><rss><channel><item><title>&co;<![CDATA[ R&co; ]]>&co;</title>'
+                               "<link>1</link></item></channel></rss>",
+    "entities of entities": '<!DOCTYPE rss [<!ENTITY a "1&b;1"><!ENTITY b "2&c;2"><!ENTITY c "3">]><rss><channel><item><title>&a;</title>'
+                            "<link>&b;</link></item></channel></rss>",
+    "an entity of itself": '<!DOCTYPE rss [<!ENTITY a "1&a;1">]><rss><channel><item><title>&a;</title></item></channel></rss>',
 }
 
 
