@@ -38,7 +38,9 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("key_block", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    # The whole key; where its end is missing, all lines that can belong to it.
+    Rule("key_block", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[A-Za-z0-9+/=:,.\s-]*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+                      r"|(?:\s*[A-Za-z0-9+/=]{16,}+|\s*(?:Proc-Type|DEK-Info): [^\n]*+)*+)"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -82,28 +84,37 @@ def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) ->
         F.col("key").alias("found_key"), kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def running(values: Column, combine) -> Column:
+    """Running combination of an array, in as many rounds as its length has binary digits:
+    in each, an element takes in the one twice as far before it as in the last."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+
+    def step(sums: Column, i: Column) -> Column:
+        far = F.pow(F.lit(2), i).cast("int")
+        return F.transform(sums, lambda v, at: F.when(at >= far, combine(v, F.get(sums, at - far))).otherwise(v))
+
+    return F.aggregate(rounds, values, step)
+
+
 def spans_of(text: Column, rule: Rule, order: int) -> Column:
     """All matches of a rule: array of (start, order, end, kind) in code points.
 
-    The text between matches and the matches themselves alternate, so their lengths give
-    the positions.
+    The text between matches and the matches themselves alternate, so their running
+    lengths give the positions.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+    sizes = F.transform(parts, lambda p: F.struct(
+        F.char_length(p["match"]).cast("long").alias("size"), (F.char_length(p["value"]) >= rule.least).alias("counts")))
+    ends = running(F.transform(parts, lambda p: (F.char_length(p["gap"]) + F.coalesce(F.char_length(p["match"]), F.lit(0))).cast("long")),
+                   lambda a, b: a + b)
+    spans = F.transform(F.arrays_zip(ends.alias("end"), sizes.alias("of")), lambda s: F.when(s["of"]["counts"], F.struct(
+        (s["end"] - s["of"]["size"]).alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(rule.kind).alias("kind"))))
     kind = "array<struct<start:long,order:int,end:long,kind:string>>"
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(F.char_length(part["value"]) >= rule.least, F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(found, state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, step)["spans"]).otherwise(F.array().cast(kind))
+    return F.when(text.rlike(rule.pattern), F.array_compact(spans).cast(kind)).otherwise(F.array().cast(kind))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -141,17 +152,22 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", text: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced; rows and columns stay as they are.
 
-    Spans that overlap are replaced once.
+    Spans that overlap are replaced once. Null and empty texts stay so.
     """
     found = find_secrets(docs, text=text)
     whole = F.col(f"row.`{text}`")
+    # How far the spans before each one reach; only what lies behind that is kept.
+    reached = running(F.transform("found", lambda s: s["end"]), F.greatest)
+    pieces = F.transform(F.arrays_zip(F.col("found").alias("span"), reached.alias("until")), lambda s: F.struct(
+        s["span"]["start"].alias("start"), s["until"].alias("until")))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substr(whole, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        more = F.concat(state["text"], gap, F.when(span["start"] >= state["at"], F.lit(mask)).otherwise(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), more.alias("text"))
-
-    clean = F.aggregate("found", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), step)
-    rest = F.concat(clean["text"], F.substr(whole, (clean["at"] + 1).cast("int")))
-    masked = F.when(F.size("found") > 0, rest).otherwise(whole)
+        # The rest is cut from the front, so no span counts from the start of the text.
+        kept = F.greatest(span["start"] - state["at"], F.lit(0)).cast("int")
+        more = F.concat(state["text"], F.substr(state["rest"], F.lit(1), kept), F.when(span["start"] >= state["at"], F.lit(mask)).otherwise(""))
+        rest = F.substr(state["rest"], (span["until"] - state["at"] + 1).cast("int"))
+        return F.struct(span["until"].alias("at"), rest.alias("rest"), more.alias("text"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), whole.alias("rest"), F.lit("").alias("text"))
+    masked = F.when(F.size("found") > 0, F.aggregate(pieces, start, step, lambda s: F.concat(s["text"], s["rest"]))).otherwise(whole)
     return found.select(*(masked.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
