@@ -2,6 +2,9 @@
 
 ``run`` applies the stages to the documents of a folder. Each stage's result is written
 to the shared work folder and read again, so a lost executor costs one stage at most.
+
+Every stage takes null and empty texts, repeated rows and empty tables. Documents with a null
+or empty text, or one without a letter, are in no language, so the first stage drops them.
 """
 
 from __future__ import annotations
