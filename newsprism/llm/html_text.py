@@ -41,6 +41,8 @@ MAIN = {"article", "main"}
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
              "tfoot th thead tr ul".split())
+#: Elements that hold one piece of text. A layout mark on one names what it says, not what it is.
+TEXTS = set("p h1 h2 h3 h4 h5 h6 blockquote figcaption caption pre td th dt dd".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark surroundings of an article: other content, which
 #: stays apart even where it holds articles of its own, and parts of the layout, which can
@@ -74,6 +76,7 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
 
     A layout mark does not count on the page's article and on what encloses it. That is
     the article with the most running text, if no more of it stands outside all articles.
+    On a page without an article, a part with a layout mark can be it.
     """
     elements = [Element("", 0, False, False, False, 0)]
     stack = [0]
@@ -112,13 +115,13 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
                 named = TOPICS.sub("", named)
             other, layout = bool(OTHER.search(named)), bool(LAYOUT.search(named))
         around = inside.around or other or name in AROUND or name == "header" and not inside.main
-        layout = not around and (layout or name == "form")
+        layout = not around and (layout and name not in TEXTS or name == "form")
         main = not around and (inside.main or name in MAIN)
         if (around and not inside.around) or layout or name in MAIN or (
                 name in BLOCKS and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "html", "body")):
             if name not in BLOCKS:
                 block()
-            article = -1 if around else len(elements) if name in MAIN else -1 if layout else inside.article
+            article = -1 if around else len(elements) if name in MAIN or layout and not inside.main else -1 if layout else inside.article
             elements.append(Element(name, stack[-1], main, around, layout, article))
             stack.append(len(elements) - 1)
     pieces.append(html[at:])
@@ -132,7 +135,8 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
                 words = len(text.split())
                 size[article] = size[article][0] + words * (words >= RUN), size[article][1] + words
         outside = size.pop(0)
-        i = max(size, key=size.get, default=0)
+        marked = [i for i in size if elements[i].main and size[i][1]]
+        i = max(marked or size, key=size.get, default=0)
         if i and size[i][0] >= outside[0]:
             while i:
                 enclosing.add(i)

@@ -36,6 +36,17 @@ def test_layout_marks_around_the_article_do_not_hide_it():
     assert text_of(f"<div>{story}</div>{rest}") == ""
 
 
+def test_layout_marks_do_not_hide_a_story_without_an_article(spark):
+    story = "<h1>Harbour {0}</h1><p>The old harbour of town {0} opens again after {0} long years of work.</p><p id=search>Divers {0} search on.</p>"
+    wraps = ["<div class='content-sidebar-wrap'>{}</div>", "<div class='social-news'><div>{}</div></div>", "<div>{}</div>",
+             "<article>{}</article>", "<div class='nav-fixed'><article>{}</article></div>"]
+    rest = "<nav>Start</nav><div class='sidebar'><p>Most read</p></div><div class='ad-slot'>Buy</div><footer>End</footer>"
+    got = texts_of(spark, [wrap.format(story.format(i)) + rest for i, wrap in enumerate(wraps)])
+    want = "Harbour {0}\nThe old harbour of town {0} opens again after {0} long years of work.\nDivers {0} search on."
+    for i, wrap in enumerate(wraps):
+        assert got[i] == want.format(i), wrap
+
+
 def test_runs_shared_by_pages_of_a_host_go_where_no_article_is_marked(spark):
     long = "only this page has these words in this order and no other page does"
     rows = [(i, f"https://a.example/{i}", f"<body>{MENU}<p>{long} {i} {i * 7} end{i}</p></body>", "x", 1) for i in range(4)]
