@@ -18,7 +18,7 @@ from newsprism.operators import (approx, articles, cards, dedup, drilldown, foll
                                  stories, trends, volume, words)
 from newsprism.plans import dashboard_run, ingest, report, retention, storage, trend_history
 from newsprism.session import prepare, work_dir
-from newsprism.sources import api, feeds, snapshots, tables, topics
+from newsprism.sources import api, feeds, salvage, snapshots, tables, topics
 from newsprism.streaming import aggregates, landing, runner
 from newsprism.streaming import dedup as streaming_dedup
 from newsprism.streaming import ingest as streaming_ingest
@@ -254,6 +254,12 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_rejects(tables.feed_documents(prepare(spark), base_dir))
 
 
+def feed_salvage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The finished items of damaged RSS documents, written to a table of their own."""
+    work = work_dir(prepare(spark), "feed_salvage")
+    return storage.write_quarantine(salvage.salvaged_items(tables.feed_documents(spark, base_dir)), f"{work}/items")
+
+
 def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest-topic records decoded into event rows."""
     return topics.topic_decode(tables.topic_records(prepare(spark), base_dir))
