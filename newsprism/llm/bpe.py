@@ -1,9 +1,9 @@
 """Byte-pair encoding of whole corpora with a given vocabulary.
 
 Documents share most of their words, so each batch merges only the distinct words that
-it has not met yet. They are laid out in one array of symbols with an index of the places
-where a mergeable pair begins. In ascending order of rank, each pair is merged at its
-places and the entries of its neighbours are updated. A document's ids are then joined
+it has not met yet. They are laid out in one array of symbols, with an index from every
+mergeable pair to all places where it begins. In ascending order of rank, each pair is
+merged at its places and the lists of the pairs beside them are updated. A document's ids are then joined
 from its words.
 """
 
@@ -14,6 +14,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -86,40 +87,71 @@ class WordBpe:
         return np.where(self.pairs[found] == pairs, self.pair_ranks[found], NEVER)
 
     def merge(self, words: list[bytes]) -> list[bytes]:
-        """The token ids of each word, as little-endian 32-bit integers."""
+        """The token ids of each word, as little-endian 32-bit integers.
+
+        An index holds, for the rank of every active pair, all places where it begins in
+        any of the words. The lowest rank goes first, at all its places; the pairs that
+        arise beside them join the lists of their own ranks. Places whose pair has changed
+        since they were listed are passed over.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
         symbols, owner = self.inner[data], np.repeat(np.arange(len(words)), lengths)
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[data[ends]]
         symbols, owner = symbols[symbols >= 0], owner[symbols >= 0]
-        # ``rank`` belongs to the pair that begins at a symbol.
-        rank = np.full(len(symbols), NEVER)
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
-        rank[inside] = self.ranks_of(symbols[inside], symbols[inside + 1])
-        while len(places := np.flatnonzero(rank != NEVER)):
-            # The index: all places of every active pair, by word. A word's lowest rank goes
-            # first; words do not affect each other, so all of them take their turn at once.
-            mine = owner[places]
-            first = np.flatnonzero(np.r_[True, np.diff(mine) > 0])
-            lowest = np.repeat(np.minimum.reduceat(rank[places], first), np.diff(np.r_[first, len(places)]))
+        n = len(symbols)
+        # ``rank`` belongs to the pair that begins at a symbol; neighbours skip merged ones.
+        rank, after, before = np.full(n + 1, NEVER), np.arange(1, n + 2), np.arange(-1, n)
+        index: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def enter(places: np.ndarray) -> None:
+            """Rank the pairs that begin at these places, and list the active ones."""
+            following = after[places]
+            joined = following < n
+            joined[joined] = owner[following[joined]] == owner[places[joined]]
+            rank[places] = NEVER
+            places, following = places[joined], following[joined]
+            rank[places] = ranks = self.ranks_of(symbols[places], symbols[following])
+            order = np.argsort(ranks, kind="stable")
+            ranks, places = ranks[order], places[order]
+            edges = np.flatnonzero(np.r_[True, ranks[1:] != ranks[:-1]]) if len(ranks) else ranks
+            for value, start, end in zip(ranks[edges].tolist(), edges.tolist(), [*edges[1:].tolist(), len(ranks)], strict=False):
+                if value == NEVER:
+                    break
+                if value not in index:
+                    index[value] = []
+                    heappush(queue, value)
+                index[value].append(places[start:end])
+
+        enter(np.arange(n))
+        while queue:
+            lowest = heappop(queue)
+            listed = index.pop(lowest)
+            places = np.unique(np.concatenate(listed)) if len(listed) > 1 else np.sort(listed[0])
             places = places[rank[places] == lowest]
+            if not len(places):
+                continue
             if not self.ordered:
-                places = places[np.r_[True, np.diff(owner[places]) > 0]]
+                first = np.r_[True, np.diff(owner[places]) > 0]
+                if not first.all():
+                    index[lowest] = [places[~first]]
+                    heappush(queue, lowest)
+                places = places[first]
             # In a run of one symbol every second pair is merged.
-            run = np.flatnonzero(np.r_[True, np.diff(places) != 1])
-            step = np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))
-            places = places[step % 2 == 0]
-            symbols[places] = self.merged[rank[places]]
-            left = np.ones(len(symbols), bool)
-            left[places + 1] = False
-            places = np.cumsum(left)[places] - 1
-            symbols, owner, rank = symbols[left], owner[left], rank[left]
-            near = np.unique(np.r_[places, places[places > 0] - 1])
-            following = np.minimum(near + 1, len(symbols) - 1)
-            joined = (owner[near] == owner[following]) & (near != following)
-            rank[near] = np.where(joined, self.ranks_of(symbols[near], symbols[following]), NEVER)
-        ids, edges = symbols.astype("<u4").tobytes(), 4 * np.searchsorted(owner, np.arange(len(words) + 1))
+            run = np.flatnonzero(np.r_[True, after[places[:-1]] != places[1:]])
+            if len(run) < len(places):
+                places = places[(np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))) % 2 == 0]
+            gone = after[places]
+            symbols[places] = self.merged[lowest]
+            symbols[gone], rank[gone] = -1, NEVER
+            after[places] = after[gone]
+            before[after[gone]] = places
+            previous = before[places]
+            enter(np.unique(np.r_[places, previous[previous >= 0]]))
+        left = symbols >= 0
+        ids, edges = symbols[left].astype("<u4").tobytes(), 4 * np.searchsorted(owner[left], np.arange(len(words) + 1))
         return [ids[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist(), strict=False)]
 
     def learn(self, chunks: set[bytes]) -> None:
