@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from newsprism.llm.common import slices
 
 VOCABULARY = "word_bpe_49k.json"
+#: Bytes of text whose new words are merged together.
+PART_BYTES = 5 << 20
 #: Distinct words that a task remembers before it starts over.
 MEMORY = 400_000
 #: More than any token id, and more than any rank.
@@ -203,7 +205,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, doc_id: str
         if name not in _models:
             _models[name] = WordBpe(shared.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, PART_BYTES):
                 found = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
                           *([np.frombuffer(ids, "<u4").astype("int32")] if keep_ids else []))
                          for ids, decoded in _models[name].encode([t.as_py() or b"" for t in part.column("text")])]
