@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism import schemas
-from newsprism.operators import (approx, articles, cards, dedup, drilldown, followups, headline_topics, quality, shares,
-                                 stories, trends, volume, words)
+from newsprism.operators import (approx, articles, cards, dedup, drilldown, followups, headline_topics, keyword_ideas, quality,
+                                 shares, stories, story_reach, trends, volume, words)
 from newsprism.plans import dashboard_run, ingest, report, retention, storage, trend_history
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, salvage, snapshots, tables, topics
@@ -502,6 +502,11 @@ def trending_word_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return followups.trending_word_articles(_events(spark, base_dir), _lexicon(spark, base_dir))
 
 
+def lexicon_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that could become category keywords, judged by the section in the URL."""
+    return keyword_ideas.lexicon_suggestions(_events(spark, base_dir), _lexicon(spark, base_dir))
+
+
 def lexicon_keyword_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each category keyword matches, inside longer words and on its own."""
     return followups.lexicon_keyword_audit(_events(spark, base_dir), tables.read_table(spark, base_dir, "lexicon"))
@@ -519,6 +524,16 @@ def source_publish_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.source_publish_lag(_events(spark, base_dir))
 
 
+def daily_hot_stories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 stories that most outlets carried on each day, with their peak hour."""
+    return story_reach.daily_hot_stories(_events(spark, base_dir))
+
+
+def source_scoops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which outlets break stories, which follow, and how far behind they are."""
+    return story_reach.source_scoops(_events(spark, base_dir))
+
+
 def story_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per story, its size, reach and first and last fetch."""
     return trends.story_timeline(_events(spark, base_dir))
