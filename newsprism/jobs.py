@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsprism import schemas
 from newsprism.operators import (approx, articles, cards, dedup, drilldown, followups, headline_topics, keyword_ideas, quality,
-                                 shares, stories, story_reach, trends, volume, words)
+                                 seen_urls, shares, stories, story_reach, trends, volume, words)
 from newsprism.plans import dashboard_run, ingest, report, retention, storage, trend_history
 from newsprism.session import prepare, work_dir
 from newsprism.sources import api, feeds, salvage, snapshots, tables, topics
@@ -188,6 +188,11 @@ def dedup_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup.dedup_incremental(_events(spark, base_dir))
 
 
+def unseen_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same URLs, for a history too large to shuffle."""
+    return seen_urls.unseen_urls(_events(spark, base_dir))
+
+
 def cross_channel_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """URLs that arrived on both channels."""
     return dedup.cross_channel_overlap(_events(spark, base_dir))
