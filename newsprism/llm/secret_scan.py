@@ -44,6 +44,9 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 
+#: Postings in one block of the index.
+BLOCK_POSTINGS = 50_000
+
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """Sets of lower-case trigrams of which a match must hold one set whole.
@@ -67,21 +70,35 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """The index: one row per trigram and document (``key``) that holds it in any case."""
+    """One row per trigram and document (``key``) that holds it in any case."""
     folded = docs.select("key", F.lower("text").alias("folded"))
     held = F.array_compact(F.array(*(F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in trigrams)))
-    return folded.select("key", F.explode(held).alias("trigram"))
+    return folded.select("key", F.explode(held).alias("trigram")).distinct()
+
+
+def posting_lists(postings: DataFrame) -> DataFrame:
+    """The index: per block of documents, a map from each trigram to those that hold it.
+
+    Blocks have about ``BLOCK_POSTINGS`` postings, however many documents there are.
+    """
+    blocks = postings.count() // BLOCK_POSTINGS + 1
+    dealt = postings.withColumn("block", F.pmod("key", F.lit(blocks))).repartition("block")
+    lists = dealt.groupBy("block", "trigram").agg(F.collect_list("key").alias("keys"))
+    return lists.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "keys"))).alias("lists"))
 
 
-def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
-    """Documents whose posting lists meet a rule's query, with the kinds of those rules."""
-    def meets(query: list[frozenset[str]]) -> Column:
-        options = [F.size(F.array_intersect("held", F.array(*map(F.lit, sorted(s))))) == len(s) for s in query]
-        return F.array_contains(F.array(*options), True)
+def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
+    """Documents that meet a rule's query, with the kinds of those rules."""
+    def all_of(trigrams: frozenset[str]) -> Column:
+        lists = F.array(*(F.coalesce(F.try_element_at("lists", F.lit(t)), F.array().cast("array<long>")) for t in sorted(trigrams)))
+        # The rarest trigram first, so every later step looks at few documents.
+        rarest = F.array_sort(lists, lambda a, b: F.size(a) - F.size(b))
+        return F.aggregate(rarest, F.get(rarest, F.lit(0)), F.array_intersect)
 
-    kinds = F.array_compact(F.array(*(F.when(meets(q), F.lit(kind)) for kind, q in queries.items())))
-    return postings.groupBy("key").agg(F.collect_set("trigram").alias("held")).select(
-        F.col("key").alias("found_key"), kinds.alias("kinds")).where(F.size("kinds") > 0)
+    met = F.array(*(F.struct(F.lit(kind).alias("kind"), F.flatten(F.array(*map(all_of, query))).alias("keys"))
+                    for kind, query in queries.items()))
+    return (index.select(F.explode(met).alias("met")).select("met.kind", F.explode("met.keys").alias("found_key"))
+            .groupBy("found_key").agg(F.collect_set("kind").alias("kinds")))
 
 
 def running(values: Column, combine) -> Column:
@@ -124,11 +141,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
     ends exclusive. Null and empty texts hold none. Repeated rows are all returned.
     """
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text")).withColumn(
-        "key", F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("length"), F.crc32(F.encode("text", "UTF-8")).alias("crc")))
+        # Equal texts are one document of the index. Texts that share a hash by chance are
+        # searched for each other's rules too, which changes no result.
+        "key", F.xxhash64("text"))
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if all(q)}
-    postings = trigram_postings(keyed, sorted({t for q in indexed.values() for s in q for t in s}))
-    found = settled(candidates(postings, indexed))
+    postings = settled(trigram_postings(keyed, sorted({t for q in indexed.values() for s in q for t in s})))
+    found = settled(candidates(posting_lists(postings), indexed))
     joined = join_summary(keyed, found, F.col("key") == F.col("found_key"))
     spans = [F.when(F.array_contains("kinds", r.kind), spans_of(F.col("text"), r, i)) if r.kind in indexed
              else spans_of(F.col("text"), r, i) for i, r in enumerate(rules)]
