@@ -93,3 +93,9 @@ def test_drilldown(spark, base):
             cells[level, *(r[n] if u else None for n, u in zip(names, used, strict=True))].append(r.url)
     got = jobs.coverage_drilldown(spark, base).collect()
     assert {tuple(r) for r in got} == {(*key, len(urls), len({u for u in urls if u})) for key, urls in cells.items()} and len(got) == len(cells)
+
+
+def test_drilldown_does_not_copy_urls_for_every_level(spark, base):
+    plan = jobs.coverage_drilldown(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("url" in line for line in copied)
