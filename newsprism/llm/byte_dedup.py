@@ -26,6 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from newsprism.llm.common import join_summary, settled, slices
+from newsprism.operators.seen_urls import possible_matches
 
 #: Length in bytes of the strings that may not repeat.
 WIDTH = 100
@@ -158,9 +159,9 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigger and phrase hashes alone, to find the triggers that recur."""
-    for _, _, (*_, core, key) in _parts(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(key.view(np.int64))], names=["core", "key"])
+    """Trigger hashes alone, to find the triggers that recur."""
+    for _, _, (*_, core, _) in _parts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64))], names=["core"])
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,19 +209,21 @@ def join_runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([start[first], reach[np.r_[first[1:], len(start)] - 1]], axis=1)
 
 
-def _decided(rows: DataFrame, hashes: DataFrame, kind: str) -> DataFrame:
+def _decided(rows: DataFrame, cores: DataFrame, kind: str) -> DataFrame:
     """Per text the places that occurred before, and those that may repeat in part.
 
-    Most cores occur once and leave after a count. Copies that a task has already marked
-    are spread out, so what many texts share is not gathered in one task.
+    Most cores occur once. Counting the bare cores tells which recur, and only places that
+    may have one of those are shuffled with all their columns. Copies that a task has
+    already marked are spread out, so what many texts share is not sorted as one group.
     """
-    crowded = hashes.groupBy("core").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("several")).where("n > 1")
+    crowded = settled(cores.select("core").groupBy("core").count().where("count > 1").select("core"))
     spread = F.when(F.col("again"), F.pmod(F.xxhash64("id", "place"), F.lit(4096)) + 1).otherwise(0)
-    same = W.partitionBy("core", "key", "spread")
+    alike, same = W.partitionBy("core"), W.partitionBy("core", "key", "spread")
     own = F.struct("id", "twin", F.shiftright("place", 16))
-    met = rows.join(crowded.select("core", "several").hint("shuffle_hash"), "core").withColumn("spread", spread).withColumn("own", own)
+    met = possible_matches(rows, crowded, crowded.count(), ["core"]).repartition("core").withColumn("spread", spread).withColumn("own", own)
     again = F.col("again") | (F.col("own") != F.min("own").over(same))
-    marked = met.select("id", "twin", "place", "several", again.alias("again")).where("again or several")
+    marked = met.withColumn("again", again).withColumn("several", F.min("key").over(alike) != F.max("key").over(alike)).select(
+        "id", "twin", "place", "several", "again").where("again or several")
     return settled(marked.groupBy("id", "twin").agg(
         F.collect_list(F.when(F.col("again"), F.col("place"))).alias("covered"),
         F.collect_list(F.when(~F.col("again"), F.col("place"))).alias("open")).mapInArrow(
@@ -248,7 +251,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     schema = f"id {kind}, twin int, place long, core long, key long, again boolean"
     first = told.where(~F.col("copy")).select("id", "twin", "text")
-    found = [_decided(first.mapInArrow(_parsed, schema), first.mapInArrow(_hashed, "core long, key long"), kind)]
+    found = [_decided(first.mapInArrow(_parsed, schema), first.mapInArrow(_hashed, "core long"), kind)]
     for cut in (blocks, suffixes):
         open_ = found[-1].where(F.size("open") > 0).select(F.col("id").alias("open_id"), F.col("twin").alias("open_twin"), "open")
         same = F.col("id").eqNullSafe(F.col("open_id")) & (F.col("twin") == F.col("open_twin"))

@@ -8,6 +8,8 @@ possible matches are shuffled to the exact join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ _BITMAP = 15
 _KEY = ["channel", "url"]
 
 
-def possible_matches(history: DataFrame, urls: DataFrame, n_urls: int) -> DataFrame:
-    """The ``channel, url`` rows of ``history`` that may be among the ``n_urls`` of ``urls``:
-    all that are, and few others."""
+def possible_matches(history: DataFrame, urls: DataFrame, n_urls: int, key: Sequence[str] = _KEY) -> DataFrame:
+    """The rows of ``history`` whose ``key`` may be among the ``n_urls`` of ``urls``: all that
+    are, and few others."""
     bits = min(MAX_BITS, max(1 << _BITMAP, 1 << (n_urls * BITS_PER_URL).bit_length()))
 
     def placed(rows: DataFrame) -> DataFrame:
-        cell = F.pmod(F.xxhash64(*_KEY), F.lit(bits))
-        return rows.select(*_KEY, F.shiftright(cell, _BITMAP).alias("bitmap"),
+        cell = F.pmod(F.xxhash64(*key), F.lit(bits))
+        return rows.select(*rows.columns, F.shiftright(cell, _BITMAP).alias("bitmap"),
                            cell.bitwiseAND(F.lit((1 << _BITMAP) - 1)).alias("bit"))
 
     # Dealt by bitmap first, so no task builds more bitmaps than its own.
@@ -42,7 +44,7 @@ def possible_matches(history: DataFrame, urls: DataFrame, n_urls: int) -> DataFr
         F.bitmap_construct_agg("bit").alias("bits"))
     byte = F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("bit").bitwiseAND(F.lit(7)).cast("int")) == 1
-    return placed(history).join(F.broadcast(marked), "bitmap").filter(is_set).select(*_KEY)
+    return placed(history).join(F.broadcast(marked), "bitmap").filter(is_set).select(*history.columns)
 
 
 def unseen_urls(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -56,5 +58,5 @@ def unseen_urls(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     cut = parse_instant(F.lit(cutoff))
     increment = keyed.filter(F.col("fetched_at") >= cut).groupBy(*_KEY).agg(
         F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("times_seen")).checkpoint()
-    seen = possible_matches(keyed.filter(F.col("fetched_at") < cut), increment, increment.count())
+    seen = possible_matches(keyed.filter(F.col("fetched_at") < cut).select(*_KEY), increment, increment.count())
     return increment.join(seen.distinct(), _KEY, "left_anti")

@@ -3,7 +3,9 @@ import random
 
 import pytest
 
+from newsprism.llm import byte_dedup
 from newsprism.llm.byte_dedup import remove_repeats
+from newsprism.operators.seen_urls import possible_matches
 from tests.llm.texts import ODD, documents, prose
 
 
@@ -51,3 +53,18 @@ def test_repeated_rows_and_missing_ids(spark):
     got = remove_repeats(documents(spark, [(1, text), (1, text), (2, text), (None, prose(2, 50)), (3, None)])).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("1", 0), ("1", 0), ("2", len(text)), ("3", 0), ("None", 0)]
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_phrases_that_occur_once_end_before_the_shuffle(spark, monkeypatch):
+    counts = []
+
+    def screened(rows, *args):
+        kept = possible_matches(rows, *args)
+        counts.append((rows.count(), kept.count()))
+        return kept
+
+    monkeypatch.setattr(byte_dedup, "possible_matches", screened)
+    texts = [(i, prose(i, 80)) for i in range(300)]
+    assert remove_repeats(documents(spark, [*texts, (300, texts[0][1] + " and more")])).where("n_removed > 0").count() == 1
+    rows, kept = counts[0]
+    assert 0 < kept < rows / 4
