@@ -26,11 +26,11 @@ from newsprism.llm.common import slices
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose new words are merged together.
-PART_BYTES = 5 << 20
+PART_BYTES = 3 << 20
 #: Distinct words that a task remembers before it starts over.
-MEMORY = 400_000
+MEMORY = 250_000
 #: More than any token id, and more than any rank.
-WIDE, NEVER = 1 << 32, 1 << 40
+WIDE, NEVER = 1 << 32, (1 << 31) - 1
 
 _models: dict[str, WordBpe] = {}
 
@@ -54,14 +54,14 @@ class WordBpe:
         self.tokens = {i: t for t, i in ids.items()}
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64).reshape(-1, 3)
         order = np.argsort(pairs := merges[:, 0] * WIDE + merges[:, 1])
-        self.pairs, self.pair_ranks, self.merged = pairs[order], order, merges[:, 2]
+        self.pairs, self.pair_ranks, self.merged = pairs[order], order.astype(np.int32), merges[:, 2]
         # Whether a merge can only enable later ones, as in every trained vocabulary.
         made = np.full(max(ids.values()) + 1, -1)
         made[merges[:, 2]] = np.arange(len(merges))
         self.ordered = bool((made[merges[:, :2]] < np.arange(len(merges))[:, None]).all())
         letters = byte_letters()
-        self.inner = np.array([ids.get(letters[b], -1) for b in range(256)])
-        self.last = np.array([ids.get(letters[b] + self.end, -1) for b in range(256)])
+        self.inner = np.array([ids.get(letters[b], -1) for b in range(256)], np.int32)
+        self.last = np.array([ids.get(letters[b] + self.end, -1) for b in range(256)], np.int32)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens |= {i: t for t, i in self.special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -84,9 +84,9 @@ class WordBpe:
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of neighbours, or ``NEVER``."""
-        pairs = left * WIDE + right
+        pairs = left.astype(np.int64) * WIDE + right
         found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], NEVER)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], np.int32(NEVER))
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The token ids of each word, as little-endian 32-bit integers.
@@ -98,13 +98,13 @@ class WordBpe:
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
-        symbols, owner = self.inner[data], np.repeat(np.arange(len(words)), lengths)
+        symbols, owner = self.inner[data], np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[data[ends]]
         symbols, owner = symbols[symbols >= 0], owner[symbols >= 0]
         n = len(symbols)
         # ``rank`` belongs to the pair that begins at a symbol; neighbours skip merged ones.
-        rank, after, before = np.full(n + 1, NEVER), np.arange(1, n + 2), np.arange(-1, n)
+        rank, after, before = np.full(n + 1, NEVER, np.int32), np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
 
@@ -127,7 +127,7 @@ class WordBpe:
                     heappush(queue, value)
                 index[value].append(places[start:end])
 
-        enter(np.arange(n))
+        enter(np.arange(n, dtype=np.int32))
         while queue:
             lowest = heappop(queue)
             listed = index.pop(lowest)

@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -60,3 +61,13 @@ def test_documents_with_odd_rows(spark, library):
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
     assert bpe.encode_documents(documents(spark, [])).count() == 0
+
+
+def test_merging_many_words_stays_small_in_memory():
+    model, rng = bpe.WordBpe(bpe.load()), random.Random(2)
+    words = ["".join(rng.choices("aeinrstlhdo", k=8)).encode() for _ in range(100_000)]
+    tracemalloc.start()
+    model.merge(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * sum(map(len, words))
