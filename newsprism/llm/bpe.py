@@ -27,8 +27,8 @@ from newsprism.llm.common import slices
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose new words are merged together.
 PART_BYTES = 3 << 20
-#: Distinct words that a task remembers before it starts over.
-MEMORY = 250_000
+#: Distinct words that a worker remembers beyond those of the text at hand.
+MEMORY = 100_000
 #: More than any token id, and more than any rank.
 WIDE, NEVER = 1 << 32, (1 << 31) - 1
 
@@ -66,7 +66,7 @@ class WordBpe:
         self.tokens |= {i: t for t, i in self.special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.known: dict[bytes, tuple[bytes, bytes]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def split(self, text: str) -> list[str | int]:
         """The pieces of a text that are merged apart, and the ids of special tokens."""
@@ -157,7 +157,7 @@ class WordBpe:
         return [ids[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist(), strict=False)]
 
     def learn(self, chunks: set[bytes]) -> None:
-        """Encode and decode chunks of text between white space, and remember them."""
+        """Encode chunks of text between white space, and remember them."""
         if len(self.known) + len(chunks) > MEMORY:
             self.known = {c: self.known[c] for c in chunks if c in self.known}
         split = {chunk: self.split(chunk.decode("utf-8", "replace")) for chunk in chunks if chunk not in self.known}
@@ -166,8 +166,7 @@ class WordBpe:
         if words:
             ids |= zip(words, self.merge([w.encode() for w in words]), strict=True)
         for chunk, pieces in split.items():
-            found = b"".join([ids[p] for p in pieces])
-            self.known[chunk] = found, self.decode(memoryview(found).cast("I")).encode()
+            self.known[chunk] = b"".join([ids[p] for p in pieces])
 
     def decode(self, ids: Iterable[int]) -> str:
         """Token texts, joined by a space as the vocabulary file names no decoder."""
@@ -175,10 +174,13 @@ class WordBpe:
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Token ids as little-endian 32-bit integers, and the decoded text, of each text."""
-        self.learn(set().union(*(text.split() for text in texts)))
+        chunks: set[bytes] = set()
         for text in texts:
-            found = list(map(self.known.__getitem__, text.split()))
-            yield b"".join([ids for ids, _ in found]), b" ".join([t for ids, t in found if ids])
+            chunks.update(text.split())
+        self.learn(chunks)
+        for text in texts:
+            found = b"".join(map(self.known.__getitem__, text.split()))
+            yield found, self.decode(memoryview(found).cast("I")).encode()
 
 
 def load(path: str | None = None) -> str:

@@ -71,3 +71,17 @@ def test_merging_many_words_stays_small_in_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 80 * sum(map(len, words))
+
+
+def test_remembered_words_take_little_memory():
+    model = bpe.WordBpe(bpe.load())
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("aeinrst", k=9)) for _ in range(60_000)).encode() for _ in range(4)]
+    tracemalloc.start()
+    try:
+        for text in texts:
+            assert sum(1 for _ in model.encode([text])) == 1
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 25e6
