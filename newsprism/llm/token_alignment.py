@@ -36,6 +36,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text whose links are counted together before they leave a task.
 BLOCK_BYTES = 4 << 20
+#: Bytes of text that are aligned together: all their tokens are in memory at once.
+STEP_BYTES = 1 << 18
 
 _aligners: dict[str, Aligner] = {}
 
@@ -122,6 +124,23 @@ class Aligner:
         return [*counts, groups], np.c_[left[a], right[b]], texts_of
 
 
+def align_block(aligner: Aligner, block: pa.RecordBatch, keep_groups: bool = False) -> tuple[
+        list[np.ndarray], np.ndarray, list[str], list[bytes]]:
+    """For the texts of a block: the tokens of both kinds and the groups of each; every
+    link as one number; the groups' checksums, and with ``keep_groups`` the groups as text.
+
+    Texts are aligned a few at a time, so only their links stay in memory, not their tokens.
+    """
+    counts, links, digests, kept = [], [], [], []
+    for part in slices(block, STEP_BYTES):
+        found, pairs, groups = aligner.align([t.as_py() or "" for t in part.column("text")])
+        counts.append(found)
+        links.append(pairs[:, 0] << 32 | pairs[:, 1])
+        digests += [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
+        kept += groups if keep_groups else []
+    return [np.concatenate(kind) for kind in zip(*counts, strict=True)], np.concatenate(links), digests, kept
+
+
 def _arrays(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     offsets = np.r_[0, np.cumsum(list(map(len, values)))].astype("i4")
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values), kind))
@@ -169,10 +188,10 @@ def align_documents(docs: DataFrame, vocabulary: str | None = None, model: str |
             _aligners[name] = Aligner(*shared.value)
         block = TaskContext.get().partitionId() << 32
         for part in itertools.chain.from_iterable(slices(batch, BLOCK_BYTES) for batch in batches):
-            counts, links, groups = _aligners[name].align([t.as_py() or "" for t in part.column("text")])
-            pairs, place, times = np.unique(links[:, 0] << 32 | links[:, 1], return_inverse=True, return_counts=True)
+            counts, links, digests, groups = align_block(_aligners[name], part, keep_groups)
+            pairs, place, times = np.unique(links, return_inverse=True, return_counts=True)
             first = [0, *[len(pairs)] * part.num_rows]
-            columns = [*map(pa.array, counts), pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups]),
+            columns = [*map(pa.array, counts), pa.array(digests, pa.string()),
                        pa.array(np.full(part.num_rows, block)),
                        _arrays(np.split(place, np.cumsum(counts[2])[:-1]), pa.int32()),
                        *(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x)) for x in (pairs, times)),

@@ -1,10 +1,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -96,3 +98,19 @@ def test_every_end_is_looked_up_once():
         left, right = (np.unique(np.r_[rng.integers(0, 900, n), 900]) for _ in range(2))
         got = token_alignment.shared_ends(left, right, np.array([len(left) - 1]))
         assert left[got].tolist() == np.intersect1d(left, right).tolist()
+
+
+def test_a_block_of_texts_takes_little_memory(libraries):
+    aligner = token_alignment.Aligner(libraries[0].to_str(), pieces.load())
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aeinrst  ", k=3000)) for _ in range(700)]
+    block = pa.RecordBatch.from_pydict({"text": texts})
+    aligner.align(texts[:1])
+    tracemalloc.start()
+    try:
+        counts, links, digests, _ = token_alignment.align_block(aligner, block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(digests) == len(texts) and len(links) == counts[2].sum()
+    assert peak < 20 * sum(map(len, texts))
